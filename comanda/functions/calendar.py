@@ -53,10 +53,15 @@ def weekday_no(date) -> Column:
     return F.weekday(_col(date))
 
 
+def weekday_label(no) -> Column:
+    """Portuguese weekday name of a weekday number (0 Monday ... 6 Sunday)."""
+    names = F.array(*[F.lit(n) for n in WEEKDAYS])
+    return F.get(names, _col(no))
+
+
 def weekday_name(date) -> Column:
     """Portuguese weekday name of a date; null when the date is null."""
-    names = F.array(*[F.lit(n) for n in WEEKDAYS])
-    return F.get(names, F.weekday(_col(date)))
+    return weekday_label(F.weekday(_col(date)))
 
 
 def day_block(day) -> Column:

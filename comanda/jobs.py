@@ -8,9 +8,12 @@ compose live in ``comanda.operators`` and take DataFrames.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from comanda.operators import checks, partners
+from comanda.model import Selection
+from comanda.operators import categories, checks, crosstab, filters, linewise, partners, quality, targets
 from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, table_path
 
 
@@ -91,3 +94,226 @@ def partner_scorecard_by_period(spark: SparkSession, data_dir: str) -> DataFrame
     keys = ("company", "year", "month")
     periods = lines.dropna(subset=list(keys))
     return partners.partner_scorecard(periods, keys=keys)
+
+
+# Category page --------------------------------------------------------------
+
+def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_totals(lines_of(spark, data_dir))
+
+
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_share(lines_of(spark, data_dir))
+
+
+def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    sums = categories.category_sums(lines_of(spark, data_dir))
+    out = categories.append_total_row(sums)
+    return out.select("category", "is_total", out.qty.cast("double").alias("qty"),
+                      out.net.cast("double").alias("net"))
+
+
+def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_summary(lines_of(spark, data_dir))
+
+
+def category_summary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category summary of every (company, year, month)."""
+    keys = ("company", "year", "month")
+    return categories.category_summary(lines_of(spark, data_dir).dropna(subset=list(keys)), keys)
+
+
+def category_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_revenue_series(categories.category_summary(lines_of(spark, data_dir)))
+
+
+def order_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.order_by_domain(categories.category_totals(lines_of(spark, data_dir)))
+
+
+def net_service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.net_service_totals(lines_of(spark, data_dir))
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.filter_options(lines_of(spark, data_dir))
+
+
+# Cross-tabs and series ------------------------------------------------------
+
+def pivot_partner_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.pivot_partner_qty(lines_of(spark, data_dir))
+
+
+def pivot_partner_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.pivot_partner_net(lines_of(spark, data_dir))
+
+
+def pivot_category_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.pivot_category_qty(lines_of(spark, data_dir))
+
+
+def pivot_category_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.pivot_category_net(lines_of(spark, data_dir))
+
+
+def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.flag_totals(crosstab.pivot_partner_qty(lines_of(spark, data_dir)))
+
+
+def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.daily_trend(lines_of(spark, data_dir))
+
+
+def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.weekday_sales(lines_of(spark, data_dir))
+
+
+def weekday_sales_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.weekday_sales_by_company(lines_of(spark, data_dir))
+
+
+def daily_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstab.daily_company_revenue(lines_of(spark, data_dir))
+
+
+# Targets --------------------------------------------------------------------
+
+def targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.typed_targets(targets_of(spark, data_dir))
+
+
+def block_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    bt = targets.block_targets(targets_of(spark, data_dir))
+    return bt.select("category", "block", bt.target.cast("double").alias("target"))
+
+
+def block_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    ba = targets.block_actuals(lines_of(spark, data_dir))
+    return ba.select("category", "block", ba.actual.cast("double").alias("actual"))
+
+
+def complete_day_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.complete_day_blocks(targets.block_actuals(lines_of(spark, data_dir)))
+
+
+def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.align_target_actual(targets.block_targets(targets_of(spark, data_dir)),
+                                       targets.block_actuals(lines_of(spark, data_dir)))
+
+
+def align_target_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = _aligned(spark, data_dir)
+    return a.select("category", "block", a.target.cast("double").alias("target"),
+                    a.actual.cast("double").alias("actual"), "no_targets")
+
+
+def attainment_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.attainment_total(_aligned(spark, data_dir))
+
+
+def block_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.block_attainment(_aligned(spark, data_dir))
+
+
+def target_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.target_vs_actual(lines_of(spark, data_dir), targets_of(spark, data_dir))
+
+
+def target_vs_actual_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.target_vs_actual_formatted(target_vs_actual(spark, data_dir))
+
+
+def target_attainment_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.target_attainment_by_period(lines_of(spark, data_dir), targets_of(spark, data_dir))
+
+
+# Filters --------------------------------------------------------------------
+
+def filter_partner_sales(spark: SparkSession, data_dir: str,
+                         sel: Selection = Selection(years=(2024, 2025), months=("Março",))) -> DataFrame:
+    return filters.filter_partner_sales(lines_of(spark, data_dir), sel)
+
+
+def filter_category_sales(spark: SparkSession, data_dir: str,
+                          sel: Selection = Selection(years=(2025,), categories=("Bebidas", "Laçador"))
+                          ) -> DataFrame:
+    return filters.filter_category_sales(lines_of(spark, data_dir), sel)
+
+
+def filter_targets(spark: SparkSession, data_dir: str,
+                   sel: Selection = Selection(years=(2026,), months=("Janeiro",))) -> DataFrame:
+    return filters.filter_targets(targets_of(spark, data_dir), sel)
+
+
+def filter_current_period(spark: SparkSession, data_dir: str,
+                          as_of: _dt.date | None = _dt.date(2025, 3, 15)) -> DataFrame:
+    return filters.filter_current_period(lines_of(spark, data_dir), as_of)
+
+
+def filter_category_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.filter_category_group(lines_of(spark, data_dir))
+
+
+# Per-line functions ---------------------------------------------------------
+
+def month_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.month_labels(lines_of(spark, data_dir))
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.sale_dates(lines_of(spark, data_dir))
+
+
+def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.weekday_names(lines_of(spark, data_dir))
+
+
+def day_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.day_blocks(lines_of(spark, data_dir))
+
+
+def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.service_ratios(lines_of(spark, data_dir))
+
+
+def attainment_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.net_bands(lines_of(spark, data_dir))
+
+
+def fmt_int_br(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.fmt_int_br(lines_of(spark, data_dir))
+
+
+def fmt_count_dash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.fmt_count_dash(lines_of(spark, data_dir))
+
+
+def fmt_brl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.fmt_brl(lines_of(spark, data_dir))
+
+
+def fmt_money_us(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.fmt_money_us(lines_of(spark, data_dir))
+
+
+def fmt_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.fmt_pct(lines_of(spark, data_dir))
+
+
+def fmt_pct_whole(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.fmt_pct_whole(lines_of(spark, data_dir))
+
+
+def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linewise.normalize_sales(lines_of(spark, data_dir))
+
+
+# Data quality ---------------------------------------------------------------
+
+def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_quality_report(lines_of(spark, data_dir))
+
+
+def targets_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.targets_quality_report(targets_of(spark, data_dir))

@@ -155,3 +155,44 @@ def partner_overlap(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataF
         for i, j in pairs
     ])
     return totals.select(F.inline(rows))
+
+
+# Reference SQL (DuckDB dialect) over the view ``check_lines``.
+CHECK_SUMMARY_SQL = """
+WITH c AS (
+    SELECT check_id, count(*) AS lines, count(DISTINCT company) AS companies,
+           bool_or(category = 'Venda própria') AS p1, bool_or(category = 'Laçador') AS p2,
+           bool_or(category = 'Tche') AS p3, bool_or(category = 'Prime') AS p4,
+           coalesce(sum(CASE WHEN category IN ('Venda própria', 'Laçador', 'Tche', 'Prime')
+                             THEN CAST(qty AS DECIMAL(18,4)) END), 0) AS pax,
+           coalesce(sum(CAST(net AS DECIMAL(18,4))), 0) AS net,
+           coalesce(sum(CAST(service AS DECIMAL(18,4))), 0) AS service
+    FROM check_lines GROUP BY check_id)
+SELECT check_id, CAST(lines AS BIGINT) AS lines, CAST(companies AS BIGINT) AS companies,
+       list_filter([CASE WHEN p1 THEN 'Venda própria' END, CASE WHEN p2 THEN 'Laçador' END,
+                    CASE WHEN p3 THEN 'Tche' END, CASE WHEN p4 THEN 'Prime' END],
+                   lambda x: x IS NOT NULL) AS partners,
+       CAST(pax AS DOUBLE) AS pax, CAST(net AS DOUBLE) AS net, CAST(service AS DOUBLE) AS service,
+       CAST(net + service AS DOUBLE) AS gross
+FROM c
+"""
+
+PARTNER_OVERLAP_SQL = """
+WITH partners(partner, position) AS (
+    VALUES ('Venda própria', 1), ('Laçador', 2), ('Tche', 3), ('Prime', 4)),
+pairs AS (
+    SELECT a.partner AS partner_a, b.partner AS partner_b
+    FROM partners a JOIN partners b ON a.position < b.position),
+c AS (
+    SELECT check_id,
+           coalesce(sum(CAST(net AS DECIMAL(18,4))), 0)
+           + coalesce(sum(CAST(service AS DECIMAL(18,4))), 0) AS gross,
+           list(DISTINCT category) AS cats
+    FROM check_lines GROUP BY check_id)
+SELECT p.partner_a, p.partner_b,
+       CAST(count(c.cats) AS BIGINT) AS checks,
+       CAST(coalesce(sum(c.gross), 0) AS DOUBLE) AS gross
+FROM pairs p LEFT JOIN c
+  ON list_contains(c.cats, p.partner_a) AND list_contains(c.cats, p.partner_b)
+GROUP BY p.partner_a, p.partner_b
+"""

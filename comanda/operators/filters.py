@@ -84,3 +84,16 @@ def filter_category_group(df: DataFrame, categories: Sequence[str] | None = None
 def partner_lines(df: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Lines whose category is exactly a partner."""
     return filter_category_group(df, tax.partners)
+
+
+# Reference SQL (DuckDB dialect) of the default selections used by the
+# ready-made jobs in ``comanda.jobs``.
+FILTER_PARTNER_SALES_SQL = "SELECT * FROM check_lines WHERE year IN (2024, 2025) AND month = 3"
+FILTER_CATEGORY_SALES_SQL = (
+    "SELECT * FROM check_lines WHERE year IN (2025) AND category IN ('Bebidas', 'Laçador')")
+FILTER_TARGETS_SQL = "SELECT * FROM daily_targets WHERE year IN (2026) AND month_name IN ('Janeiro')"
+FILTER_CURRENT_PERIOD_SQL = "SELECT * FROM check_lines WHERE year = 2025 AND month = 3"
+FILTER_CATEGORY_GROUP_SQL = """
+SELECT * FROM check_lines
+WHERE category IN ('Venda própria', 'Laçador', 'Tche', 'Prime', 'Bebidas', 'Souvenir', 'Cozinha', 'Extras')
+"""
