@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.model import Selection
 from comanda.operators import categories, checks, crosstab, filters, linewise, partners, quality, targets
+from comanda.model import PARTNERS
+from comanda.operators import versions
+from comanda.plans import feed_ingest
+from comanda.session import scratch_dir
+from comanda.sources.feed import parse_feed
 from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, table_path
 
 
@@ -317,3 +322,32 @@ def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targets_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.targets_quality_report(targets_of(spark, data_dir))
+
+
+# Sales feed -----------------------------------------------------------------
+
+def sales_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every landed response, write lines and quarantine, return the lines table."""
+    out = feed_ingest.IngestPaths.under(scratch_dir(spark, "sales_feed_ingest"))
+    feed_ingest.ingest_feed(feed_of(spark, data_dir), out)
+    return spark.read.parquet(out.lines)
+
+
+def feed_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.current_versions(parse_feed(feed_of(spark, data_dir)).lines)
+
+
+def check_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the snapshot, written as a new table, and return it."""
+    out = scratch_dir(spark, "check_lines_upsert")
+    return feed_ingest.upsert(spark, lines_of(spark, data_dir), feed_of(spark, data_dir), out)
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.lateness_profile(parse_feed(feed_of(spark, data_dir)).lines)
+
+
+def feed_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests and net per company, day and partner over the feed's current versions."""
+    current = versions.current_versions(parse_feed(feed_of(spark, data_dir)).lines)
+    return versions.feed_partner_daily(current, PARTNERS)
