@@ -19,7 +19,7 @@ from comanda.operators import versions
 from comanda.plans import feed_ingest
 from comanda.session import scratch_dir
 from comanda.sources.feed import parse_feed
-from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, table_path
+from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, scan_or_empty as _scan_or_empty, table_path
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,3 +351,8 @@ def feed_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests and net per company, day and partner over the feed's current versions."""
     current = versions.current_versions(parse_feed(feed_of(spark, data_dir)).lines)
     return versions.feed_partner_daily(current, PARTNERS)
+
+
+def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check lines from the folder, or an empty table with a warning when they are missing."""
+    return _scan_or_empty(spark, table_path(data_dir, "check_lines"))

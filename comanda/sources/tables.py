@@ -53,3 +53,7 @@ def scan_or_empty(spark: SparkSession, path: str, schema: StructType = CHECK_LIN
         log.warning("no table at %s; continuing with an empty table", path)
         return spark.createDataFrame([], schema)
     return read_table(spark, path, schema)
+
+
+# Reference SQL (DuckDB dialect): a present path gives back the whole table.
+SCAN_OR_EMPTY_SQL = "SELECT * FROM check_lines"
