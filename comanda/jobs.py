@@ -16,7 +16,7 @@ from comanda.model import Selection
 from comanda.operators import categories, checks, crosstab, filters, linewise, partners, quality, targets
 from comanda.model import PARTNERS
 from comanda.operators import versions
-from comanda.plans import feed_ingest
+from comanda.plans import feed_ingest, pages
 from comanda.session import scratch_dir
 from comanda.sources.feed import parse_feed
 from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, scan_or_empty as _scan_or_empty, table_path
@@ -356,3 +356,18 @@ def feed_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check lines from the folder, or an empty table with a warning when they are missing."""
     return _scan_or_empty(spark, table_path(data_dir, "check_lines"))
+
+
+# Whole pages -----------------------------------------------------------------
+
+def partner_page_report(spark: SparkSession, data_dir: str, sel: Selection = Selection()) -> DataFrame:
+    """The partner page for one selection: all its tables written, the scorecard returned."""
+    out = scratch_dir(spark, "partner_page")
+    return pages.run_partner_page(spark, table_path(data_dir, "check_lines"),
+                                  table_path(data_dir, "daily_targets"), out, sel)
+
+
+def category_page_report(spark: SparkSession, data_dir: str, sel: Selection = Selection()) -> DataFrame:
+    """The category page for one selection: all its tables written, the summary returned."""
+    out = scratch_dir(spark, "category_page")
+    return pages.run_category_page(spark, table_path(data_dir, "check_lines"), out, sel)

@@ -231,3 +231,27 @@ UNION ALL SELECT 'year', CAST(row_number() OVER (ORDER BY year) AS INT), CAST(ye
 UNION ALL SELECT 'day', CAST(row_number() OVER (ORDER BY day) AS INT), CAST(day AS VARCHAR)
     FROM (SELECT DISTINCT day FROM check_lines WHERE day IS NOT NULL)
 """
+
+# The category summary of every (company, year, month) with all three present.
+CATEGORY_SUMMARY_BY_PERIOD_SQL = """
+WITH lines AS (
+    SELECT company, year, month, category,
+           CAST(qty AS DECIMAL(18,4)) AS qty, CAST(net AS DECIMAL(18,4)) AS net
+    FROM check_lines WHERE company IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL),
+periods AS (SELECT DISTINCT company, year, month FROM lines),
+s AS (
+    SELECT company, year, month, category, coalesce(sum(qty), 0) AS qty, coalesce(sum(net), 0) AS net
+    FROM lines WHERE category IS NOT NULL GROUP BY company, year, month, category),
+t AS (SELECT company, year, month, coalesce(sum(net), 0) AS all_net,
+             coalesce(sum(qty), 0) AS all_qty, coalesce(sum(round_even(net, 2)), 0) AS rounded
+      FROM s GROUP BY company, year, month)
+SELECT s.company, s.year, s.month, s.category, false AS is_total,
+       CAST(s.qty AS DOUBLE) AS qty, CAST(s.net AS DOUBLE) AS net,
+       CASE WHEN t.all_net > 0 THEN CAST(s.net AS DOUBLE) / CAST(t.all_net AS DOUBLE) * 100 ELSE 0 END
+           AS share_pct
+FROM s JOIN t USING (company, year, month)
+UNION ALL
+SELECT p.company, p.year, p.month, 'Total', true, CAST(coalesce(t.all_qty, 0) AS DOUBLE),
+       CAST(coalesce(t.rounded, 0) AS DOUBLE), 100.0
+FROM periods p LEFT JOIN t USING (company, year, month)
+"""

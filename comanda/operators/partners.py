@@ -174,45 +174,61 @@ def approx_distinct_checks_by_partner(lines: DataFrame, tax: Taxonomy = DEFAULT_
     )
 
 
-# Reference SQL (DuckDB dialect) over the views ``check_lines``: the partner
-# scorecard written as a plain semi-join, with sums in decimal(18,4).
-PARTNER_SCORECARD_SQL = """
+def scorecard_sql(keys: Sequence[str] = ()) -> str:
+    """Reference SQL (DuckDB dialect) of the scorecard over the view ``check_lines``.
+
+    Written as a plain semi-join with sums in decimal(18,4); with ``keys``,
+    checks are formed inside each group of the keys.
+    """
+    k = list(keys)
+    kc = "".join(f"{c}, " for c in k)
+    notnull = " AND ".join(f"{c} IS NOT NULL" for c in k) or "true"
+    on = "".join(f" AND l.{c} = c.{c}" for c in k)
+
+    def per(a: str) -> str:
+        return "".join(f" AND {a}.{c} = p.{c}" for c in k)
+
+    groups = f"SELECT DISTINCT {', '.join(k)} FROM lines" if k else "SELECT 1 AS one"
+    pk = "".join(f"p.{c}, " for c in k)
+    return f"""
 WITH lines AS (
-    SELECT check_id, category,
+    SELECT {kc}check_id, category,
            CAST(qty AS DECIMAL(18,4)) AS qty,
            CAST(net AS DECIMAL(18,4)) AS net,
            CAST(service AS DECIMAL(18,4)) AS service
-    FROM check_lines),
+    FROM check_lines WHERE {notnull}),
+groups AS ({groups}),
 partners(partner, position) AS (
     VALUES ('Venda própria', 1), ('Laçador', 2), ('Tche', 3), ('Prime', 4)),
 gross AS (
-    SELECT coalesce(sum(net), 0) + coalesce(sum(service), 0) AS gross
+    SELECT {kc}coalesce(sum(net), 0) + coalesce(sum(service), 0) AS gross
     FROM lines
     WHERE category IN ('Venda própria', 'Laçador', 'Tche', 'Prime',
-                       'Bebidas', 'Souvenir', 'Cozinha', 'Extras')),
+                       'Bebidas', 'Souvenir', 'Cozinha', 'Extras')
+    {"GROUP BY " + ", ".join(k) if k else ""}),
 credited_checks AS (
-    SELECT DISTINCT check_id, category AS partner FROM lines
+    SELECT DISTINCT {kc}check_id, category AS partner FROM lines
     WHERE category IN ('Venda própria', 'Laçador', 'Tche', 'Prime')),
 credited AS (
-    SELECT c.partner, sum(l.net) AS check_net, sum(l.service) AS check_service
-    FROM credited_checks c JOIN lines l ON l.check_id IS NOT DISTINCT FROM c.check_id
-    GROUP BY c.partner),
+    SELECT {"".join(f"c.{c}, " for c in k)}c.partner, sum(l.net) AS check_net, sum(l.service) AS check_service
+    FROM credited_checks c JOIN lines l ON l.check_id IS NOT DISTINCT FROM c.check_id{on}
+    GROUP BY {"".join(f"c.{c}, " for c in k)}c.partner),
 own AS (
-    SELECT category AS partner, sum(net) AS own_net, sum(qty) AS own_qty
-    FROM lines GROUP BY category),
+    SELECT {kc}category AS partner, sum(net) AS own_net, sum(qty) AS own_qty
+    FROM lines GROUP BY {kc}category),
 t AS (
-    SELECT p.partner, p.position,
+    SELECT {pk}pa.partner, pa.position,
            coalesce(cr.check_net, 0) AS check_net,
            coalesce(cr.check_service, 0) AS check_service,
            coalesce(cr.check_net, 0) + coalesce(cr.check_service, 0) AS check_gross,
            coalesce(o.own_net, 0) AS own_net,
            coalesce(o.own_qty, 0) AS own_qty,
-           g.gross
-    FROM partners p
-    LEFT JOIN credited cr ON cr.partner = p.partner
-    LEFT JOIN own o ON o.partner = p.partner
-    CROSS JOIN gross g)
-SELECT partner, position,
+           coalesce(g.gross, 0) AS gross
+    FROM groups p CROSS JOIN partners pa
+    LEFT JOIN credited cr ON cr.partner = pa.partner{per("cr")}
+    LEFT JOIN own o ON o.partner = pa.partner{per("o")}
+    LEFT JOIN gross g ON true{per("g")})
+SELECT {kc}partner, position,
        CAST(check_net AS DOUBLE) AS check_net,
        CAST(check_service AS DOUBLE) AS check_service,
        CAST(check_gross AS DOUBLE) AS check_gross,
@@ -229,6 +245,10 @@ SELECT partner, position,
 FROM t
 """
 
+
+PARTNER_SCORECARD_SQL = scorecard_sql()
+PARTNER_SCORECARD_BY_PERIOD_SQL = scorecard_sql(("company", "year", "month"))
+
 PARTNER_SHARE_SQL = f"SELECT partner, share_pct FROM ({PARTNER_SCORECARD_SQL})"
 AVG_TICKET_SQL = f"SELECT partner, avg_ticket FROM ({PARTNER_SCORECARD_SQL})"
 AVG_PRICE_SQL = f"SELECT partner, avg_price FROM ({PARTNER_SCORECARD_SQL})"
