@@ -18,6 +18,7 @@ from comanda.model import PARTNERS
 from comanda.operators import versions
 from comanda.plans import feed_ingest, pages
 from comanda.session import scratch_dir
+from comanda.streaming import feed as feed_streams
 from comanda.sources.feed import parse_feed
 from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, scan_or_empty as _scan_or_empty, table_path
 
@@ -371,3 +372,47 @@ def category_page_report(spark: SparkSession, data_dir: str, sel: Selection = Se
     """The category page for one selection: all its tables written, the summary returned."""
     out = scratch_dir(spark, "category_page")
     return pages.run_category_page(spark, table_path(data_dir, "check_lines"), out, sel)
+
+
+# Streams ---------------------------------------------------------------------
+# Each job runs its stream over what has landed (an ``availableNow`` trigger)
+# with a checkpoint under the session's checkpoint root, then returns the
+# resulting table.  The data folder itself is the landing zone: the stream
+# picks up the feed's files there.
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_streams.feed_stream(spark, data_dir, glob="sales_feed.parquet")
+
+
+def _land(spark: SparkSession, data_dir: str, name: str) -> str:
+    root = scratch_dir(spark, name)
+    q = feed_streams.start_feed_landing(_landing(spark, data_dir), f"{root}/landed", f"{root}/checkpoint")
+    feed_streams.run_to_end(q)
+    return f"{root}/landed"
+
+
+def sales_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into typed lines and quarantine; return the lines landed."""
+    return feed_streams.landed_lines(spark, _land(spark, data_dir, "sales_feed_stream"))
+
+
+def check_lines_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, then read the check-line table with the landed versions merged in."""
+    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "check_lines_upsert_stream"))
+    return feed_streams.current_check_lines(lines_of(spark, data_dir), landed)
+
+
+def feed_partner_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream per-day partner deltas from check-day versions; return their running sums."""
+    root = scratch_dir(spark, "feed_partner_daily_stream")
+    q = feed_streams.start_partner_daily(_landing(spark, data_dir), f"{root}/deltas", f"{root}/checkpoint")
+    feed_streams.run_to_end(q)
+    return feed_streams.partner_daily_view(spark, f"{root}/deltas")
+
+
+def live_target_attainment_stream(spark: SparkSession, data_dir: str,
+                                  year: int = 2026, month: int = 1) -> DataFrame:
+    """Stream the feed, then report the month's attainment over the current check lines."""
+    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "live_target_attainment_stream"))
+    return feed_streams.live_target_attainment(lines_of(spark, data_dir), landed,
+                                               targets_of(spark, data_dir), year, month)

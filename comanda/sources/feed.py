@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.model import MONEY
+from comanda.operators.targets import attainment_sql
 
 # Source field of each typed column of a record.
 FIELDS = (
@@ -149,6 +150,27 @@ def parse_feed(feed: DataFrame) -> FeedParse:
     return FeedParse(lines=lines, bad_payloads=bad_payloads, bad_records=bad_records)
 
 
+def tagged_feed(feed: DataFrame) -> DataFrame:
+    """Lines and quarantine in one frame, told apart by ``kind``.
+
+    ``kind`` is ``line`` for a typed line, ``payload`` for an unusable
+    payload and ``record`` for an unusable record; ``reason`` says why.
+    It suits a single exactly-once sink, such as a streaming file sink.
+    """
+    parsed = parse_feed(feed)
+    typed = {f.name: f.dataType for f in parsed.lines.schema.fields}
+
+    def shape(df: DataFrame, kind: str) -> DataFrame:
+        cols = [F.lit(kind).alias("kind")]
+        for c in LINE_COLUMNS:
+            cols.append(F.col(c) if c in df.columns else F.lit(None).cast(typed[c]).alias(c))
+        cols.append(F.col("reason") if "reason" in df.columns else F.lit(None).cast("string").alias("reason"))
+        return df.select(*cols)
+    return (shape(parsed.lines, "line")
+            .unionByName(shape(parsed.bad_payloads, "payload"))
+            .unionByName(shape(parsed.bad_records, "record")))
+
+
 # Reference SQL (DuckDB dialect) over the view ``sales_feed``: the usable
 # records of usable payloads, typed as ``parse_feed`` types them.
 _REC_SQL = """
@@ -261,3 +283,13 @@ WHERE category IN ('Venda própria', 'Laçador', 'Tche', 'Prime')
   AND company IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5
 """
+
+
+def live_target_attainment_sql() -> str:
+    """January 2026 attainment per company over the upserted check lines."""
+    body = attainment_sql(("company", "year", "month"))
+    body = body.replace("FROM check_lines", "FROM (" + CHECK_LINES_UPSERT_SQL + ") AS upserted", 1)
+    return f"SELECT * FROM ({body}) WHERE year = 2026 AND month = 1"
+
+
+LIVE_TARGET_ATTAINMENT_SQL = live_target_attainment_sql()
