@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.model import Selection
-from comanda.operators import categories, checks, crosstab, filters, linewise, partners, quality, targets
+from comanda.operators import categories, checks, crosstab, filters, forecast, linewise, partners, quality, targets
 from comanda.model import PARTNERS
 from comanda.operators import versions
 from comanda.plans import feed_ingest, pages
@@ -416,3 +416,8 @@ def live_target_attainment_stream(spark: SparkSession, data_dir: str,
     landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "live_target_attainment_stream"))
     return feed_streams.live_target_attainment(lines_of(spark, data_dir), landed,
                                                targets_of(spark, data_dir), year, month)
+
+
+def daily_pax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's daily guests per company and partner, beside the current targets."""
+    return forecast.daily_pax_forecast(lines_of(spark, data_dir), targets_of(spark, data_dir))
