@@ -14,14 +14,45 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Amounts are summed as exact integers of 1/10000 (all inputs have at most
+# four decimals): long sums stay in Spark's fast, code-generated hash
+# aggregate, where decimal sums would widen past 18 digits and fall back to
+# arbitrary-precision arithmetic.  They turn back into numbers only on the
+# small aggregated results.
+SCALE = 10000
+_EXACT_DOUBLE = 2 ** 53
+
+
 def money(c) -> Column:
-    """An amount as ``decimal(18,4)`` so that sums do not depend on row order."""
+    """An amount as ``decimal(18,4)``."""
     return _col(c).cast(MONEY)
 
 
+def units(c) -> Column:
+    """An amount in exact integer units of 1/10000."""
+    return F.rint(_col(c).cast("double") * F.lit(float(SCALE))).cast("long")
+
+
+def sum_units(c) -> Column:
+    """Exact sum of an amount, in units, skipping nulls; 0 when nothing is summed."""
+    return F.coalesce(F.sum(units(c)), F.lit(0).cast("long"))
+
+
 def sum0(c) -> Column:
-    """Exact sum that skips nulls and gives 0 when nothing is summed."""
-    return F.coalesce(F.sum(c), F.lit(0).cast(MONEY))
+    """Sum of an already summed column (units), skipping nulls; 0 when nothing is summed."""
+    return F.coalesce(F.sum(_col(c)), F.lit(0).cast("long"))
+
+
+def from_units(c) -> Column:
+    """Units back to the nearest double of the exact amount."""
+    u = _col(c)
+    exact = (u.cast("decimal(38,0)") / F.lit(SCALE)).cast("double")
+    return F.when(F.abs(u) < F.lit(_EXACT_DOUBLE), u.cast("double") / F.lit(float(SCALE))).otherwise(exact)
+
+
+def units_to_money(c) -> Column:
+    """Units as an exact ``decimal(38,4)``."""
+    return (_col(c).cast("decimal(38,0)") / F.lit(SCALE)).cast("decimal(38,4)")
 
 
 def as_double(c) -> Column:

@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comanda.functions.numeric import from_units
 from comanda.model import Selection
 from comanda.operators import categories, checks, crosstab, filters, forecast, linewise, partners, quality, targets
 from comanda.model import PARTNERS
@@ -115,8 +116,7 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = categories.category_sums(lines_of(spark, data_dir))
     out = categories.append_total_row(sums)
-    return out.select("category", "is_total", out.qty.cast("double").alias("qty"),
-                      out.net.cast("double").alias("net"))
+    return out.select("category", "is_total", from_units("qty").alias("qty"), from_units("net").alias("net"))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,12 +191,12 @@ def targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     bt = targets.block_targets(targets_of(spark, data_dir))
-    return bt.select("category", "block", bt.target.cast("double").alias("target"))
+    return bt.select("category", "block", from_units("target").alias("target"))
 
 
 def block_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     ba = targets.block_actuals(lines_of(spark, data_dir))
-    return ba.select("category", "block", ba.actual.cast("double").alias("actual"))
+    return ba.select("category", "block", from_units("actual").alias("actual"))
 
 
 def complete_day_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +210,8 @@ def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_target_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _aligned(spark, data_dir)
-    return a.select("category", "block", a.target.cast("double").alias("target"),
-                    a.actual.cast("double").alias("actual"), "no_targets")
+    return a.select("category", "block", from_units("target").alias("target"),
+                    from_units("actual").alias("actual"), "no_targets")
 
 
 def attainment_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.formats import fmt_money_us
-from comanda.functions.numeric import as_double, guarded_ratio, money, sum0
+from comanda.functions.numeric import SCALE, from_units, guarded_ratio, sum0, sum_units, units_to_money
 from comanda.model import DEFAULT_TAXONOMY, MONTHS, TOTAL_LABEL, WILDCARD
 
 
 def _all_category_sums(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (lines.groupBy(*keys, "category")
-            .agg(sum0(money("qty")).alias("qty"), sum0(money("net")).alias("net")))
+            .agg(sum_units("qty").alias("qty"), sum_units("net").alias("net")))
 
 
 def category_sums(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Exact quantity and net per non-null category (decimal sums)."""
+    """Exact quantity and net per non-null category (sums in units of 1/10000)."""
     return (lines.filter(F.col("category").isNotNull())
             .groupBy(*keys, "category")
-            .agg(sum0(money("qty")).alias("qty"), sum0(money("net")).alias("net")))
+            .agg(sum_units("qty").alias("qty"), sum_units("net").alias("net")))
 
 
 def category_totals(lines: DataFrame) -> DataFrame:
     """Quantity and net per distinct non-null category (exact text)."""
     s = category_sums(lines)
-    return s.select("category", as_double("qty").alias("qty"), as_double("net").alias("net"))
+    return s.select("category", from_units("qty").alias("qty"), from_units("net").alias("net"))
 
 
 def _with_share(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +42,8 @@ def _with_share(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     else:
         totals = sums.agg(sum0("net").alias("all_net"))
         joined = sums.crossJoin(F.broadcast(totals))
-    return joined.withColumn("share_pct", guarded_ratio("net", "all_net", 100.0)).drop("all_net")
+    share = guarded_ratio(from_units("net"), from_units("all_net"), 100.0)
+    return joined.withColumn("share_pct", share).drop("all_net")
 
 
 def category_share(lines: DataFrame) -> DataFrame:
@@ -56,13 +57,14 @@ def _total_row(sums: DataFrame, keys: Sequence[str], groups: DataFrame | None =
     With keys, ``groups`` lists every group that gets a total row, even one
     without any category.
     """
-    aggs = [sum0("qty").alias("qty"), sum0(F.bround("net", 2)).alias("net")]
+    cents = (F.bround(units_to_money("net"), 2) * F.lit(SCALE)).cast("long")
+    aggs = [sum0("qty").alias("qty"), sum0(cents).alias("net")]
     if keys:
         t = sums.groupBy(*keys).agg(*aggs)
         if groups is not None:
             t = groups.join(t, list(keys), "left").select(
-                *keys, F.coalesce("qty", F.lit(0).cast("decimal(38,4)")).alias("qty"),
-                F.coalesce("net", F.lit(0).cast("decimal(38,4)")).alias("net"))
+                *keys, F.coalesce("qty", F.lit(0).cast("long")).alias("qty"),
+                F.coalesce("net", F.lit(0).cast("long")).alias("net"))
     else:
         t = sums.agg(*aggs)
     return t.select(*keys, F.lit(TOTAL_LABEL).alias("category"), F.lit(True).alias("is_total"), "qty", "net")
@@ -84,9 +86,9 @@ def category_summary(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     groups = everything.select(*keys).distinct() if keys else None
     body = _with_share(sums, keys).select(
         *keys, "category", F.lit(False).alias("is_total"),
-        as_double("qty").alias("qty"), as_double("net").alias("net"), "share_pct")
+        from_units("qty").alias("qty"), from_units("net").alias("net"), "share_pct")
     total = _total_row(sums, keys, groups).select(
-        *keys, "category", "is_total", as_double("qty").alias("qty"), as_double("net").alias("net"),
+        *keys, "category", "is_total", from_units("qty").alias("qty"), from_units("net").alias("net"),
         F.lit(100.0).alias("share_pct"))
     return body.unionByName(total)
 
@@ -96,8 +98,8 @@ def category_revenue_series(summary: DataFrame) -> DataFrame:
     revenue = F.bround(F.col("net").cast("decimal(38,10)"), 2)
     return summary.select(
         "category", "is_total",
-        as_double(revenue).alias("revenue"),
-        fmt_money_us(as_double(revenue)).alias("label"),
+        revenue.cast("double").alias("revenue"),
+        fmt_money_us(revenue.cast("double")).alias("label"),
     )
 
 
@@ -115,8 +117,8 @@ def order_by_domain(df: DataFrame, column: str = "category",
 
 def net_service_totals(lines: DataFrame) -> DataFrame:
     """Net and service over every selected line, each summed on its own."""
-    t = lines.agg(sum0(money("net")).alias("net"), sum0(money("service")).alias("service"))
-    return t.select(as_double("net").alias("net"), as_double("service").alias("service"))
+    t = lines.agg(sum_units("net").alias("net"), sum_units("service").alias("service"))
+    return t.select(from_units("net").alias("net"), from_units("service").alias("service"))
 
 
 def filter_options(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.functions.numeric import as_double, money, sum0
+from comanda.functions.numeric import from_units, sum0, units
 from comanda.model import DEFAULT_TAXONOMY, Taxonomy
 
 
@@ -31,6 +31,7 @@ def check_profile(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
                   keys: Sequence[str] = (), with_addons: bool = False) -> DataFrame:
     """One row per check (``keys`` + ``check_id``) with its sums and partner flags.
 
+    Amounts are exact sums in units of 1/10000 (see ``functions.numeric``).
     Columns: ``n`` lines, ``net`` and ``service`` (null-skipping sums),
     ``listed_net``/``listed_service`` over partner and add-on lines, and per
     partner ``p{i}_has``, ``p{i}_own_net``, ``p{i}_own_qty``.  With
@@ -39,22 +40,22 @@ def check_profile(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     listed = F.col("category").isin(list(tax.listed))
     aggs = [
         F.count(F.lit(1)).alias("n"),
-        F.sum(money("net")).alias("net"),
-        F.sum(money("service")).alias("service"),
-        F.sum(F.when(listed, money("net"))).alias("listed_net"),
-        F.sum(F.when(listed, money("service"))).alias("listed_service"),
+        F.sum(units("net")).alias("net"),
+        F.sum(units("service")).alias("service"),
+        F.sum(F.when(listed, units("net"))).alias("listed_net"),
+        F.sum(F.when(listed, units("service"))).alias("listed_service"),
     ]
     for i, p in enumerate(tax.partners):
         aggs += [
             _flag(_is(p)).alias(f"p{i}_has"),
-            F.sum(F.when(_is(p), money("net"))).alias(f"p{i}_own_net"),
-            F.sum(F.when(_is(p), money("qty"))).alias(f"p{i}_own_qty"),
+            F.sum(F.when(_is(p), units("net"))).alias(f"p{i}_own_net"),
+            F.sum(F.when(_is(p), units("qty"))).alias(f"p{i}_own_qty"),
         ]
     if with_addons:
         for j, a in enumerate(tax.addons):
             aggs += [
                 _flag(_is(a)).alias(f"a{j}_has"),
-                F.sum(F.when(_is(a), money("net"))).alias(f"a{j}_net"),
+                F.sum(F.when(_is(a), units("net"))).alias(f"a{j}_net"),
             ]
     return lines.groupBy(*keys, "check_id").agg(*aggs)
 
@@ -105,9 +106,9 @@ def check_summary(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFra
     is_partner = F.col("category").isin(list(tax.partners))
     per_company = lines.groupBy("check_id", "company").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(is_partner, money("qty"))).alias("pax"),
-        F.sum(money("net")).alias("net"),
-        F.sum(money("service")).alias("service"),
+        F.sum(F.when(is_partner, units("qty"))).alias("pax"),
+        F.sum(units("net")).alias("net"),
+        F.sum(units("service")).alias("service"),
         *[_flag(_is(p)).alias(f"p{i}_has") for i, p in enumerate(tax.partners)],
     )
     per_check = per_company.groupBy("check_id").agg(
@@ -124,10 +125,10 @@ def check_summary(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFra
         F.col("lines").cast("bigint").alias("lines"),
         F.col("companies").cast("bigint").alias("companies"),
         F.filter(present, lambda x: x.isNotNull()).alias("partners"),
-        as_double("pax").alias("pax"),
-        as_double("net").alias("net"),
-        as_double("service").alias("service"),
-        as_double(F.col("net") + F.col("service")).alias("gross"),
+        from_units("pax").alias("pax"),
+        from_units("net").alias("net"),
+        from_units("service").alias("service"),
+        from_units(F.col("net") + F.col("service")).alias("gross"),
     )
 
 
@@ -150,7 +151,7 @@ def partner_overlap(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataF
             F.lit(tax.partners[i]).alias("partner_a"),
             F.lit(tax.partners[j]).alias("partner_b"),
             F.col(f"c{i}_{j}").cast("bigint").alias("checks"),
-            as_double(F.col(f"n{i}_{j}") + F.col(f"s{i}_{j}")).alias("gross"),
+            from_units(F.col(f"n{i}_{j}") + F.col(f"s{i}_{j}")).alias("gross"),
         )
         for i, j in pairs
     ])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.calendar import parse_date, weekday_label, weekday_no
-from comanda.functions.numeric import as_double, money, sum0
+from comanda.functions.numeric import from_units, sum_units, units
 from comanda.model import DEFAULT_TAXONOMY, Taxonomy
 from comanda.operators.filters import partner_lines
 
@@ -24,7 +24,7 @@ def _dense(cells: DataFrame, x: str, series: str, value: str) -> DataFrame:
     ss = cells.select(series).distinct()
     grid = ss.crossJoin(xs)
     return grid.join(cells, [series, x], "left").select(
-        series, x, F.coalesce(F.col(value), F.lit(0).cast("decimal(38,4)")).alias(value))
+        series, x, F.coalesce(F.col(value), F.lit(0).cast("long")).alias(value))
 
 
 def crosstab(lines: DataFrame, measure: str) -> DataFrame:
@@ -34,7 +34,7 @@ def crosstab(lines: DataFrame, measure: str) -> DataFrame:
     Columns: category, day, row_total, col_total, value.
     """
     base = lines.filter(F.col("category").isNotNull() & F.col("day").isNotNull())
-    cells = base.groupBy("category", "day").agg(sum0(money(measure)).alias("value"))
+    cells = base.groupBy("category", "day").agg(sum_units(measure).alias("value"))
     inner = _dense(cells, "day", "category", "value").select(
         "category", "day", F.lit(False).alias("row_total"), F.lit(False).alias("col_total"), "value")
     margins = (cells.cube("category", "day")
@@ -45,7 +45,7 @@ def crosstab(lines: DataFrame, measure: str) -> DataFrame:
                        (F.col("gd") == 1).alias("col_total"), "value"))
     both = inner.unionByName(margins)
     return both.select("category", F.col("day").cast("int").alias("day"), "row_total", "col_total",
-                       as_double("value").alias("value"))
+                       from_units("value").alias("value"))
 
 
 def pivot_partner_qty(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -75,9 +75,9 @@ def flag_totals(crosstab_long: DataFrame) -> DataFrame:
 def daily_trend(lines: DataFrame) -> DataFrame:
     """Dense (day, category) revenue series: observed days x observed categories."""
     base = lines.filter(F.col("category").isNotNull() & F.col("day").isNotNull())
-    cells = base.groupBy("day", "category").agg(sum0(money("net")).alias("revenue"))
+    cells = base.groupBy("day", "category").agg(sum_units("net").alias("revenue"))
     dense = _dense(cells, "day", "category", "revenue")
-    return dense.select(F.col("day").cast("int").alias("day"), "category", as_double("revenue").alias("revenue"))
+    return dense.select(F.col("day").cast("int").alias("day"), "category", from_units("revenue").alias("revenue"))
 
 
 def _dated(lines: DataFrame) -> DataFrame:
@@ -89,21 +89,21 @@ def weekday_sales(lines: DataFrame) -> DataFrame:
     """Dense (weekday, category) revenue series from the sale date text."""
     base = _dated(lines.filter(F.col("category").isNotNull()))
     cells = base.groupBy(weekday_no("sale_date").alias("weekday_no"), "category").agg(
-        sum0(money("net")).alias("revenue"))
+        sum_units("net").alias("revenue"))
     dense = _dense(cells, "weekday_no", "category", "revenue")
     return dense.select(
         F.col("weekday_no").cast("int").alias("weekday_no"),
         weekday_label("weekday_no").alias("weekday"),
-        "category", as_double("revenue").alias("revenue"))
+        "category", from_units("revenue").alias("revenue"))
 
 
 def weekday_sales_by_company(lines: DataFrame) -> DataFrame:
     """Revenue per observed (company, weekday, category); not densified."""
     base = _dated(lines.filter(F.col("category").isNotNull() & F.col("company").isNotNull()))
     agg = base.groupBy("company", weekday_no("sale_date").alias("weekday_no"), "category").agg(
-        sum0(money("net")).alias("revenue"))
+        sum_units("net").alias("revenue"))
     return agg.select("company", F.col("weekday_no").cast("int").alias("weekday_no"), "category",
-                      as_double("revenue").alias("revenue"))
+                      from_units("revenue").alias("revenue"))
 
 
 def daily_company_revenue(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -112,12 +112,12 @@ def daily_company_revenue(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) ->
     is_partner = F.col("category").isin(list(tax.partners))
     agg = lines.dropna(subset=keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"),
-        sum0(money("net")).alias("net"),
-        sum0(money("service")).alias("service"),
-        sum0(F.when(is_partner, money("qty"))).alias("pax"),
+        sum_units("net").alias("net"),
+        sum_units("service").alias("service"),
+        F.coalesce(F.sum(F.when(is_partner, units("qty"))), F.lit(0).cast("long")).alias("pax"),
     )
-    return agg.select(*keys, F.col("lines").cast("bigint").alias("lines"), as_double("net").alias("net"),
-                      as_double("service").alias("service"), as_double("pax").alias("pax"))
+    return agg.select(*keys, F.col("lines").cast("bigint").alias("lines"), from_units("net").alias("net"),
+                      from_units("service").alias("service"), from_units("pax").alias("pax"))
 
 
 def _crosstab_sql(measure: str, where: str) -> str:

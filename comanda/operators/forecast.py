@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.calendar import month_number
-from comanda.functions.numeric import money, parse_plain_number, sum0
+from comanda.functions.numeric import from_units, parse_plain_number, sum_units
 from comanda.model import DEFAULT_TAXONOMY, Taxonomy
 
 
@@ -28,7 +28,7 @@ def daily_pax(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     own = lines.filter(F.col("category").isin(list(tax.partners)) & F.col("company").isNotNull())
     dated = own.withColumn("sale_day", _sale_day("year", "month", "day")).filter(F.col("sale_day").isNotNull())
     return dated.groupBy("company", F.col("category").alias("partner"), "sale_day").agg(
-        sum0(money("qty")).alias("pax"))
+        sum_units("qty").alias("pax"))
 
 
 def daily_pax_forecast(lines: DataFrame, target_rows: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
@@ -58,7 +58,7 @@ def daily_pax_forecast(lines: DataFrame, target_rows: DataFrame, tax: Taxonomy =
         F.sum("target").alias("target"))
     out = (grid.join(by_weekday, ["company", "partner", "weekday_no"], "left")
            .join(goals, ["company", "partner", "sale_day"], "left"))
-    forecast = F.coalesce(F.col("window_pax"), F.lit(0)).cast("double") / F.lit(float(weeks))
+    forecast = from_units(F.coalesce(F.col("window_pax"), F.lit(0))) / F.lit(float(weeks))
     return out.select(
         "company", "partner", "sale_day", F.col("weekday_no").cast("int").alias("weekday_no"),
         F.round(forecast, 2).alias("forecast_pax"),

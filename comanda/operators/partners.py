@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.formats import fmt_int_br
-from comanda.functions.numeric import as_double, guarded_ratio, money, sum0
+from comanda.functions.numeric import from_units, guarded_ratio, sum0, sum_units, units
 from comanda.model import DEFAULT_TAXONOMY, Taxonomy
 from comanda.operators.checks import check_profile
 
@@ -27,8 +27,8 @@ SCORECARD_COLUMNS = (
 def gross_total(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Net plus service over partner and add-on lines, each summed on its own; with its label."""
     listed = lines.filter(F.col("category").isin(list(tax.listed)))
-    g = listed.agg((sum0(money("net")) + sum0(money("service"))).alias("gross"))
-    return g.select(as_double("gross").alias("gross"), fmt_int_br("gross").alias("label"))
+    g = listed.agg((sum_units("net") + sum_units("service")).alias("gross"))
+    return g.select(from_units("gross").alias("gross"), fmt_int_br(from_units("gross")).alias("label"))
 
 
 def _partner_sums(profile: DataFrame, tax: Taxonomy, keys: Sequence[str]) -> DataFrame:
@@ -64,22 +64,22 @@ def _unpivot_partners(sums: DataFrame, tax: Taxonomy, keys: Sequence[str]) -> Da
 
 
 def partner_measures(sums_long: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Scorecard columns from exact per-partner sums (one row per partner)."""
-    gross_dec = F.col("check_net") + F.col("check_service")
-    return sums_long.select(
-        *keys,
-        "partner",
-        F.col("position").cast("int").alias("position"),
-        as_double("check_net").alias("check_net"),
-        as_double("check_service").alias("check_service"),
-        as_double(gross_dec).alias("check_gross"),
-        as_double("own_net").alias("own_net"),
-        as_double("own_qty").alias("own_qty"),
-        guarded_ratio(gross_dec, "own_qty").alias("avg_ticket"),
+    """Scorecard columns from exact per-partner sums in units (one row per partner)."""
+    amounts = sums_long.select(
+        *keys, "partner", F.col("position").cast("int").alias("position"),
+        from_units("check_net").alias("check_net"),
+        from_units("check_service").alias("check_service"),
+        from_units(F.col("check_net") + F.col("check_service")).alias("check_gross"),
+        from_units("own_net").alias("own_net"),
+        from_units("own_qty").alias("own_qty"),
+        from_units("gross").alias("gross"))
+    return amounts.select(
+        *keys, "partner", "position", "check_net", "check_service", "check_gross", "own_net", "own_qty",
+        guarded_ratio("check_gross", "own_qty").alias("avg_ticket"),
         guarded_ratio("own_net", "own_qty").alias("avg_price"),
-        guarded_ratio(gross_dec, "gross", 100.0).alias("share_pct"),
-        guarded_ratio("own_net", gross_dec, 100.0).alias("own_pct"),
-        guarded_ratio("check_service", "check_net", 100.0, guard=gross_dec).alias("service_pct"),
+        guarded_ratio("check_gross", "gross", 100.0).alias("share_pct"),
+        guarded_ratio("own_net", "check_gross", 100.0).alias("own_pct"),
+        guarded_ratio("check_service", "check_net", 100.0, guard="check_gross").alias("service_pct"),
     )
 
 
@@ -104,10 +104,10 @@ def partner_own_totals(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> Da
     aggs = []
     for i, p in enumerate(tax.partners):
         own = F.col("category") == F.lit(p)
-        aggs += [sum0(F.when(own, money("net"))).alias(f"n{i}"), sum0(F.when(own, money("qty"))).alias(f"q{i}")]
+        aggs += [sum0(F.when(own, units("net"))).alias(f"n{i}"), sum0(F.when(own, units("qty"))).alias(f"q{i}")]
     sums = lines.filter(F.col("category").isin(list(tax.partners))).agg(*aggs)
     rows = F.array(*[
-        F.struct(F.lit(p).alias("partner"), as_double(f"n{i}").alias("own_net"), as_double(f"q{i}").alias("own_qty"))
+        F.struct(F.lit(p).alias("partner"), from_units(f"n{i}").alias("own_net"), from_units(f"q{i}").alias("own_qty"))
         for i, p in enumerate(tax.partners)
     ])
     return sums.select(F.inline(rows))
@@ -144,11 +144,10 @@ def addon_mix(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
         for j, a in enumerate(tax.addons)
     ])
     long = sums.select(F.inline(rows)).filter(F.col("checks") > 0)
-    return long.select(
-        "partner", "category",
-        as_double("net").alias("net"),
-        guarded_ratio("net", "check_gross", 100.0).alias("mix_pct"),
-    )
+    amounts = long.select("partner", "category", from_units("net").alias("net"),
+                          from_units("check_gross").alias("check_gross"))
+    return amounts.select("partner", "category", "net",
+                          guarded_ratio("net", "check_gross", 100.0).alias("mix_pct"))
 
 
 def partner_subset(scorecard: DataFrame, column: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from comanda.functions.calendar import day_block, month_number
 from comanda.functions.formats import fmt_count_dash, fmt_pct_whole
-from comanda.functions.numeric import as_double, attainment_band, attainment_pct, money, parse_plain_number, sum0
+from comanda.functions.numeric import (
+    attainment_band, attainment_pct, from_units, parse_plain_number, sum_units,
+)
 from comanda.model import DAY_BLOCKS, DEFAULT_TAXONOMY, OTHER_BLOCK, TOTAL_LABEL, Taxonomy
 
 _GROUP = "_group"
@@ -38,7 +40,7 @@ def block_targets(targets: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     if keys:
         t = t.dropna(subset=list(keys))
     return t.groupBy(*keys, "category", day_block("day").alias("block")).agg(
-        sum0("target").alias("target"))
+        sum_units("target").alias("target"))
 
 
 def block_actuals(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
@@ -48,7 +50,7 @@ def block_actuals(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     if keys:
         a = a.dropna(subset=list(keys))
     return a.groupBy(*keys, "category", day_block("day").alias("block")).agg(
-        sum0(money("qty")).alias("actual"))
+        sum_units("qty").alias("actual"))
 
 
 def _blocks(spark) -> DataFrame:
@@ -65,7 +67,7 @@ def complete_day_blocks(block_sums: DataFrame, value: str = "actual") -> DataFra
     grid = cats.crossJoin(F.broadcast(_blocks(block_sums.sparkSession)))
     inner = block_sums.filter(F.col("block") != OTHER_BLOCK)
     return grid.join(inner, ["category", "block"], "left").select(
-        "category", "block", "position", as_double(F.coalesce(F.col(value), F.lit(0))).alias("value"))
+        "category", "block", "position", from_units(F.coalesce(F.col(value), F.lit(0))).alias("value"))
 
 
 def align_target_actual(bt: DataFrame, ba: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +91,8 @@ def align_target_actual(bt: DataFrame, ba: DataFrame, keys: Sequence[str] = ())
     cols = [c for c in k if c != _GROUP]
     return out.select(
         *cols, "category", "block", "position",
-        F.coalesce("target", F.lit(0)).cast("decimal(38,4)").alias("target"),
-        F.coalesce("actual", F.lit(0)).cast("decimal(38,4)").alias("actual"),
+        F.coalesce("target", F.lit(0)).cast("long").alias("target"),
+        F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
         "no_targets")
 
 
@@ -102,13 +104,15 @@ def attainment_total(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per category: the four blocks added up, then divided (a ratio of sums)."""
     t = aligned.groupBy(*keys, "category", "no_targets").agg(
         F.sum("target").alias("target"), F.sum("actual").alias("actual"))
-    return t.select(*keys, "category", as_double("target").alias("target"), as_double("actual").alias("actual"),
+    t = t.select(*keys, "category", "no_targets", from_units("target").alias("target"),
+                 from_units("actual").alias("actual"))
+    return t.select(*keys, "category", "target", "actual",
                     attainment_pct("actual", "target", "no_targets").alias("attainment_pct"))
 
 
 def block_attainment(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return aligned.select(*keys, "category", "block",
-                          attainment_pct("actual", "target", "no_targets").alias("attainment_pct"))
+    pct = attainment_pct(from_units("actual"), from_units("target"), "no_targets")
+    return aligned.select(*keys, "category", "block", pct.alias("attainment_pct"))
 
 
 def attainment_report(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -117,11 +121,12 @@ def attainment_report(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         F.sum("target").alias("target"), F.sum("actual").alias("actual")).select(
         *keys, "category", F.lit(TOTAL_LABEL).alias("block"), F.lit(5).alias("position"),
         "target", "actual", "no_targets")
-    rows = aligned.unionByName(total)
+    rows = aligned.unionByName(total).select(
+        *keys, "category", "block", F.col("position").cast("int").alias("position"), "no_targets",
+        from_units("target").alias("target"), from_units("actual").alias("actual"))
     pct = attainment_pct("actual", "target", "no_targets")
     return rows.select(
-        *keys, "category", "block", F.col("position").cast("int").alias("position"),
-        as_double("target").alias("target"), as_double("actual").alias("actual"),
+        *keys, "category", "block", "position", "target", "actual",
         pct.alias("attainment_pct"), attainment_band(pct).alias("band"))
 
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comanda.functions.numeric import from_units, sum_units
 from comanda.model import GROUP_KEY
 
 SNAPSHOT_COLUMNS = ("check_id", "company", "year", "month", "day", "date_text", "category",
@@ -75,7 +76,5 @@ def feed_partner_daily(current: DataFrame, partners) -> DataFrame:
     keys = ["company", "year", "month", "day"]
     own = current.filter(F.col("category").isin(list(partners))).dropna(subset=keys)
     agg = own.groupBy(*keys, F.col("category").alias("partner")).agg(
-        F.coalesce(F.sum(F.col("qty").cast("decimal(18,4)")), F.lit(0)).alias("pax"),
-        F.coalesce(F.sum(F.col("net").cast("decimal(18,4)")), F.lit(0)).alias("net"))
-    return agg.select(*keys, "partner", F.col("pax").cast("double").alias("pax"),
-                      F.col("net").cast("double").alias("net"))
+        sum_units("qty").alias("pax"), sum_units("net").alias("net"))
+    return agg.select(*keys, "partner", from_units("pax").alias("pax"), from_units("net").alias("net"))
