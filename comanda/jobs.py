@@ -329,9 +329,9 @@ def targets_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every landed response, write lines and quarantine, return the lines table."""
-    out = feed_ingest.IngestPaths.under(scratch_dir(spark, "sales_feed_ingest"))
+    out = scratch_dir(spark, "sales_feed_ingest")
     feed_ingest.ingest_feed(feed_of(spark, data_dir), out)
-    return spark.read.parquet(out.lines)
+    return feed_ingest.ingested_lines(spark, out)
 
 
 def feed_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,36 @@
 """Batch jobs over the sales feed that write tables.
 
-``ingest_feed`` lands typed lines plus two quarantine tables; ``upsert``
-writes a merged check-line snapshot to a new location, so the previous
-snapshot stays intact if the merge fails and readers switch only to a
-complete table.
+``ingest_feed`` parses the feed once and writes typed lines and quarantine
+rows in one table partitioned by ``kind`` (the layout the feed stream
+writes too); ``upsert`` writes a merged check-line snapshot to a new
+location, so the previous snapshot stays intact if the merge fails and
+readers switch only to a complete table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.operators.versions import merge_into_snapshot
-from comanda.sources.feed import parse_feed
+from comanda.sources.feed import LINE_COLUMNS, parse_feed, tagged_feed
+
 
+def ingest_feed(feed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Parse the feed once; write lines and quarantine rows partitioned by ``kind``."""
+    tagged_feed(feed).write.mode(mode).partitionBy("kind").parquet(out_dir)
 
-@dataclass
-class IngestPaths:
-    lines: str
-    bad_payloads: str
-    bad_records: str
 
-    @classmethod
-    def under(cls, root: str) -> "IngestPaths":
-        root = root.rstrip("/")
-        return cls(f"{root}/lines", f"{root}/bad_payloads", f"{root}/bad_records")
+def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed lines of an ingested feed table."""
+    return spark.read.parquet(out_dir).filter(F.col("kind") == "line").select(*LINE_COLUMNS)
 
 
-def ingest_feed(feed: DataFrame, out: IngestPaths, mode: str = "errorifexists") -> None:
-    """Parse the feed once and write typed lines and the quarantine tables."""
-    parsed = parse_feed(feed)
-    parsed.lines.write.mode(mode).parquet(out.lines)
-    parsed.bad_payloads.write.mode(mode).parquet(out.bad_payloads)
-    parsed.bad_records.write.mode(mode).parquet(out.bad_records)
+def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Unusable payloads (``kind`` payload) and records (``kind`` record) with their reasons."""
+    return (spark.read.parquet(out_dir).filter(F.col("kind") != "line")
+            .select("kind", "feed_id", "fetched_at", "record_no", "reason"))
 
 
 def upsert(spark: SparkSession, snapshot: DataFrame, feed: DataFrame, out_path: str) -> DataFrame:

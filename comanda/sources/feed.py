@@ -61,41 +61,47 @@ def _text(v: Column) -> Column:
     return F.when(~_is_json_null(v), F.try_variant_get(v, "$", "string"))
 
 
-def _amount_ok(v: Column) -> Column:
-    t = _vtype(v)
+def _amount_ok(v: Column, t: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
     return (_is_json_null(v) | t.rlike(_NUMBER_TYPE)
             | ((t == "STRING") & F.coalesce(s.rlike(_PLAIN_DECIMAL), F.lit(False))))
 
 
-def _amount(v: Column) -> Column:
-    t = _vtype(v)
+def _amount(v: Column, t: Column) -> Column:
     return (F.when(_is_json_null(v), F.lit(None).cast(MONEY))
             .when(t == "STRING", F.try_variant_get(v, "$", "string").try_cast(MONEY))
             .otherwise(F.try_variant_get(v, "$", "decimal(18,4)")))
 
 
-def _integer_ok(v: Column) -> Column:
-    return _is_json_null(v) | _vtype(v).rlike(_INTEGER_TYPE)
+def _integer_ok(v: Column, t: Column) -> Column:
+    return _is_json_null(v) | t.rlike(_INTEGER_TYPE)
 
 
-def _check_id(v: Column) -> Column:
-    t = _vtype(v)
+def _check_id(v: Column, t: Column) -> Column:
     return (F.when(_is_json_null(v), F.lit(None).cast("string"))
             .when(t == "STRING", F.try_variant_get(v, "$", "string"))
             .otherwise(F.try_variant_get(v, "$", "decimal(38,0)").cast("string")))
 
 
-def parse_feed(feed: DataFrame) -> FeedParse:
-    """Split a feed (feed_id, fetched_at, status_code, body) into lines and quarantine."""
-    v = F.try_parse_json("body")
-    p = feed.select("feed_id", "fetched_at", "status_code", v.alias("v"))
-    shape = _vtype(F.col("v"))
+def tagged_feed(feed: DataFrame) -> DataFrame:
+    """Lines and quarantine rows from one pass over the feed, told apart by ``kind``.
+
+    Each body is parsed once; payload checks, record extraction for both
+    payload shapes, record checks and typing all happen in one projection
+    and one generator.  ``kind`` is ``line`` for a typed line, ``payload``
+    for an unusable payload and ``record`` for an unusable record, with
+    ``reason`` saying why.  It suits a single exactly-once sink.
+    """
+    first = F.substring(F.ltrim(F.col("body")), 1, 1)
+    parsed = feed.select("feed_id", "fetched_at", "status_code", F.try_parse_json("body").alias("v"),
+                         F.when(first == "[", F.lit("ARRAY")).when(first == "{", F.lit("OBJECT"))
+                         .otherwise(F.lit("OTHER")).alias("shape"))
+    shape = F.col("shape")
     as_array = F.try_variant_get("v", "$", "array<variant>")
     as_map = F.try_variant_get("v", "$", "map<string,variant>")
     column_lengths = F.transform(
-        F.map_values(as_map), lambda x: F.size(F.try_variant_get(x, "$", "array<variant>")))
-    reason = (
+        F.map_values(as_map), lambda x: F.coalesce(F.size(F.try_variant_get(x, "$", "array<variant>")), F.lit(-1)))
+    payload_reason = (
         F.when(F.col("status_code") != 200, F.concat(F.lit("status "), F.col("status_code").cast("string")))
         .when(F.col("v").isNull(), F.lit("body is not valid JSON"))
         .when(shape.startswith("ARRAY"),
@@ -106,69 +112,73 @@ def parse_feed(feed: DataFrame) -> FeedParse:
               .when(F.size(F.array_distinct(column_lengths)) > 1, F.lit("column arrays differ in length")))
         .otherwise(F.lit("body is neither an array nor an object"))
     )
-    checked = p.withColumn("reason", reason)
-    bad_payloads = checked.filter(F.col("reason").isNotNull()).select("feed_id", "fetched_at", "reason")
-    good = checked.filter(F.col("reason").isNull())
-
-    from_arrays = good.filter(shape.startswith("ARRAY")).select(
-        "feed_id", "fetched_at",
-        F.posexplode(as_array).alias("record_no", "rec"),
-    ).select("feed_id", "fetched_at", "record_no",
-             *[_field(F.col("rec"), src).alias(src) for _, src in FIELDS])
-
-    columns = {src: F.try_variant_get("v", f"$.{src}", "array<variant>") for _, src in FIELDS}
-    n = F.coalesce(F.array_max(column_lengths), F.lit(0))
-    from_columns = good.filter(shape.startswith("OBJECT")).select(
-        "feed_id", "fetched_at", *[c.alias(f"_{src}") for src, c in columns.items()],
-        F.explode(F.sequence(F.lit(0), n - 1)).alias("record_no"),
-    ).filter(F.col("record_no") < n).select(
-        "feed_id", "fetched_at", "record_no",
-        *[F.get(F.col(f"_{src}"), F.col("record_no")).alias(src) for _, src in FIELDS])
-
-    records = from_arrays.unionByName(from_columns)
+    checked = parsed.select("feed_id", "fetched_at", "v", "shape", payload_reason.alias("payload_reason"))
+
+    field_names = [src for _, src in FIELDS]
+    from_rows = F.transform(
+        F.try_variant_get("v", "$", "array<variant>"),
+        lambda rec: F.struct(*[F.try_variant_get(rec, f"$.{src}", "variant").alias(src) for src in field_names]))
+    n = F.coalesce(F.array_max(F.transform(
+        F.map_values(F.try_variant_get("v", "$", "map<string,variant>")),
+        lambda x: F.size(F.try_variant_get(x, "$", "array<variant>")))), F.lit(0))
+    from_columns = F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.struct(*[F.get(F.try_variant_get("v", f"$.{src}", "array<variant>"), i).alias(src)
+                             for src in field_names]))
+    records = (F.when(F.col("payload_reason").isNotNull(), F.lit(None))
+               .when(F.col("shape") == "ARRAY", from_rows)
+               .otherwise(F.filter(from_columns, lambda r: F.lit(n > 0))))
+    exploded = checked.select(
+        "feed_id", "fetched_at", "payload_reason",
+        F.posexplode_outer(records).alias("record_no", "r"))
+    exploded = exploded.filter(F.col("payload_reason").isNotNull() | F.col("r").isNotNull())
+
+    # Stage the work so each value's variant type and each record's verdict
+    # are computed once, not once per output column that depends on them.
+    checked_fields = AMOUNT_FIELDS + CALENDAR_FIELDS + ("conta",)
+    typed_fields = exploded.select(
+        "feed_id", "fetched_at", "payload_reason", "record_no",
+        *[F.col(f"r.{src}").alias(src) for _, src in FIELDS],
+        *[_vtype(F.col(f"r.{src}")).alias(f"t_{src}") for src in checked_fields])
     record_reason = None
     for src in AMOUNT_FIELDS:
-        cond = ~_amount_ok(F.col(src))
-        msg = F.lit(f"{src} is not a number")
+        cond, msg = ~_amount_ok(F.col(src), F.col(f"t_{src}")), F.lit(f"{src} is not a number")
         record_reason = F.when(cond, msg) if record_reason is None else record_reason.when(cond, msg)
     for src in CALENDAR_FIELDS:
-        record_reason = record_reason.when(~_integer_ok(F.col(src)), F.lit(f"{src} is not an integer"))
-    tagged = records.withColumn("reason", record_reason)
-    bad_records = tagged.filter(F.col("reason").isNotNull()).select(
-        "feed_id", "fetched_at", F.col("record_no").cast("int").alias("record_no"), "reason")
-    valid = tagged.filter(F.col("reason").isNull())
-    lines = valid.select(
-        "feed_id", "fetched_at", F.col("record_no").cast("int").alias("record_no"),
-        _check_id(F.col("conta")).alias("check_id"),
-        _text(F.col("Empresa")).alias("company"),
-        *[F.try_variant_get(F.col(src), "$", "int").alias(dst)
+        record_reason = record_reason.when(~_integer_ok(F.col(src), F.col(f"t_{src}")),
+                                           F.lit(f"{src} is not an integer"))
+    judged = typed_fields.withColumn(
+        "reason", F.when(F.col("payload_reason").isNull(), record_reason).otherwise(F.col("payload_reason")))
+    kind = (F.when(F.col("payload_reason").isNotNull(), F.lit("payload"))
+            .when(F.col("reason").isNotNull(), F.lit("record")).otherwise(F.lit("line")))
+    is_line = F.col("reason").isNull()
+
+    def typed(expr):
+        return F.when(is_line, expr)
+
+    return judged.select(
+        kind.alias("kind"), "feed_id", "fetched_at",
+        F.when(F.col("payload_reason").isNull(), F.col("record_no").cast("int")).alias("record_no"),
+        typed(_check_id(F.col("conta"), F.col("t_conta"))).alias("check_id"),
+        typed(_text(F.col("Empresa"))).alias("company"),
+        *[typed(F.try_variant_get(F.col(src), "$", "int")).alias(dst)
           for dst, src in (("year", "Ano"), ("month", "Mes"), ("day", "Dia"))],
-        _text(F.col("Data")).alias("date_text"),
-        _text(F.col("Categoria")).alias("category"),
-        *[_amount(F.col(src)).alias(dst) for dst, src in (("qty", "QTD"), ("net", "TotalLiq"), ("service", "servico"))],
+        typed(_text(F.col("Data"))).alias("date_text"),
+        typed(_text(F.col("Categoria"))).alias("category"),
+        *[typed(_amount(F.col(src), F.col(f"t_{src}"))).alias(dst)
+          for dst, src in (("qty", "QTD"), ("net", "TotalLiq"), ("service", "servico"))],
+        "reason",
     )
-    return FeedParse(lines=lines, bad_payloads=bad_payloads, bad_records=bad_records)
 
 
-def tagged_feed(feed: DataFrame) -> DataFrame:
-    """Lines and quarantine in one frame, told apart by ``kind``.
-
-    ``kind`` is ``line`` for a typed line, ``payload`` for an unusable
-    payload and ``record`` for an unusable record; ``reason`` says why.
-    It suits a single exactly-once sink, such as a streaming file sink.
-    """
-    parsed = parse_feed(feed)
-    typed = {f.name: f.dataType for f in parsed.lines.schema.fields}
-
-    def shape(df: DataFrame, kind: str) -> DataFrame:
-        cols = [F.lit(kind).alias("kind")]
-        for c in LINE_COLUMNS:
-            cols.append(F.col(c) if c in df.columns else F.lit(None).cast(typed[c]).alias(c))
-        cols.append(F.col("reason") if "reason" in df.columns else F.lit(None).cast("string").alias("reason"))
-        return df.select(*cols)
-    return (shape(parsed.lines, "line")
-            .unionByName(shape(parsed.bad_payloads, "payload"))
-            .unionByName(shape(parsed.bad_records, "record")))
+def parse_feed(feed: DataFrame) -> FeedParse:
+    """Split a feed (feed_id, fetched_at, status_code, body) into lines and quarantine."""
+    tagged = tagged_feed(feed)
+    return FeedParse(
+        lines=tagged.filter(F.col("kind") == "line").select(*LINE_COLUMNS),
+        bad_payloads=tagged.filter(F.col("kind") == "payload").select("feed_id", "fetched_at", "reason"),
+        bad_records=tagged.filter(F.col("kind") == "record").select("feed_id", "fetched_at", "record_no", "reason"),
+    )
 
 
 # Reference SQL (DuckDB dialect) over the view ``sales_feed``: the usable

@@ -24,6 +24,7 @@ from __future__ import annotations
 import sys
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from comanda.model import DEFAULT_TAXONOMY, GROUP_KEY, MONTHS as MONTH_NAMES, SALES_FEED_SCHEMA, Taxonomy
 from comanda.operators.targets import target_attainment_by_period
 from comanda.operators.versions import merge_into_snapshot
-from comanda.sources.feed import LINE_COLUMNS, parse_feed, tagged_feed
+from comanda.plans.feed_ingest import ingested_lines, ingested_quarantine
+from comanda.sources.feed import parse_feed, tagged_feed
 
 SCALE = 10000
 # The state function runs in Python workers; ship it by value so executors
@@ -70,13 +72,12 @@ def start_feed_landing(feed: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def landed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Typed lines committed so far by the landing stream."""
-    return spark.read.parquet(out_dir).filter(F.col("kind") == "line").select(*LINE_COLUMNS)
+    return ingested_lines(spark, out_dir)
 
 
 def landed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Unusable payloads (``kind`` payload) and records (``kind`` record) with their reasons."""
-    return (spark.read.parquet(out_dir).filter(F.col("kind") != "line")
-            .select("kind", "feed_id", "fetched_at", "record_no", "reason"))
+    """Unusable payloads and records committed so far, with their reasons."""
+    return ingested_quarantine(spark, out_dir)
 
 
 def current_check_lines(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
@@ -98,25 +99,33 @@ def _versioned_lines(feed: DataFrame, tax: Taxonomy) -> DataFrame:
 def _apply_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Retract the applied version of a check-day group and add a newer one, if any."""
     pdf = pd.concat(list(batches), ignore_index=True)
-    latest = pdf.sort_values(["fetched_us", "feed_id"]).iloc[-1]
-    version = (int(latest["fetched_us"]), int(latest["feed_id"]))
+    fetched = pdf["fetched_us"].to_numpy()
+    feed_ids = pdf["feed_id"].to_numpy()
+    last = np.lexsort((feed_ids, fetched))[-1]
+    version = (int(fetched[last]), int(feed_ids[last]))
     old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= version:
+    if old is not None and (int(old[0]), int(old[1])) >= version:
         return
-    current = pdf[(pdf["feed_id"] == version[1]) & pdf["partner"].notna()]
-    sums = current.groupby("partner", sort=True).agg(
-        pax_e4=("qty_e4", lambda s: int(s.sum(min_count=0))),
-        net_e4=("net_e4", lambda s: int(s.sum(min_count=0))),
-        lines=("partner", "size"))
+    mine = feed_ids == version[1]
+    sums: dict[str, list[int]] = {}
+    for partner, qty, net in zip(pdf["partner"].to_numpy()[mine], pdf["qty_e4"].to_numpy()[mine],
+                                 pdf["net_e4"].to_numpy()[mine]):
+        if partner is None or partner != partner:
+            continue
+        acc = sums.setdefault(partner, [0, 0, 0])
+        acc[0] += 0 if pd.isna(qty) else int(qty)
+        acc[1] += 0 if pd.isna(net) else int(net)
+        acc[2] += 1
     company, _check, year, month, day = key
     rows = []
     if old is not None:
         for p, q, n, c in zip(old[2], old[3], old[4], old[5]):
-            rows.append((company, year, month, day, p, -q, -n, -c))
-    for p, r in sums.iterrows():
-        rows.append((company, year, month, day, p, int(r["pax_e4"]), int(r["net_e4"]), int(r["lines"])))
-    state.update((version[0], version[1], list(sums.index), [int(x) for x in sums["pax_e4"]],
-                  [int(x) for x in sums["net_e4"]], [int(x) for x in sums["lines"]]))
+            rows.append((company, year, month, day, p, -int(q), -int(n), -int(c)))
+    names = sorted(sums)
+    for p in names:
+        rows.append((company, year, month, day, p, *sums[p]))
+    state.update((version[0], version[1], names, [sums[p][0] for p in names],
+                  [sums[p][1] for p in names], [sums[p][2] for p in names]))
     if rows:
         yield pd.DataFrame(rows, columns=["company", "year", "month", "day", "partner",
                                           "pax_e4", "net_e4", "lines"])
