@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from comanda.model import DAY_BLOCKS, MONTHS, OTHER_BLOCK, WEEKDAYS
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# 'yyyy-mm-dd', optionally followed by a valid ' HH:MM:SS'.
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def _col(c) -> Column:
@@ -41,11 +41,7 @@ def parse_date(text) -> Column:
     Never fails: impossible dates and other layouts give null.
     """
     t = _col(text)
-    return (
-        F.when(t.rlike(_ISO_DATE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(_ISO_DATETIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .cast("date")
-    )
+    return F.when(t.rlike(_ISO_DATE_TIME), F.substring(t, 1, 10).try_cast("date"))
 
 
 def weekday_no(date) -> Column:

@@ -114,8 +114,7 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    sums = categories.category_sums(lines_of(spark, data_dir))
-    out = categories.append_total_row(sums)
+    out = categories.append_total_row(lines_of(spark, data_dir))
     return out.select("category", "is_total", from_units("qty").alias("qty"), from_units("net").alias("net"))
 
 
@@ -215,7 +214,7 @@ def align_target_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attainment_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.attainment_total(_aligned(spark, data_dir))
+    return targets.attainment_total(lines_of(spark, data_dir), targets_of(spark, data_dir))
 
 
 def block_attainment(spark: SparkSession, data_dir: str) -> DataFrame:

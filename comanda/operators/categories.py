@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.formats import fmt_money_us
-from comanda.functions.numeric import SCALE, from_units, guarded_ratio, sum0, sum_units, units_to_money
+from comanda.functions.numeric import SCALE, from_units, guarded_ratio, sum_units, units_to_money
 from comanda.model import DEFAULT_TAXONOMY, MONTHS, TOTAL_LABEL, WILDCARD
 
 
@@ -30,67 +30,72 @@ def category_totals(lines: DataFrame) -> DataFrame:
     return s.select("category", from_units("qty").alias("qty"), from_units("net").alias("net"))
 
 
-def _with_share(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds ``share_pct``: each category's net over the total net of its group.
+def _cents(net_units):
+    """Units rounded half-even to whole cents, still in units."""
+    return (F.bround(units_to_money(net_units), 2) * F.lit(SCALE)).cast("long")
 
-    The group total is a separate aggregate joined back on the group keys
-    (a one-row broadcast without keys), never an unpartitioned window.
+
+def _gathered(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group holding its category sums and the group totals.
+
+    Categories are summed first (map-side combined); then each group's
+    category rows, at most one per distinct category, are gathered into a
+    list beside the totals over non-null categories.  Without keys this is a
+    global aggregate, which yields its row even for empty input, so the
+    total row always exists; with keys, a group whose lines all lack a
+    category still gets one.  Rows and total come out of this one pipeline.
     """
-    if keys:
-        totals = sums.groupBy(*keys).agg(sum0("net").alias("all_net"))
-        joined = sums.join(totals, list(keys), "inner")
-    else:
-        totals = sums.agg(sum0("net").alias("all_net"))
-        joined = sums.crossJoin(F.broadcast(totals))
-    share = guarded_ratio(from_units("net"), from_units("all_net"), 100.0)
-    return joined.withColumn("share_pct", share).drop("all_net")
+    listed = F.col("category").isNotNull()
+    sums = _all_category_sums(lines, keys)
+    aggs = [
+        F.collect_list(F.struct("category", "qty", "net")).alias("cats"),
+        F.coalesce(F.sum(F.when(listed, F.col("qty"))), F.lit(0).cast("long")).alias("all_qty"),
+        F.coalesce(F.sum(F.when(listed, F.col("net"))), F.lit(0).cast("long")).alias("all_net"),
+        F.coalesce(F.sum(F.when(listed, _cents(F.col("net")))), F.lit(0).cast("long")).alias("all_cents"),
+    ]
+    return sums.groupBy(*keys).agg(*aggs) if keys else sums.agg(*aggs)
+
+
+def _category_rows(gathered: DataFrame, keys: Sequence[str], with_total: bool) -> DataFrame:
+    """Category rows (and the total row) of each gathered group, amounts in units."""
+    body = F.transform(
+        F.filter("cats", lambda c: c["category"].isNotNull()),
+        lambda c: F.struct(c["category"].alias("category"), F.lit(False).alias("is_total"),
+                           c["qty"].alias("qty"), c["net"].alias("net")))
+    rows = body
+    if with_total:
+        total = F.struct(F.lit(TOTAL_LABEL).alias("category"), F.lit(True).alias("is_total"),
+                         F.col("all_qty").alias("qty"), F.col("all_cents").alias("net"))
+        rows = F.concat(body, F.array(total))
+    return gathered.select(*keys, "all_net", F.inline(rows))
+
+
+def _share(net, all_net):
+    return guarded_ratio(from_units(net), from_units(all_net), 100.0)
 
 
 def category_share(lines: DataFrame) -> DataFrame:
     """Each category's percentage of the total net of non-null categories."""
-    return _with_share(category_sums(lines), ()).select("category", "share_pct")
+    rows = _category_rows(_gathered(lines, ()), (), with_total=False)
+    return rows.select("category", _share(F.col("net"), F.col("all_net")).alias("share_pct"))
 
 
-def _total_row(sums: DataFrame, keys: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
-    """The total row: summed quantity and the sum of cent-rounded nets.
+def append_total_row(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Category totals flagged ``is_total`` false plus a ``Total`` row per group (amounts in units).
 
-    With keys, ``groups`` lists every group that gets a total row, even one
-    without any category.
-    """
-    cents = (F.bround(units_to_money("net"), 2) * F.lit(SCALE)).cast("long")
-    aggs = [sum0("qty").alias("qty"), sum0(cents).alias("net")]
-    if keys:
-        t = sums.groupBy(*keys).agg(*aggs)
-        if groups is not None:
-            t = groups.join(t, list(keys), "left").select(
-                *keys, F.coalesce("qty", F.lit(0).cast("long")).alias("qty"),
-                F.coalesce("net", F.lit(0).cast("long")).alias("net"))
-    else:
-        t = sums.agg(*aggs)
-    return t.select(*keys, F.lit(TOTAL_LABEL).alias("category"), F.lit(True).alias("is_total"), "qty", "net")
-
-
-def append_total_row(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Category rows flagged ``is_total`` false plus a ``Total`` row per group.
-
-    Without keys the total row exists even when there are no categories.
+    The total adds the quantities and the cent-rounded nets.  Without keys
+    the total row exists even when there are no categories.
     """
-    body = sums.select(*keys, "category", F.lit(False).alias("is_total"), "qty", "net")
-    return body.unionByName(_total_row(sums, keys))
+    rows = _category_rows(_gathered(lines, keys), keys, with_total=True)
+    return rows.select(*keys, "category", "is_total", "qty", "net")
 
 
 def category_summary(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Quantity, net and share per category, plus a total row whose share is 100."""
-    everything = _all_category_sums(lines, keys)
-    sums = everything.filter(F.col("category").isNotNull())
-    groups = everything.select(*keys).distinct() if keys else None
-    body = _with_share(sums, keys).select(
-        *keys, "category", F.lit(False).alias("is_total"),
-        from_units("qty").alias("qty"), from_units("net").alias("net"), "share_pct")
-    total = _total_row(sums, keys, groups).select(
-        *keys, "category", "is_total", from_units("qty").alias("qty"), from_units("net").alias("net"),
-        F.lit(100.0).alias("share_pct"))
-    return body.unionByName(total)
+    rows = _category_rows(_gathered(lines, keys), keys, with_total=True)
+    share = F.when(F.col("is_total"), F.lit(100.0)).otherwise(_share(F.col("net"), F.col("all_net")))
+    return rows.select(*keys, "category", "is_total", from_units("qty").alias("qty"),
+                       from_units("net").alias("net"), share.alias("share_pct"))
 
 
 def category_revenue_series(summary: DataFrame) -> DataFrame:

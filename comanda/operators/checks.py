@@ -69,32 +69,35 @@ def partner_sets(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFram
 
 
 def partner_check_lines(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
-                        max_hot_checks: int = 4096) -> DataFrame:
+                        max_hot_checks: int = 4096, salts: int = 64) -> DataFrame:
     """Every line of every check that has a line of the partner, once per partner.
 
-    The line table is joined back to its per-check partner sets.  Checks
-    holding more than ``1 / max_hot_checks`` of all lines are hot: there can be
-    at most ``max_hot_checks`` of them, so their sets are broadcast and their
-    lines never pass through a shuffle; all other checks use a shuffled join
-    on ``check_id``.
+    The lines are joined back to their per-check partner sets in a single
+    pass.  Checks holding more than ``1 / max_hot_checks`` of all lines are
+    hot; there can be at most ``max_hot_checks`` of them, so their sets are
+    broadcast and their lines are matched in place.  All other lines are
+    matched in a shuffled join on ``check_id``; hot lines travel through that
+    shuffle under a salted key that matches nothing, so they spread over
+    ``salts`` partitions instead of piling onto one.
     """
-    sets = partner_sets(lines, tax).filter(F.size("partners") > 0)
-    total = lines.agg(F.count(F.lit(1)).alias("total_lines"))
-    limit = F.col("total_lines") / F.lit(float(max_hot_checks))
+    sets = partner_sets(lines, tax)
+    total = sets.agg(F.sum("n").alias("total_lines"))
     sized = sets.crossJoin(F.broadcast(total))
-    hot = sized.filter(F.col("n") > limit).select(
+    limit = F.col("total_lines") / F.lit(float(max_hot_checks))
+    with_partners = F.size("partners") > 0
+    hot = sized.filter((F.col("n") > limit) & with_partners).select(
         F.col("check_id").alias("hot_id"), F.col("partners").alias("hot_partners"))
-    cold = sized.filter(F.col("n") <= limit).select(
-        F.col("check_id").alias("cold_id"), F.col("partners").alias("cold_partners"))
+    cold = sized.filter((F.col("n") <= limit) & with_partners).select(
+        F.lit(0).alias("cold_salt"), F.col("check_id").alias("cold_id"), F.col("partners").alias("cold_partners"))
 
     tagged = lines.join(F.broadcast(hot), lines["check_id"].eqNullSafe(hot["hot_id"]), "left")
-    hot_rows = tagged.filter(F.col("hot_partners").isNotNull()).select(
-        *lines.columns, F.col("hot_partners").alias("partners"))
-    rest = tagged.filter(F.col("hot_partners").isNull()).select(*lines.columns)
-    cold_rows = rest.join(cold, rest["check_id"].eqNullSafe(cold["cold_id"]), "inner").select(
-        *lines.columns, F.col("cold_partners").alias("partners"))
-    both = hot_rows.unionByName(cold_rows)
-    return both.select(F.explode("partners").alias("partner"), *lines.columns)
+    salt = F.when(F.col("hot_partners").isNull(), F.lit(0)).otherwise(
+        F.lit(1) + F.pmod(F.xxhash64(*lines.columns, F.monotonically_increasing_id()), F.lit(salts)))
+    keyed = tagged.withColumn("_salt", salt)
+    matched = keyed.join(
+        cold, (keyed["_salt"] == cold["cold_salt"]) & keyed["check_id"].eqNullSafe(cold["cold_id"]), "left")
+    partners = F.coalesce(F.col("hot_partners"), F.col("cold_partners"))
+    return matched.filter(partners.isNotNull()).select(F.explode(partners).alias("partner"), *lines.columns)
 
 
 def check_summary(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:

@@ -9,7 +9,7 @@ the margins and the zero-fill work on that small aggregate only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.calendar import parse_date, weekday_label, weekday_no
@@ -19,12 +19,22 @@ from comanda.operators.filters import partner_lines
 
 
 def _dense(cells: DataFrame, x: str, series: str, value: str) -> DataFrame:
-    """Every observed ``x`` times every observed ``series``, zero where no cell exists."""
-    xs = cells.select(x).distinct()
-    ss = cells.select(series).distinct()
-    grid = ss.crossJoin(xs)
-    return grid.join(cells, [series, x], "left").select(
-        series, x, F.coalesce(F.col(value), F.lit(0).cast("long")).alias(value))
+    """Every observed ``x`` times every observed ``series``, zero where no cell exists.
+
+    Built in one pipeline over the cell aggregate (never by joining distinct
+    lists back to it, which the optimizer would turn into extra scans of the
+    source): the observed ``x`` values ride along on every cell, each series
+    gathers its cells into a map (at most one entry per ``x``), and the grid
+    is read off that map.  Nothing held is larger than the output grid.
+    """
+    everything = Window.partitionBy(F.lit(0))
+    with_xs = cells.withColumn("_xs", F.collect_set(x).over(everything))
+    per_series = with_xs.groupBy(series).agg(
+        F.map_from_entries(F.collect_list(F.struct(x, value))).alias("_cells"),
+        F.first("_xs").alias("_xs"))
+    return per_series.select(
+        series, F.explode("_xs").alias(x),
+        F.coalesce(F.try_element_at("_cells", F.col(x)), F.lit(0).cast("long")).alias(value))
 
 
 def crosstab(lines: DataFrame, measure: str) -> DataFrame:

@@ -10,7 +10,7 @@ then per weekday) and a join; no per-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.calendar import month_number
@@ -35,29 +35,32 @@ def daily_pax_forecast(lines: DataFrame, target_rows: DataFrame, tax: Taxonomy =
                        weeks: int = 8) -> DataFrame:
     """One row per company, partner and day of the company's next month."""
     daily = daily_pax(lines, tax)
-    horizon = daily.groupBy("company").agg(F.max("sale_day").alias("last_day")).select(
-        "company",
-        F.add_months(F.trunc("last_day", "month"), 1).alias("month_start"))
-    horizon = horizon.select(
-        "company", "month_start",
-        F.date_sub("month_start", 7 * weeks).alias("window_start"))
-    in_window = daily.join(horizon, "company").filter(
+    last_day = F.max("sale_day").over(Window.partitionBy("company"))
+    framed = (daily.withColumn("month_start", F.add_months(F.trunc(last_day, "month"), 1))
+              .withColumn("window_start", F.date_sub("month_start", 7 * weeks)))
+    in_window = framed.filter(
         (F.col("sale_day") >= F.col("window_start")) & (F.col("sale_day") < F.col("month_start")))
-    by_weekday = in_window.groupBy("company", "partner", F.weekday("sale_day").alias("weekday_no")).agg(
+    by_weekday = in_window.groupBy("company", "month_start", "partner",
+                                   F.weekday("sale_day").alias("weekday_no")).agg(
         F.sum("pax").alias("window_pax"))
-    partners = daily.sparkSession.createDataFrame([(p,) for p in tax.partners], "partner string")
-    days = horizon.select(
-        "company",
-        F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("sale_day"))
-    grid = days.crossJoin(F.broadcast(partners)).withColumn("weekday_no", F.weekday("sale_day"))
+    # At most partners x 7 entries per company.
+    per_company = by_weekday.groupBy("company", "month_start").agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            F.concat_ws("|", "partner", F.col("weekday_no").cast("string")), "window_pax"))).alias("history"))
+    partners = F.array(*[F.lit(p) for p in tax.partners])
+    grid = per_company.select(
+        "company", "history",
+        F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("sale_day"),
+    ).select("company", "history", "sale_day", F.explode(partners).alias("partner"),
+             F.weekday("sale_day").alias("weekday_no"))
+    seen = F.try_element_at("history", F.concat_ws("|", "partner", F.col("weekday_no").cast("string")))
     typed = target_rows.select(
         "company", F.col("category").alias("partner"),
         _sale_day("year", month_number("month_name"), "day").alias("sale_day"),
         parse_plain_number("target", default=0).alias("target"))
     goals = typed.filter(F.col("sale_day").isNotNull()).groupBy("company", "partner", "sale_day").agg(
         F.sum("target").alias("target"))
-    out = (grid.join(by_weekday, ["company", "partner", "weekday_no"], "left")
-           .join(goals, ["company", "partner", "sale_day"], "left"))
+    out = grid.withColumn("window_pax", seen).join(goals, ["company", "partner", "sale_day"], "left")
     forecast = from_units(F.coalesce(F.col("window_pax"), F.lit(0))) / F.lit(float(weeks))
     return out.select(
         "company", "partner", "sale_day", F.col("weekday_no").cast("int").alias("weekday_no"),

@@ -1,8 +1,8 @@
 """Data-quality counts for the check lines and the target sheet.
 
-Every rule but the repeat rules is a conditional count in one pass over the
-table; repeats are counted with one grouping by the whole row (or key), whose
-map-side partial aggregate keeps even a huge group of copies cheap.
+Each report makes one pass: the table is grouped by the whole row (copies of
+a row collapse map-side, so even a huge group of copies is cheap), and every
+rule is then a count weighted by the copies, over that grouped table.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from comanda.model import DEFAULT_TAXONOMY, MONTHS, Taxonomy
 _PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def _extra_copies(df: DataFrame, columns) -> DataFrame:
-    """Rows beyond the first of each group of equal ``columns`` (nulls equal)."""
-    counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("extra"))
+def _weighted(cond: Column) -> Column:
+    """Lines of the grouped rows meeting ``cond``, each row counted with its copies."""
+    return F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0))
 
 
 def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
@@ -43,9 +42,11 @@ def sales_quality_report(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) ->
         "null_service": F.col("service").isNull(),
         "negative_qty": F.col("qty") < 0,
     }
-    counts = lines.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in rules.items()])
-    repeats = _extra_copies(lines, lines.columns).select(F.col("extra").alias("repeated_row"))
-    return _rule_rows(counts.crossJoin(repeats), list(rules) + ["repeated_row"])
+    distinct_rows = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counts = distinct_rows.agg(
+        *[_weighted(c).alias(r) for r, c in rules.items()],
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
+    return _rule_rows(counts, list(rules) + ["repeated_row"])
 
 
 def targets_quality_report(targets: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -59,11 +60,16 @@ def targets_quality_report(targets: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY)
         "null_year": F.col("year").isNull(),
         "non_partner_category": ~F.coalesce(F.col("category").isin(list(tax.partners)), F.lit(False)),
     }
-    counts = targets.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in rules.items()])
-    keys = _extra_copies(targets, ["company", "year", "month_name", "day", "category"]).select(
-        F.col("extra").alias("repeated_key"))
-    rows = _extra_copies(targets, targets.columns).select(F.col("extra").alias("repeated_row"))
-    return _rule_rows(counts.crossJoin(keys).crossJoin(rows), list(rules) + ["repeated_key", "repeated_row"])
+    key = ["company", "year", "month_name", "day", "category"]
+    distinct_rows = targets.groupBy(*targets.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct_rows.groupBy(*key).agg(
+        *[F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("_n"))).alias(r) for r, c in rules.items()],
+        F.sum("_n").alias("_key_n"), F.sum(F.col("_n") - 1).alias("_copies"))
+    counts = per_key.agg(
+        *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in rules],
+        F.coalesce(F.sum(F.col("_key_n") - 1), F.lit(0)).alias("repeated_key"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("repeated_row"))
+    return _rule_rows(counts, list(rules) + ["repeated_key", "repeated_row"])
 
 
 # Reference SQL (DuckDB dialect) over the views ``check_lines`` and ``daily_targets``.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.calendar import day_block, month_number
@@ -53,87 +53,110 @@ def block_actuals(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
         sum_units("qty").alias("actual"))
 
 
-def _blocks(spark) -> DataFrame:
-    return spark.createDataFrame([(label, i + 1) for i, (label, _, _) in enumerate(DAY_BLOCKS)],
-                                 "block string, position int")
+def _block_slots(with_total: bool):
+    """The fixed block rows (label, position), optionally with the total as position 5."""
+    slots = [(label, i + 1) for i, (label, _, _) in enumerate(DAY_BLOCKS)]
+    if with_total:
+        slots.append((TOTAL_LABEL, len(slots) + 1))
+    return F.array(*[F.struct(F.lit(label).alias("block"), F.lit(pos).alias("position"))
+                     for label, pos in slots])
+
+
+def _fill_blocks(per_category: DataFrame, keep, with_total: bool = False) -> DataFrame:
+    """One row per category and block slot, read off the category's ``cells`` map."""
+    slots = per_category.select(*keep, "cells", *(["total_target", "total_actual"] if with_total else []),
+                                F.inline(_block_slots(with_total)))
+    cell = F.try_element_at("cells", F.col("block"))
+    is_total = F.col("block") == F.lit(TOTAL_LABEL)
+    target = F.coalesce(F.when(is_total, F.col("total_target")) if with_total else F.lit(None),
+                        cell.getField("target"), F.lit(0)).cast("long")
+    actual = F.coalesce(F.when(is_total, F.col("total_actual")) if with_total else F.lit(None),
+                        cell.getField("actual"), F.lit(0)).cast("long")
+    return slots.select(*keep, "block", "position", target.alias("target"), actual.alias("actual"))
 
 
 def complete_day_blocks(block_sums: DataFrame, value: str = "actual") -> DataFrame:
     """Every category gets the four blocks, zero-filled; ``Outro`` is dropped.
 
-    A category seen only in ``Outro`` keeps a row of zeros.
+    A category seen only in ``Outro`` keeps a row of zeros.  Each category's
+    few block sums are gathered into a map and the four slots are read off
+    it, so the source aggregate is used once.
     """
-    cats = block_sums.select("category").distinct()
-    grid = cats.crossJoin(F.broadcast(_blocks(block_sums.sparkSession)))
-    inner = block_sums.filter(F.col("block") != OTHER_BLOCK)
-    return grid.join(inner, ["category", "block"], "left").select(
-        "category", "block", "position", from_units(F.coalesce(F.col(value), F.lit(0))).alias("value"))
+    per_cat = block_sums.groupBy("category").agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            F.col("block"), F.struct(F.col(value).alias("target"), F.col(value).alias("actual"))))).alias("cells"))
+    filled = _fill_blocks(per_cat, ["category"])
+    return filled.select("category", "block", "position", from_units("actual").alias("value"))
 
 
-def align_target_actual(bt: DataFrame, ba: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Targets and actuals side by side per category and block.
+def _aligned_units(bt: DataFrame, ba: DataFrame, keys: Sequence[str], with_total: bool) -> DataFrame:
+    """Targets and actuals (in units) per group, category and block slot.
 
-    The categories are those with a target row; a group without any target
-    row takes the categories of its actuals and is flagged ``no_targets``.
+    The two block aggregates meet in one full outer join.  Windows over that
+    small result decide which categories appear: those with a target row
+    (even one only in ``Outro``), or, in a group without any target row,
+    those with actuals (flagged ``no_targets``).
     """
     if not keys:
         bt, ba = bt.withColumn(_GROUP, F.lit(0)), ba.withColumn(_GROUP, F.lit(0))
     k = list(keys) or [_GROUP]
-    t_cats = bt.select(*k, "category").distinct()
-    a_cats = ba.select(*k, "category").distinct()
-    t_groups = t_cats.select(*k).distinct()
-    cats = t_cats.withColumn("no_targets", F.lit(False)).unionByName(
-        a_cats.join(t_groups, k, "left_anti").withColumn("no_targets", F.lit(True)))
-    grid = cats.crossJoin(F.broadcast(_blocks(bt.sparkSession)))
-    on = k + ["category", "block"]
-    out = (grid.join(bt.filter(F.col("block") != OTHER_BLOCK), on, "left")
-           .join(ba.filter(F.col("block") != OTHER_BLOCK), on, "left"))
+    joined = bt.join(ba, k + ["category", "block"], "full")
+    has_target = F.col("target").isNotNull()
+    framed = (joined
+              .withColumn("group_has_targets", F.max(has_target).over(Window.partitionBy(*k)))
+              .withColumn("category_has_targets", F.max(has_target).over(Window.partitionBy(*k, "category"))))
+    kept = framed.filter(F.col("category_has_targets") | ~F.col("group_has_targets"))
+    in_blocks = F.col("block") != F.lit(OTHER_BLOCK)
+    per_cat = kept.groupBy(*k, "category", (~F.col("group_has_targets")).alias("no_targets")).agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            "block", F.struct(F.col("target"), F.col("actual"))))).alias("cells"),
+        F.coalesce(F.sum(F.when(in_blocks, F.col("target"))), F.lit(0)).alias("total_target"),
+        F.coalesce(F.sum(F.when(in_blocks, F.col("actual"))), F.lit(0)).alias("total_actual"))
+    filled = _fill_blocks(per_cat, k + ["category", "no_targets"], with_total)
     cols = [c for c in k if c != _GROUP]
-    return out.select(
-        *cols, "category", "block", "position",
-        F.coalesce("target", F.lit(0)).cast("long").alias("target"),
-        F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
-        "no_targets")
+    return filled.select(*cols, "category", "block", "position", "target", "actual", "no_targets")
 
 
-def _aligned(lines: DataFrame, targets: DataFrame, tax: Taxonomy, keys: Sequence[str]) -> DataFrame:
-    return align_target_actual(block_targets(targets, tax, keys), block_actuals(lines, tax, keys), keys)
+def align_target_actual(bt: DataFrame, ba: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Targets and actuals side by side per category and block (amounts in units).
 
+    The categories are those with a target row; a group without any target
+    row takes the categories of its actuals and is flagged ``no_targets``.
+    """
+    return _aligned_units(bt, ba, keys, with_total=False)
 
-def attainment_total(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per category: the four blocks added up, then divided (a ratio of sums)."""
-    t = aligned.groupBy(*keys, "category", "no_targets").agg(
-        F.sum("target").alias("target"), F.sum("actual").alias("actual"))
-    t = t.select(*keys, "category", "no_targets", from_units("target").alias("target"),
-                 from_units("actual").alias("actual"))
-    return t.select(*keys, "category", "target", "actual",
-                    attainment_pct("actual", "target", "no_targets").alias("attainment_pct"))
 
-
-def block_attainment(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    pct = attainment_pct(from_units("actual"), from_units("target"), "no_targets")
-    return aligned.select(*keys, "category", "block", pct.alias("attainment_pct"))
+def _aligned(lines: DataFrame, targets: DataFrame, tax: Taxonomy, keys: Sequence[str],
+             with_total: bool = False) -> DataFrame:
+    return _aligned_units(block_targets(targets, tax, keys), block_actuals(lines, tax, keys), keys, with_total)
 
 
-def attainment_report(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Adds the ``Total`` block per category, then attainment and colour band."""
-    total = aligned.groupBy(*keys, "category", "no_targets").agg(
-        F.sum("target").alias("target"), F.sum("actual").alias("actual")).select(
-        *keys, "category", F.lit(TOTAL_LABEL).alias("block"), F.lit(5).alias("position"),
-        "target", "actual", "no_targets")
-    rows = aligned.unionByName(total).select(
+def _scored(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rows = aligned.select(
         *keys, "category", "block", F.col("position").cast("int").alias("position"), "no_targets",
         from_units("target").alias("target"), from_units("actual").alias("actual"))
     pct = attainment_pct("actual", "target", "no_targets")
-    return rows.select(
-        *keys, "category", "block", "position", "target", "actual",
-        pct.alias("attainment_pct"), attainment_band(pct).alias("band"))
+    return rows.select(*keys, "category", "block", "position", "target", "actual",
+                       pct.alias("attainment_pct"), attainment_band(pct).alias("band"))
+
+
+def attainment_total(lines: DataFrame, targets: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
+                     keys: Sequence[str] = ()) -> DataFrame:
+    """Per category: the four blocks added up, then divided (a ratio of sums)."""
+    totals = _scored(_aligned(lines, targets, tax, keys, with_total=True), keys)
+    return totals.filter(F.col("block") == TOTAL_LABEL).select(
+        *keys, "category", "target", "actual", "attainment_pct")
+
+
+def block_attainment(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    pct = attainment_pct(from_units("actual"), from_units("target"), "no_targets")
+    return aligned.select(*keys, "category", "block", pct.alias("attainment_pct"))
 
 
 def target_vs_actual(lines: DataFrame, targets: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
                      keys: Sequence[str] = ()) -> DataFrame:
     """Four blocks and a total per partner: target, actual, attainment and colour band."""
-    return attainment_report(_aligned(lines, targets, tax, keys), keys)
+    return _scored(_aligned(lines, targets, tax, keys, with_total=True), keys)
 
 
 def target_vs_actual_formatted(report: DataFrame) -> DataFrame:

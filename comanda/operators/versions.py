@@ -3,16 +3,18 @@
 A check-day group is (company, check_id, year, month, day), null equal to
 null.  The feed resends whole groups; the current version of a group is all
 records of the latest payload holding it (greatest fetched_at, then feed_id).
-Winners are picked by one aggregate per group (map-side combined) and the
-records are matched back on group *and* payload, so even a huge group spreads
-over its payloads instead of landing in one task.
+The winner is a window maximum over the group, so the records pass through
+one shuffle and the expensive parse upstream runs once; the merge reuses that
+same shuffle for the set of replaced groups.  A group's rows are buffered by
+the window operator, which spills to disk, so even an outsized group
+completes.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.numeric import from_units, sum_units
@@ -36,9 +38,9 @@ def winning_payloads(records: DataFrame) -> DataFrame:
 
 def current_versions(records: DataFrame) -> DataFrame:
     """Records of every group's current version; superseded versions drop out."""
-    winners = winning_payloads(records)
-    cond = _key_match(records, winners, "w_") & (records["feed_id"] == winners["w_feed_id"])
-    return records.join(winners, cond, "left_semi")
+    latest = F.max(F.struct("fetched_at", "feed_id")).over(Window.partitionBy(*GROUP_KEY))
+    return (records.withColumn("_latest", latest)
+            .filter(F.col("feed_id") == F.col("_latest.feed_id")).drop("_latest"))
 
 
 def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
@@ -47,10 +49,10 @@ def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     Amounts come out as doubles, like the snapshot's.  Merging the same feed
     into the result again changes nothing.
     """
-    winners = winning_payloads(records)
-    keys = winners.select(*[f"w_{c}" for c in GROUP_KEY])
+    current = current_versions(records)
+    keys = current.select(*[F.col(c).alias(f"w_{c}") for c in GROUP_KEY]).distinct()
     kept = snapshot.join(keys, _key_match(snapshot, keys, "w_"), "left_anti").select(*SNAPSHOT_COLUMNS)
-    fresh = current_versions(records).select(
+    fresh = current.select(
         *[F.col(c).cast("double").alias(c) if c in ("qty", "net", "service") else F.col(c)
           for c in SNAPSHOT_COLUMNS])
     return kept.unionByName(fresh)

@@ -33,8 +33,18 @@ def read_daily_targets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
-    """One row per fetch of the sales endpoint with its raw response body."""
-    return read_table(spark, path, SALES_FEED_SCHEMA)
+    """One row per fetch of the sales endpoint with its raw response body.
+
+    Parsing bodies is the costly step, so a feed stored in fewer splits than
+    the cluster has cores is spread first (a no-op for a many-file feed).
+    """
+    return spread(read_table(spark, path, SALES_FEED_SCHEMA))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
