@@ -20,7 +20,7 @@ from comanda.operators import versions
 from comanda.plans import feed_ingest, pages
 from comanda.session import scratch_dir
 from comanda.streaming import feed as feed_streams
-from comanda.sources.feed import parse_feed
+from comanda.sources.feed import parse_feed, tagged_feed
 from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, scan_or_empty as _scan_or_empty, table_path
 
 
@@ -420,3 +420,9 @@ def live_target_attainment_stream(spark: SparkSession, data_dir: str,
 def daily_pax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's daily guests per company and partner, beside the current targets."""
     return forecast.daily_pax_forecast(lines_of(spark, data_dir), targets_of(spark, data_dir))
+
+
+def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed ingest set aside: unusable payloads and records per reason."""
+    tagged = tagged_feed(feed_of(spark, data_dir)).filter("kind != 'line'")
+    return versions.quarantine_summary(tagged)

@@ -146,3 +146,13 @@ SELECT check_id, company, year, month, day, date_text, category,
        CAST(service AS DECIMAL(18,4)) AS service
 FROM check_lines
 """
+
+
+def money_amounts(texts: DataFrame, column: str = "text") -> DataFrame:
+    """US-style money texts read back into amounts (``decimal(18,2)``)."""
+    return texts.select(F.col(column).alias("text"), numeric.parse_money(column).alias("amount"))
+
+
+def pct_values(texts: DataFrame, column: str = "text") -> DataFrame:
+    """Percentage texts (``95%``, ``95,5%``) read back into numbers."""
+    return texts.select(F.col(column).alias("text"), numeric.parse_pct(column).alias("value"))

@@ -80,3 +80,10 @@ def feed_partner_daily(current: DataFrame, partners) -> DataFrame:
     agg = own.groupBy(*keys, F.col("category").alias("partner")).agg(
         sum_units("qty").alias("pax"), sum_units("net").alias("net"))
     return agg.select(*keys, "partner", from_units("pax").alias("pax"), from_units("net").alias("net"))
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined payloads and records per kind and reason, with the fetches they came from."""
+    per_fetch = quarantine.groupBy("kind", "reason", "feed_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_fetch.groupBy("kind", "reason").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("payloads"))

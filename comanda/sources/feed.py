@@ -156,8 +156,11 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
     def typed(expr):
         return F.when(is_line, expr)
 
-    return judged.select(
-        kind.alias("kind"), "feed_id", "fetched_at",
+    # The typed record comes out of a one-element generator: filters that
+    # callers put on its columns (kind, category, keys) then run after the
+    # parse, instead of being pushed into it and re-evaluating the parse.
+    record = F.struct(
+        kind.alias("kind"), F.col("feed_id"), F.col("fetched_at"),
         F.when(F.col("payload_reason").isNull(), F.col("record_no").cast("int")).alias("record_no"),
         typed(_check_id(F.col("conta"), F.col("t_conta"))).alias("check_id"),
         typed(_text(F.col("Empresa"))).alias("company"),
@@ -167,8 +170,9 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
         typed(_text(F.col("Categoria"))).alias("category"),
         *[typed(_amount(F.col(src), F.col(f"t_{src}"))).alias(dst)
           for dst, src in (("qty", "QTD"), ("net", "TotalLiq"), ("service", "servico"))],
-        "reason",
+        F.col("reason"),
     )
+    return judged.select(F.inline(F.array(record)))
 
 
 def parse_feed(feed: DataFrame) -> FeedParse:
