@@ -96,39 +96,46 @@ def _versioned_lines(feed: DataFrame, tax: Taxonomy) -> DataFrame:
     )
 
 
+_DELTA_COLUMNS = ["company", "year", "month", "day", "partner", "pax_e4", "net_e4", "lines"]
+
+
 def _apply_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Retract the applied version of a check-day group and add a newer one, if any."""
-    pdf = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     fetched = pdf["fetched_us"].to_numpy()
     feed_ids = pdf["feed_id"].to_numpy()
-    last = np.lexsort((feed_ids, fetched))[-1]
+    last = int(np.lexsort((feed_ids, fetched))[-1])
     version = (int(fetched[last]), int(feed_ids[last]))
     old = state.get if state.exists else None
     if old is not None and (int(old[0]), int(old[1])) >= version:
         return
-    mine = feed_ids == version[1]
     sums: dict[str, list[int]] = {}
-    for partner, qty, net in zip(pdf["partner"].to_numpy()[mine], pdf["qty_e4"].to_numpy()[mine],
-                                 pdf["net_e4"].to_numpy()[mine]):
-        if partner is None or partner != partner:
+    for fid, partner, qty, net in zip(feed_ids, pdf["partner"].tolist(), pdf["qty_e4"].tolist(),
+                                      pdf["net_e4"].tolist()):
+        if fid != version[1] or partner is None:
             continue
         acc = sums.setdefault(partner, [0, 0, 0])
-        acc[0] += 0 if pd.isna(qty) else int(qty)
-        acc[1] += 0 if pd.isna(net) else int(net)
+        acc[0] += 0 if qty != qty or qty is None else int(qty)
+        acc[1] += 0 if net != net or net is None else int(net)
         acc[2] += 1
     company, _check, year, month, day = key
-    rows = []
+    out = {c: [] for c in _DELTA_COLUMNS}
+
+    def emit(partner, pax, net, lines):
+        for c, v in zip(_DELTA_COLUMNS, (company, year, month, day, partner, pax, net, lines)):
+            out[c].append(v)
+
     if old is not None:
         for p, q, n, c in zip(old[2], old[3], old[4], old[5]):
-            rows.append((company, year, month, day, p, -int(q), -int(n), -int(c)))
+            emit(p, -int(q), -int(n), -int(c))
     names = sorted(sums)
     for p in names:
-        rows.append((company, year, month, day, p, *sums[p]))
+        emit(p, *sums[p])
     state.update((version[0], version[1], names, [sums[p][0] for p in names],
                   [sums[p][1] for p in names], [sums[p][2] for p in names]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["company", "year", "month", "day", "partner",
-                                          "pax_e4", "net_e4", "lines"])
+    if out["partner"]:
+        yield pd.DataFrame(out)
 
 
 def start_partner_daily(feed: DataFrame, out_dir: str, checkpoint_dir: str,
