@@ -7,6 +7,7 @@ table under ``out_dir``; the headline table is returned.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,18 @@ def category_page(lines: DataFrame, sel: Selection = EVERYTHING) -> CategoryPage
 
 
 def _write_all(page, out_dir: str, mode: str) -> None:
-    for f in fields(page):
-        getattr(page, f.name).write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{f.name}")
+    """Write every table of a page; the writes are independent Spark jobs, submitted together.
+
+    Spark schedules concurrent jobs of one session side by side, so the
+    small stages of one table fill the cores left idle by another.
+    """
+    def write(name: str) -> None:
+        getattr(page, name).write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{name}")
+
+    names = [f.name for f in fields(page)]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for done in [pool.submit(write, n) for n in names]:
+            done.result()
 
 
 def run_partner_page(spark: SparkSession, lines_path: str, targets_path: str, out_dir: str,
