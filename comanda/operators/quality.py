@@ -35,8 +35,8 @@ def sales_quality_report(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) ->
         "null_calendar": F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull(),
         "month_out_of_range": ~F.col("month").between(1, 12),
         "unparsed_date": d.isNull(),
-        "date_mismatch": (F.year(d) != F.col("year")) | (F.month(d) != F.col("month"))
-        | (F.dayofmonth(d) != F.col("day")),
+        "date_mismatch": F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
+        & ((F.year(d) != F.col("year")) | (F.month(d) != F.col("month")) | (F.dayofmonth(d) != F.col("day"))),
         "null_category": F.col("category").isNull(),
         "unlisted_category": F.col("category").isNotNull() & ~F.col("category").isin(list(tax.listed)),
         "null_service": F.col("service").isNull(),
@@ -88,8 +88,9 @@ c AS (
            count(*) FILTER (WHERE year IS NULL OR month IS NULL OR day IS NULL) AS null_calendar,
            count(*) FILTER (WHERE month NOT BETWEEN 1 AND 12) AS month_out_of_range,
            count(*) FILTER (WHERE sale_date IS NULL) AS unparsed_date,
-           count(*) FILTER (WHERE year(sale_date) <> year OR month(sale_date) <> month
-                                  OR day(sale_date) <> day) AS date_mismatch,
+           count(*) FILTER (WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+                                  AND (year(sale_date) <> year OR month(sale_date) <> month
+                                       OR day(sale_date) <> day)) AS date_mismatch,
            count(*) FILTER (WHERE category IS NULL) AS null_category,
            count(*) FILTER (WHERE category NOT IN ('Venda própria', 'Laçador', 'Tche', 'Prime',
                                                    'Bebidas', 'Souvenir', 'Cozinha', 'Extras'))
