@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.calendar import parse_date, weekday_label, weekday_no
 from comanda.functions.numeric import from_units, sum_units, units
-from comanda.model import DEFAULT_TAXONOMY, Taxonomy
+from comanda.model import DEFAULT_TAXONOMY, TOTAL_LABEL, Taxonomy
 from comanda.operators.filters import partner_lines
 
 
@@ -214,3 +214,16 @@ FROM check_lines
 WHERE company IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+
+def crosstab_wide(long: DataFrame, days=None) -> DataFrame:
+    """The matrix as displayed: one row per category plus ``Total``, one column per day plus ``Total``.
+
+    Pivots the small long result.  Without ``days`` Spark collects the
+    observed day labels (at most one per day of month) to build the columns.
+    """
+    label = F.when(F.col("row_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("category"))
+    column = F.when(F.col("col_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("day").cast("string"))
+    keyed = long.select(label.alias("category"), column.alias("column"), "value")
+    values = None if days is None else [str(d) for d in days] + [TOTAL_LABEL]
+    return keyed.groupBy("category").pivot("column", values).agg(F.first("value")).fillna(0)

@@ -159,6 +159,14 @@ def target_vs_actual(lines: DataFrame, targets: DataFrame, tax: Taxonomy = DEFAU
     return _scored(_aligned(lines, targets, tax, keys, with_total=True), keys)
 
 
+def target_vs_actual_wide(report: DataFrame) -> DataFrame:
+    """One row per partner with ``<block>_<measure>`` columns: five blocks times target, actual, attainment."""
+    labels = [label for label, _, _ in DAY_BLOCKS] + [TOTAL_LABEL]
+    return report.groupBy("category").pivot("block", labels).agg(
+        F.first("target").alias("target"), F.first("actual").alias("actual"),
+        F.first("attainment_pct").alias("attainment_pct"))
+
+
 def target_vs_actual_formatted(report: DataFrame) -> DataFrame:
     """The attainment table as printed: truncated counts and whole percentages."""
     return report.select(

@@ -107,3 +107,10 @@ def test_filter_options_start_with_wildcard(lines):
     assert got["month"][3] == "Março" and len(got["month"]) == 13
     assert [got["day"][i] for i in range(1, 4)] == ["3", "8", "9"]
     assert got["company"] == {0: "Todos", 1: "A", 2: "B"}
+
+
+def test_wide_crosstab(lines):
+    march = filters.filter_partner_sales(lines, MARCH)
+    wide = {r["category"]: r.asDict() for r in crosstab.crosstab_wide(crosstab.pivot_partner_qty(march)).collect()}
+    assert wide["Laçador"] == {"category": "Laçador", "3": 2.0, "8": 0.0, "9": 4.0, "24": 0.0, "Total": 6.0}
+    assert wide["Total"]["Total"] == 14.0 and set(wide) == {"Laçador", "Prime", "Tche", "Total"}

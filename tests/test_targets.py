@@ -73,3 +73,11 @@ def test_by_period_matches_single_period(lines, target_rows):
     assert a_march.keys() == single.keys()
     for k in single:
         assert close(a_march[k], single[k])
+
+
+def test_wide_attainment(lines, target_rows):
+    sales = filters.filter_partner_sales(lines, MARCH)
+    goals = filters.filter_targets(target_rows, MARCH)
+    wide = {r["category"]: r for r in targets.target_vs_actual_wide(targets.target_vs_actual(sales, goals)).collect()}
+    assert len(wide["Laçador"]) == 1 + 15
+    assert close(wide["Laçador"]["Total_attainment_pct"], 96.7742)
