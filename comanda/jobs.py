@@ -44,54 +44,67 @@ def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's check gross as a percentage of the partner-page gross total."""
     return partners.partner_scorecard(lines_of(spark, data_dir)).select("partner", "share_pct")
 
 
 def avg_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average ticket per partner: whole-check gross per guest of the partner."""
     return partners.partner_scorecard(lines_of(spark, data_dir)).select("partner", "avg_ticket")
 
 
 def avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average price per guest of each partner's own lines."""
     return partners.partner_scorecard(lines_of(spark, data_dir)).select("partner", "avg_price")
 
 
 def own_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each partner's check gross that comes from its own lines."""
     return partners.partner_scorecard(lines_of(spark, data_dir)).select("partner", "own_pct")
 
 
 def service_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service charge as a percentage of net on each partner's checks."""
     return partners.partner_scorecard(lines_of(spark, data_dir)).select("partner", "service_pct")
 
 
 def partner_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net, service and gross of the whole checks credited to each partner."""
     return partners.partner_check_totals(lines_of(spark, data_dir))
 
 
 def partner_own_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net and guests of each partner's own lines."""
     return partners.partner_own_totals(lines_of(spark, data_dir))
 
 
 def gross_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline total of the partner page, net plus service of partner and add-on lines, with its label."""
     return partners.gross_total(lines_of(spark, data_dir))
 
 
 def addon_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net of each add-on sold on a partner's checks and its share of that partner's check gross."""
     return partners.addon_mix(lines_of(spark, data_dir))
 
 
 def partner_check_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every check holding a partner's line, once per partner."""
     return checks.partner_check_lines(lines_of(spark, data_dir))
 
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per check: lines, companies, partners, guests and amounts."""
     return checks.check_summary(lines_of(spark, data_dir))
 
 
 def partner_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks shared by each pair of partners, and their gross."""
     return checks.partner_overlap(lines_of(spark, data_dir))
 
 
 def approx_distinct_checks_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct checks per partner and year (HyperLogLog++)."""
     return partners.approx_distinct_checks_by_partner(lines_of(spark, data_dir))
 
 
@@ -106,19 +119,23 @@ def partner_scorecard_by_period(spark: SparkSession, data_dir: str) -> DataFrame
 # Category page --------------------------------------------------------------
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and net per category."""
     return categories.category_totals(lines_of(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's percentage of total net."""
     return categories.category_share(lines_of(spark, data_dir))
 
 
 def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals with a total row of quantities and cent-rounded nets."""
     out = categories.append_total_row(lines_of(spark, data_dir))
     return out.select("category", "is_total", from_units("qty").alias("qty"), from_units("net").alias("net"))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, net and share per category, with a total row."""
     return categories.category_summary(lines_of(spark, data_dir))
 
 
@@ -129,76 +146,93 @@ def category_summary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar series of net per category, total bar included, with US-style money labels."""
     return categories.category_revenue_series(categories.category_summary(lines_of(spark, data_dir)))
 
 
 def order_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals ordered by the declared partner and add-on list."""
     return categories.order_by_domain(categories.category_totals(lines_of(spark, data_dir)))
 
 
 def net_service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals of the category page: net and service of all lines."""
     return categories.net_service_totals(lines_of(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option lists of the selection widgets from the unfiltered lines."""
     return categories.filter_options(lines_of(spark, data_dir))
 
 
 # Cross-tabs and series ------------------------------------------------------
 
 def pivot_partner_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests by partner and day of month, with margins (long form)."""
     return crosstab.pivot_partner_qty(lines_of(spark, data_dir))
 
 
 def pivot_partner_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net of partners' own lines by partner and day of month, with margins (long form)."""
     return crosstab.pivot_partner_net(lines_of(spark, data_dir))
 
 
 def pivot_category_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity by category and day of month, with margins (long form)."""
     return crosstab.pivot_category_qty(lines_of(spark, data_dir))
 
 
 def pivot_category_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net by category and day of month, with margins (long form)."""
     return crosstab.pivot_category_net(lines_of(spark, data_dir))
 
 
 def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner guest cross-tab with its non-zero margin cells flagged."""
     return crosstab.flag_totals(crosstab.pivot_partner_qty(lines_of(spark, data_dir)))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense daily revenue series per category."""
     return crosstab.daily_trend(lines_of(spark, data_dir))
 
 
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense revenue series by weekday and category, from the sale date text."""
     return crosstab.weekday_sales(lines_of(spark, data_dir))
 
 
 def weekday_sales_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per company, weekday and category."""
     return crosstab.weekday_sales_by_company(lines_of(spark, data_dir))
 
 
 def daily_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, net, service and guests per company and day."""
     return crosstab.daily_company_revenue(lines_of(spark, data_dir))
 
 
 # Targets --------------------------------------------------------------------
 
 def targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target sheet typed: month number from the name, unreadable targets as 0."""
     return targets.typed_targets(targets_of(spark, data_dir))
 
 
 def block_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner guest targets per block of days."""
     bt = targets.block_targets(targets_of(spark, data_dir))
     return bt.select("category", "block", from_units("target").alias("target"))
 
 
 def block_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner guests per block of days."""
     ba = targets.block_actuals(lines_of(spark, data_dir))
     return ba.select("category", "block", from_units("actual").alias("actual"))
 
 
 def complete_day_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner guests on all four day blocks, zero-filled."""
     return targets.complete_day_blocks(targets.block_actuals(lines_of(spark, data_dir)))
 
 
@@ -208,28 +242,34 @@ def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_target_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block targets and actuals side by side; targets decide the partners."""
     a = _aligned(spark, data_dir)
     return a.select("category", "block", from_units("target").alias("target"),
                     from_units("actual").alias("actual"), "no_targets")
 
 
 def attainment_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total attainment per partner over its four day blocks."""
     return targets.attainment_total(lines_of(spark, data_dir), targets_of(spark, data_dir))
 
 
 def block_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attainment per partner and day block."""
     return targets.block_attainment(_aligned(spark, data_dir))
 
 
 def target_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest targets against actual guests per partner and day block, with a colour band."""
     return targets.target_vs_actual(lines_of(spark, data_dir), targets_of(spark, data_dir))
 
 
 def target_vs_actual_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attainment table as printed: truncated counts and whole percentages."""
     return targets.target_vs_actual_formatted(target_vs_actual(spark, data_dir))
 
 
 def target_attainment_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attainment table for every company and month at once."""
     return targets.target_attainment_by_period(lines_of(spark, data_dir), targets_of(spark, data_dir))
 
 
@@ -237,90 +277,110 @@ def target_attainment_by_period(spark: SparkSession, data_dir: str) -> DataFrame
 
 def filter_partner_sales(spark: SparkSession, data_dir: str,
                          sel: Selection = Selection(years=(2024, 2025), months=("Março",))) -> DataFrame:
+    """Lines of a partner-page selection (default: March of 2024 and 2025)."""
     return filters.filter_partner_sales(lines_of(spark, data_dir), sel)
 
 
 def filter_category_sales(spark: SparkSession, data_dir: str,
                           sel: Selection = Selection(years=(2025,), categories=("Bebidas", "Laçador"))
                           ) -> DataFrame:
+    """Lines of a category-page selection (default: 2025, Bebidas and Laçador)."""
     return filters.filter_category_sales(lines_of(spark, data_dir), sel)
 
 
 def filter_targets(spark: SparkSession, data_dir: str,
                    sel: Selection = Selection(years=(2026,), months=("Janeiro",))) -> DataFrame:
+    """Target rows of a partner-page selection (default: January 2026)."""
     return filters.filter_targets(targets_of(spark, data_dir), sel)
 
 
 def filter_current_period(spark: SparkSession, data_dir: str,
                           as_of: _dt.date | None = _dt.date(2025, 3, 15)) -> DataFrame:
+    """Lines of the year and month of a reference date (default 2025-03-15)."""
     return filters.filter_current_period(lines_of(spark, data_dir), as_of)
 
 
 def filter_category_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of partner and add-on categories."""
     return filters.filter_category_group(lines_of(spark, data_dir))
 
 
 # Per-line functions ---------------------------------------------------------
 
 def month_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portuguese month name of each line's month."""
     return linewise.month_labels(lines_of(spark, data_dir))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale date of each line, read from its date text."""
     return linewise.sale_dates(lines_of(spark, data_dir))
 
 
 def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portuguese weekday name of each line's sale date."""
     return linewise.weekday_names(lines_of(spark, data_dir))
 
 
 def day_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target day block of each line's day of month."""
     return linewise.day_blocks(lines_of(spark, data_dir))
 
 
 def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service over net in percent per line, guarded on a positive net."""
     return linewise.service_ratios(lines_of(spark, data_dir))
 
 
 def attainment_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour band of each line's net read as a percentage."""
     return linewise.net_bands(lines_of(spark, data_dir))
 
 
 def fmt_int_br(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brazilian integer text of each line's net."""
     return linewise.fmt_int_br(lines_of(spark, data_dir))
 
 
 def fmt_count_dash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncated Brazilian count text of each line's quantity."""
     return linewise.fmt_count_dash(lines_of(spark, data_dir))
 
 
 def fmt_brl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brazilian currency text of each line's net."""
     return linewise.fmt_brl(lines_of(spark, data_dir))
 
 
 def fmt_money_us(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US-style money text of each line's net."""
     return linewise.fmt_money_us(lines_of(spark, data_dir))
 
 
 def fmt_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-decimal percentage text of each line's net."""
     return linewise.fmt_pct(lines_of(spark, data_dir))
 
 
 def fmt_pct_whole(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-number percentage text of each line's net."""
     return linewise.fmt_pct_whole(lines_of(spark, data_dir))
 
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check lines cast to the typed sales schema."""
     return linewise.normalize_sales(lines_of(spark, data_dir))
 
 
 # Data quality ---------------------------------------------------------------
 
 def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check lines breaking each data-quality rule."""
     return quality.sales_quality_report(lines_of(spark, data_dir))
 
 
 def targets_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target sheet rows breaking each data-quality rule."""
     return quality.targets_quality_report(targets_of(spark, data_dir))
 
 
@@ -334,6 +394,7 @@ def sales_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's current version of every check-day group."""
     return versions.current_versions(parse_feed(feed_of(spark, data_dir)).lines)
 
 
@@ -344,6 +405,7 @@ def check_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed records by days between sale date and fetch."""
     return versions.lateness_profile(parse_feed(feed_of(spark, data_dir)).lines)
 
 

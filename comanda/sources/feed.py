@@ -133,7 +133,7 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
         F.posexplode_outer(records).alias("record_no", "r"))
     exploded = exploded.filter(F.col("payload_reason").isNotNull() | F.col("r").isNotNull())
 
-    # Stage the work so each value's variant type and each record's verdict
+    # Stage the work so each value's variant type and each record's outcome
     # are computed once, not once per output column that depends on them.
     checked_fields = AMOUNT_FIELDS + CALENDAR_FIELDS + ("conta",)
     typed_fields = exploded.select(
@@ -147,7 +147,7 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
     for src in CALENDAR_FIELDS:
         record_reason = record_reason.when(~_integer_ok(F.col(src), F.col(f"t_{src}")),
                                            F.lit(f"{src} is not an integer"))
-    judged = typed_fields.withColumn(
+    assessed = typed_fields.withColumn(
         "reason", F.when(F.col("payload_reason").isNull(), record_reason).otherwise(F.col("payload_reason")))
     kind = (F.when(F.col("payload_reason").isNotNull(), F.lit("payload"))
             .when(F.col("reason").isNotNull(), F.lit("record")).otherwise(F.lit("line")))
@@ -172,7 +172,7 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
           for dst, src in (("qty", "QTD"), ("net", "TotalLiq"), ("service", "servico"))],
         F.col("reason"),
     )
-    return judged.select(F.inline(F.array(record)))
+    return assessed.select(F.inline(F.array(record)))
 
 
 def parse_feed(feed: DataFrame) -> FeedParse:
