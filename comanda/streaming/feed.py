@@ -85,11 +85,20 @@ def current_check_lines(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_into_snapshot(snapshot, lines)
 
 
+def _local_micros(c: str):
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, whatever the session time zone."""
+    ts = F.col(c)
+    day_us = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    clock_us = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+    second_us = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return day_us + clock_us + second_us
+
+
 def _versioned_lines(feed: DataFrame, tax: Taxonomy) -> DataFrame:
     lines = parse_feed(feed).lines
     return lines.select(
         *GROUP_KEY, "feed_id",
-        F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us"),
+        _local_micros("fetched_at").alias("fetched_us"),
         F.when(F.col("category").isin(list(tax.partners)), F.col("category")).alias("partner"),
         (F.col("qty") * SCALE).cast("long").alias("qty_e4"),
         (F.col("net") * SCALE).cast("long").alias("net_e4"),
