@@ -90,7 +90,12 @@ def partner_scorecard(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     With ``keys`` such as company, year and month, checks are formed inside
     each group, so a check's lines in other groups do not count.
     """
-    profile = check_profile(lines, tax, keys)
+    return scorecard_from_profile(check_profile(lines, tax, keys), tax, keys)
+
+
+def scorecard_from_profile(profile: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
+                           keys: Sequence[str] = ()) -> DataFrame:
+    """The scorecard from an existing per-check profile (see ``checks.check_profile``)."""
     sums = _unpivot_partners(_partner_sums(profile, tax, keys), tax, keys)
     return partner_measures(sums, keys)
 
@@ -118,7 +123,11 @@ def addon_mix(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
 
     Only (partner, add-on) pairs that occur on at least one check get a row.
     """
-    profile = check_profile(lines, tax, with_addons=True)
+    return addon_mix_from_profile(check_profile(lines, tax, with_addons=True), tax)
+
+
+def addon_mix_from_profile(profile: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """The add-on mix from a per-check profile built ``with_addons``."""
     aggs = []
     for i in range(len(tax.partners)):
         has = F.col(f"p{i}_has")

@@ -8,12 +8,14 @@ table under ``out_dir``; the headline table is returned.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.model import DEFAULT_TAXONOMY, EVERYTHING, Selection, Taxonomy
 from comanda.operators import categories, crosstab, filters, partners, targets
+from comanda.operators.checks import check_profile
 from comanda.sources.tables import read_check_lines, read_daily_targets
 
 
@@ -25,6 +27,7 @@ class PartnerPage:
     pivot_qty: DataFrame
     pivot_net: DataFrame
     target_vs_actual: DataFrame
+    shared: DataFrame | None = field(default=None, metadata={"output": False})
 
 
 @dataclass
@@ -39,17 +42,28 @@ class CategoryPage:
 
 
 def partner_page(lines: DataFrame, target_rows: DataFrame, sel: Selection = EVERYTHING,
-                 tax: Taxonomy = DEFAULT_TAXONOMY) -> PartnerPage:
-    """Every table of the partner page for one selection (sales and targets alike)."""
+                 tax: Taxonomy = DEFAULT_TAXONOMY, share_profile: bool = False) -> PartnerPage:
+    """Every table of the partner page for one selection (sales and targets alike).
+
+    The scorecard and the add-on mix both read one per-check profile.  With
+    ``share_profile`` it is materialised once (memory, spilling to disk) so
+    the grouping by check runs once for both tables; a lost block is
+    recomputed from its lineage.  The caller unpersists ``page.shared``.
+    """
     sales = filters.filter_partner_sales(lines, sel)
     goals = filters.filter_targets(target_rows, sel)
+    profile = check_profile(sales, tax, with_addons=True)
+    if share_profile:
+        profile = profile.persist(StorageLevel.MEMORY_AND_DISK)
+        profile.count()
     return PartnerPage(
-        scorecard=partners.partner_scorecard(sales, tax),
+        scorecard=partners.scorecard_from_profile(profile, tax),
         gross_total=partners.gross_total(sales, tax),
-        addon_mix=partners.addon_mix(sales, tax),
+        addon_mix=partners.addon_mix_from_profile(profile, tax),
         pivot_qty=crosstab.pivot_partner_qty(sales, tax),
         pivot_net=crosstab.pivot_partner_net(sales, tax),
         target_vs_actual=targets.target_vs_actual(sales, goals, tax),
+        shared=profile if share_profile else None,
     )
 
 
@@ -77,7 +91,7 @@ def _write_all(page, out_dir: str, mode: str) -> None:
     def write(name: str) -> None:
         getattr(page, name).write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{name}")
 
-    names = [f.name for f in fields(page)]
+    names = [f.name for f in fields(page) if f.metadata.get("output", True)]
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         for done in [pool.submit(write, n) for n in names]:
             done.result()
@@ -86,8 +100,12 @@ def _write_all(page, out_dir: str, mode: str) -> None:
 def run_partner_page(spark: SparkSession, lines_path: str, targets_path: str, out_dir: str,
                      sel: Selection = EVERYTHING, mode: str = "errorifexists") -> DataFrame:
     """Read both tables with their schemas, write every partner-page table, return the scorecard."""
-    page = partner_page(read_check_lines(spark, lines_path), read_daily_targets(spark, targets_path), sel)
-    _write_all(page, out_dir, mode)
+    lines = read_check_lines(spark, lines_path)
+    page = partner_page(lines, read_daily_targets(spark, targets_path), sel, share_profile=True)
+    try:
+        _write_all(page, out_dir, mode)
+    finally:
+        page.shared.unpersist()
     return spark.read.parquet(f"{out_dir.rstrip('/')}/scorecard")
 
 
