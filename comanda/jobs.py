@@ -18,6 +18,7 @@ from comanda.operators import categories, checks, crosstab, filters, forecast, l
 from comanda.model import PARTNERS
 from comanda.operators import versions
 from comanda.plans import feed_ingest, pages
+from comanda.plans.targets_load import load_targets
 from comanda.session import scratch_dir
 from comanda.streaming import feed as feed_streams
 from comanda.sources.feed import parse_feed, tagged_feed
@@ -215,8 +216,8 @@ def daily_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # Targets --------------------------------------------------------------------
 
 def targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target sheet typed: month number from the name, unreadable targets as 0."""
-    return targets.typed_targets(targets_of(spark, data_dir))
+    """The target sheet typed and written as a table: month number from the name, unreadable targets as 0."""
+    return load_targets(spark, table_path(data_dir, "daily_targets"), scratch_dir(spark, "targets"))
 
 
 def block_targets(spark: SparkSession, data_dir: str) -> DataFrame:
