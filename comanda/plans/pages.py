@@ -46,16 +46,15 @@ def partner_page(lines: DataFrame, target_rows: DataFrame, sel: Selection = EVER
     """Every table of the partner page for one selection (sales and targets alike).
 
     The scorecard and the add-on mix both read one per-check profile.  With
-    ``share_profile`` it is materialised once (memory, spilling to disk) so
-    the grouping by check runs once for both tables; a lost block is
-    recomputed from its lineage.  The caller unpersists ``page.shared``.
+    ``share_profile`` it is cached (memory, spilling to disk) so the grouping
+    by check runs once for both tables, even when their jobs run side by
+    side; a lost block is recomputed from its lineage.  The caller unpersists ``page.shared``.
     """
     sales = filters.filter_partner_sales(lines, sel)
     goals = filters.filter_targets(target_rows, sel)
     profile = check_profile(sales, tax, with_addons=True)
     if share_profile:
         profile = profile.persist(StorageLevel.MEMORY_AND_DISK)
-        profile.count()
     return PartnerPage(
         scorecard=partners.scorecard_from_profile(profile, tax),
         gross_total=partners.gross_total(sales, tax),
