@@ -81,7 +81,8 @@ def partner_check_lines(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     ``salts`` partitions instead of piling onto one.
     """
     sets = partner_sets(lines, tax)
-    total = sets.agg(F.sum("n").alias("total_lines"))
+    # A bare row count: Parquet answers it without decoding any column.
+    total = lines.agg(F.count(F.lit(1)).alias("total_lines"))
     sized = sets.crossJoin(F.broadcast(total))
     limit = F.col("total_lines") / F.lit(float(max_hot_checks))
     with_partners = F.size("partners") > 0
