@@ -80,3 +80,23 @@ def test_repartitioning_changes_nothing(skewed):
     a = sorted(tuple(r) for r in partners.partner_scorecard(df).collect())
     b = sorted(tuple(r) for r in partners.partner_scorecard(df.repartition(7)).collect())
     assert a == b
+
+
+def _final_scans(df) -> dict:
+    """Parquet scans per table in the executed (final adaptive) plan."""
+    import re
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    tables = re.findall(r"FileScan parquet [^\n]*?Location: InMemoryFileIndex\([^)]*\)\[file:[^\]]*/(\w+)\.parquet", final)
+    return dict(collections.Counter(tables))
+
+
+@pytest.mark.parametrize("name", [
+    "partner_scorecard", "addon_mix", "category_summary", "category_summary_by_period", "pivot_category_net",
+    "pivot_partner_qty", "daily_trend", "weekday_sales", "target_vs_actual", "target_attainment_by_period",
+    "sales_quality_report", "targets_quality_report", "complete_day_blocks", "daily_pax_forecast",
+])
+def test_reports_scan_each_table_once(spark, small_dir, name):
+    from comanda import jobs
+    scans = _final_scans(getattr(jobs, name)(spark, small_dir))
+    assert scans and all(n == 1 for n in scans.values()), scans
