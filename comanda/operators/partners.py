@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.functions.formats import fmt_int_br
+from comanda.functions.formats import fmt_brl, fmt_int_br, fmt_pct
 from comanda.functions.numeric import from_units, guarded_ratio, sum0, sum_units, units
 from comanda.model import DEFAULT_TAXONOMY, Taxonomy
 from comanda.operators.checks import check_profile
@@ -100,6 +100,25 @@ def scorecard_from_profile(profile: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     return partner_measures(sums, keys)
 
 
+def scorecard_formatted(scorecard: DataFrame) -> DataFrame:
+    """The scorecard as the partner page prints it: every figure as Brazilian-formatted text.
+
+    Gross as a Brazilian integer, money as ``R$`` currency, shares as
+    two-decimal percentages (a null percentage stays null).
+    """
+    return scorecard.select(
+        "partner",
+        fmt_int_br("check_gross").alias("check_gross_text"),
+        fmt_brl("avg_ticket").alias("avg_ticket_text"),
+        fmt_brl("avg_price").alias("avg_price_text"),
+        fmt_brl("own_net").alias("own_net_text"),
+        fmt_brl("check_service").alias("check_service_text"),
+        fmt_pct("share_pct").alias("share_text"),
+        fmt_pct("own_pct").alias("own_text"),
+        fmt_pct("service_pct").alias("service_text"),
+    )
+
+
 def partner_check_totals(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     return partner_scorecard(lines, tax).select("partner", "check_net", "check_service", "check_gross")
 
@@ -314,3 +333,23 @@ SELECT c.partner, l.check_id, l.company, l.year, l.month, l.day, l.date_text,
        l.category, l.qty, l.net, l.service
 FROM credited_checks c JOIN check_lines l ON l.check_id IS NOT DISTINCT FROM c.check_id
 """
+
+def _brl_sql(x: str) -> str:
+    d = f"round_even(CAST({x} AS DECIMAL(38,10)), 2)"
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {d} < 0 THEN '-' ELSE '' END) || 'R$' || chr(160) "
+            f"|| translate(format('{{:,.2f}}', abs(CAST({d} AS DOUBLE))), ',.', '.,') END")
+
+
+# The scorecard printed as the partner page shows it.
+PARTNER_SCORECARD_FORMATTED_SQL = f"""
+SELECT partner,
+       replace(format('{{:,}}', CAST(round_even(check_gross, 0) AS BIGINT)), ',', '.') AS check_gross_text,
+       {_brl_sql('avg_ticket')} AS avg_ticket_text,
+       {_brl_sql('avg_price')} AS avg_price_text,
+       {_brl_sql('own_net')} AS own_net_text,
+       {_brl_sql('check_service')} AS check_service_text,
+       format('{{:.2f}}', share_pct) || '%' AS share_text,
+       format('{{:.2f}}', own_pct) || '%' AS own_text,
+       format('{{:.2f}}', service_pct) || '%' AS service_text
+FROM ({PARTNER_SCORECARD_SQL})
+"""

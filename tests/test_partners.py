@@ -108,3 +108,13 @@ def test_by_period_forms_checks_inside_each_period(lines):
     a_april = {r["partner"]: r for r in got.collect() if r["company"] == "A" and r["month"] == 4}
     assert close(a_april["Laçador"]["check_gross"], 990)
     assert got.count() == 4 * 3
+
+
+def test_scorecard_as_printed(march):
+    got = by_key(partners.scorecard_formatted(partners.partner_scorecard(march)), "partner")
+    nbsp = " "
+    assert got["Laçador"]["check_gross_text"] == "855"
+    assert got["Laçador"]["avg_ticket_text"] == f"R${nbsp}142,50"
+    assert got["Laçador"]["avg_price_text"] == f"R${nbsp}93,33"
+    assert got["Laçador"]["share_text"] == "49.64%" and got["Laçador"]["service_text"] == "8.23%"
+    assert got["Venda própria"]["own_net_text"] == f"R${nbsp}0,00" and got["Venda própria"]["own_text"] == "0.00%"
