@@ -10,7 +10,7 @@ from comanda.functions import (
     fmt_pct_whole, month_name, parse_date, parse_money, parse_pct, weekday_name,
 )
 
-NBSP = " "
+NBSP = "\u00a0"
 VECTORS = [
     (0.0, "0", "-", f"R${NBSP}0,00", "R$ 0.00", "0.00%", "0%", "red"),
     (0.125, "0", "0", f"R${NBSP}0,12", "R$ 0.12", "0.12%", "0%", "red"),

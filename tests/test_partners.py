@@ -112,7 +112,7 @@ def test_by_period_forms_checks_inside_each_period(lines):
 
 def test_scorecard_as_printed(march):
     got = by_key(partners.scorecard_formatted(partners.partner_scorecard(march)), "partner")
-    nbsp = " "
+    nbsp = "\u00a0"
     assert got["Laçador"]["check_gross_text"] == "855"
     assert got["Laçador"]["avg_ticket_text"] == f"R${nbsp}142,50"
     assert got["Laçador"]["avg_price_text"] == f"R${nbsp}93,33"
