@@ -112,22 +112,27 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
               .when(F.size(F.array_distinct(column_lengths)) > 1, F.lit("column arrays differ in length")))
         .otherwise(F.lit("body is neither an array nor an object"))
     )
-    checked = parsed.select("feed_id", "fetched_at", "v", "shape", payload_reason.alias("payload_reason"))
-
     field_names = [src for _, src in FIELDS]
+    is_object = F.col("shape") == "OBJECT"
+    checked = parsed.select(
+        "feed_id", "fetched_at", "shape", payload_reason.alias("payload_reason"),
+        F.when(F.col("shape") == "ARRAY", as_array).alias("rows"),
+        *[F.when(is_object, F.try_variant_get("v", f"$.{src}", "array<variant>")).alias(f"c_{src}")
+          for src in field_names])
+
+    # Array payloads: one struct of field values per element.
     from_rows = F.transform(
-        F.try_variant_get("v", "$", "array<variant>"),
+        "rows",
         lambda rec: F.struct(*[F.try_variant_get(rec, f"$.{src}", "variant").alias(src) for src in field_names]))
-    n = F.coalesce(F.array_max(F.transform(
-        F.map_values(F.try_variant_get("v", "$", "map<string,variant>")),
-        lambda x: F.size(F.try_variant_get(x, "$", "array<variant>")))), F.lit(0))
-    from_columns = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(*[F.get(F.try_variant_get("v", f"$.{src}", "array<variant>"), i).alias(src)
-                             for src in field_names]))
+    # Object payloads: each column array is extracted once and the arrays are
+    # zipped; a missing column becomes nulls of the common length.
+    n = F.coalesce(F.greatest(*[F.size(f"c_{src}") for src in field_names]), F.lit(0))
+    padded = [F.coalesce(F.col(f"c_{src}"), F.array_repeat(F.lit(None).cast("variant"), n)).alias(src)
+              for src in field_names]
+    from_columns = F.arrays_zip(*padded)
     records = (F.when(F.col("payload_reason").isNotNull(), F.lit(None))
                .when(F.col("shape") == "ARRAY", from_rows)
-               .otherwise(F.filter(from_columns, lambda r: F.lit(n > 0))))
+               .otherwise(from_columns))
     exploded = checked.select(
         "feed_id", "fetched_at", "payload_reason",
         F.posexplode_outer(records).alias("record_no", "r"))
