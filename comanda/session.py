@@ -25,14 +25,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "coman
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is created and
-    set as the checkpoint directory.
+    When the session names none, a local run gets a fresh folder of its own;
+    on a cluster that is an error, since executors cannot see a folder local
+    to one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="comanda-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
