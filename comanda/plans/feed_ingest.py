@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from comanda.operators.versions import merge_into_snapshot
 from comanda.sources.feed import LINE_COLUMNS, parse_feed, tagged_feed
+from comanda.sources.tables import read_check_lines
 
 
 def ingest_feed(feed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
@@ -36,12 +37,15 @@ def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, snapshot: DataFrame, feed: DataFrame, out_path: str) -> DataFrame:
     """Merge the feed's current versions into the snapshot and write the result to ``out_path``.
 
-    The valid records are materialised once (they feed both the winner
-    aggregate and the merge); ``out_path`` must be a new location.
+    The valid records are materialised once (they feed both the set of
+    replaced groups and the merge); ``out_path`` must be a new location.
+    The table is partitioned by year and month, so period selections on it
+    read only their folders.
     """
     records = parse_feed(feed).lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merge_into_snapshot(snapshot, records).write.mode("errorifexists").parquet(out_path)
+        merged = merge_into_snapshot(snapshot, records)
+        merged.write.mode("errorifexists").partitionBy("year", "month").parquet(out_path)
     finally:
         records.unpersist()
-    return spark.read.parquet(out_path)
+    return read_check_lines(spark, out_path)

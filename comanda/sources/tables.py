@@ -19,7 +19,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """A Parquet table (plain or partitioned by some of its columns) in the declared column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_check_lines(spark: SparkSession, path: str) -> DataFrame:
