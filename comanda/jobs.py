@@ -49,6 +49,11 @@ def partner_scorecard_formatted(spark: SparkSession, data_dir: str) -> DataFrame
     return partners.scorecard_formatted(partners.partner_scorecard(lines_of(spark, data_dir)))
 
 
+def partner_scorecard_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner scorecard per company and week, checks formed inside each week."""
+    return partners.partner_scorecard_by_week(lines_of(spark, data_dir))
+
+
 def partner_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's check gross as a percentage of the partner-page gross total."""
     return partners.partner_scorecard(lines_of(spark, data_dir)).select("partner", "share_pct")

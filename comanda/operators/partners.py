@@ -119,6 +119,19 @@ def scorecard_formatted(scorecard: DataFrame) -> DataFrame:
     )
 
 
+def partner_scorecard_by_week(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """The scorecard per company and week (weeks start on Monday), checks formed inside each week.
+
+    The week comes from the line's year, month and day; lines whose parts form
+    no date, or without a company, are left out.
+    """
+    ymd = F.format_string("%04d-%02d-%02d", "year", "month", "day")
+    day = F.when(F.col("year").between(1, 9999), F.try_to_date(ymd, "yyyy-MM-dd"))
+    weekly = lines.withColumn("week_start", F.date_trunc("week", day).cast("date"))
+    weekly = weekly.dropna(subset=["company", "week_start"])
+    return partner_scorecard(weekly, tax, keys=("company", "week_start"))
+
+
 def partner_check_totals(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     return partner_scorecard(lines, tax).select("partner", "check_net", "check_service", "check_gross")
 
@@ -201,7 +214,7 @@ def approx_distinct_checks_by_partner(lines: DataFrame, tax: Taxonomy = DEFAULT_
     )
 
 
-def scorecard_sql(keys: Sequence[str] = ()) -> str:
+def scorecard_sql(keys: Sequence[str] = (), source: str = "check_lines") -> str:
     """Reference SQL (DuckDB dialect) of the scorecard over the view ``check_lines``.
 
     Written as a plain semi-join with sums in decimal(18,4); with ``keys``,
@@ -223,7 +236,7 @@ WITH lines AS (
            CAST(qty AS DECIMAL(18,4)) AS qty,
            CAST(net AS DECIMAL(18,4)) AS net,
            CAST(service AS DECIMAL(18,4)) AS service
-    FROM check_lines WHERE {notnull}),
+    FROM {source} AS src WHERE {notnull}),
 groups AS ({groups}),
 partners(partner, position) AS (
     VALUES ('Venda própria', 1), ('Laçador', 2), ('Tche', 3), ('Prime', 4)),
@@ -275,6 +288,11 @@ FROM t
 
 PARTNER_SCORECARD_SQL = scorecard_sql()
 PARTNER_SCORECARD_BY_PERIOD_SQL = scorecard_sql(("company", "year", "month"))
+# Weeks start on Monday; lines whose year, month and day form no date are left out.
+PARTNER_SCORECARD_BY_WEEK_SQL = scorecard_sql(("company", "week_start"), source="""(
+    SELECT *, CAST(date_trunc('week', CAST(try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d')
+                                           AS DATE)) AS DATE) AS week_start
+    FROM check_lines WHERE year BETWEEN 1 AND 9999)""")
 
 PARTNER_SHARE_SQL = f"SELECT partner, share_pct FROM ({PARTNER_SCORECARD_SQL})"
 AVG_TICKET_SQL = f"SELECT partner, avg_ticket FROM ({PARTNER_SCORECARD_SQL})"

@@ -118,3 +118,13 @@ def test_scorecard_as_printed(march):
     assert got["Laçador"]["avg_price_text"] == f"R${nbsp}93,33"
     assert got["Laçador"]["share_text"] == "49.64%" and got["Laçador"]["service_text"] == "8.23%"
     assert got["Venda própria"]["own_net_text"] == f"R${nbsp}0,00" and got["Venda própria"]["own_text"] == "0.00%"
+
+
+def test_by_week_forms_checks_inside_each_week(lines):
+    import datetime as dt
+    got = {(r["company"], r["week_start"], r["partner"]): r for r in partners.partner_scorecard_by_week(lines).collect()}
+    first_week = dt.date(2025, 3, 3)
+    assert close(got[("A", first_week, "Laçador")]["check_gross"], 815)
+    # The null check's Bebidas line falls in the next week, so it is not credited here.
+    assert close(got[("A", first_week, "Prime")]["check_gross"], 748)
+    assert all(k[1].weekday() == 0 for k in got)
