@@ -230,6 +230,11 @@ def targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_targets(spark, table_path(data_dir, "daily_targets"), scratch_dir(spark, "targets"))
 
 
+def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and partners of each sheet month without any target row."""
+    return targets.target_coverage(targets_of(spark, data_dir))
+
+
 def block_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner guest targets per block of days."""
     bt = targets.block_targets(targets_of(spark, data_dir))

@@ -159,6 +159,33 @@ def target_vs_actual(lines: DataFrame, targets: DataFrame, tax: Taxonomy = DEFAU
     return _scored(_aligned(lines, targets, tax, keys, with_total=True), keys)
 
 
+def target_coverage(targets: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """Calendar days and partners of every sheet month that have no target row.
+
+    The months are the (company, year, month) of the sheet's rows, month
+    matched by its exact name; each gets its calendar days times the
+    partners, and the pairs with a target row (any value, for that exact
+    company, day and partner) drop out.  Sundays are listed too, flagged by
+    ``weekday_no`` 6, since a sheet may leave them out on purpose.
+    """
+    typed = typed_targets(targets)
+    month_start = F.make_date("year", "month", F.lit(1))
+    periods = (typed.filter(F.col("company").isNotNull() & F.col("year").between(1, 9999)
+                            & F.col("month").isNotNull())
+               .select("company", "year", "month").distinct())
+    partners = F.array(*[F.lit(p) for p in tax.partners])
+    grid = periods.select(
+        "company", "year", "month",
+        F.explode(F.sequence(month_start, F.last_day(month_start))).alias("sale_day"),
+    ).select("company", "year", "month", F.dayofmonth("sale_day").alias("day"),
+             F.weekday("sale_day").alias("weekday_no"), F.explode(partners).alias("partner"))
+    present = typed.filter(F.col("category").isin(list(tax.partners))).select(
+        "company", "year", "month", "day", F.col("category").alias("partner"))
+    return grid.join(present, ["company", "year", "month", "day", "partner"], "left_anti").select(
+        "company", "year", "month", F.col("day").cast("int").alias("day"), "partner",
+        F.col("weekday_no").cast("int").alias("weekday_no"))
+
+
 def target_vs_actual_wide(report: DataFrame) -> DataFrame:
     """One row per partner with ``<block>_<measure>`` columns: five blocks times target, actual, attainment."""
     labels = [label for label, _, _ in DAY_BLOCKS] + [TOTAL_LABEL]
@@ -322,3 +349,23 @@ SELECT category, block,
        band
 FROM r
 """
+
+# Calendar days and partners of each sheet month without a target row.
+TARGET_COVERAGE_SQL = f"""
+WITH t AS (SELECT company, year, {_MONTH_SQL} AS month, day, category FROM daily_targets),
+periods AS (
+    SELECT DISTINCT company, year, month FROM t
+    WHERE company IS NOT NULL AND year BETWEEN 1 AND 9999 AND month IS NOT NULL),
+partners(partner) AS (VALUES ('Venda própria'), ('Laçador'), ('Tche'), ('Prime')),
+grid AS (
+    SELECT p.company, p.year, p.month, CAST(g.d AS DATE) AS d, pa.partner
+    FROM periods p
+    CROSS JOIN LATERAL (SELECT unnest(generate_series(make_date(p.year, p.month, 1),
+                                                      last_day(make_date(p.year, p.month, 1)),
+                                                      INTERVAL 1 DAY)) AS d) g
+    CROSS JOIN partners pa)
+SELECT company, year, month, CAST(day(d) AS INT) AS day, partner, CAST(isodow(d) - 1 AS INT) AS weekday_no
+FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.company = g.company AND t.year = g.year AND t.month = g.month
+                  AND t.day = day(g.d) AND t.category = g.partner)
+"""

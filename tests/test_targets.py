@@ -81,3 +81,23 @@ def test_wide_attainment(lines, target_rows):
     wide = {r["category"]: r for r in targets.target_vs_actual_wide(targets.target_vs_actual(sales, goals)).collect()}
     assert len(wide["Laçador"]) == 1 + 15
     assert close(wide["Laçador"]["Total_attainment_pct"], 96.7742)
+
+
+def test_target_coverage_against_brute_force(spark, target_rows):
+    import calendar
+    import datetime as dt
+
+    from comanda.model import MONTHS, PARTNERS
+    got = {(r["company"], r["year"], r["month"], r["day"], r["partner"]): r["weekday_no"]
+           for r in targets.target_coverage(target_rows).collect()}
+    raw = [tuple(r) for r in target_rows.collect()]
+    periods = {(c, y, MONTHS.index(m) + 1) for c, y, m, _, _, _ in raw if c and y and m in MONTHS}
+    present = {(c, y, MONTHS.index(m) + 1, d, cat) for c, y, m, d, cat, _ in raw if m in MONTHS}
+    expected = {}
+    for c, y, m in periods:
+        for d in range(1, calendar.monthrange(y, m)[1] + 1):
+            for p in PARTNERS:
+                if (c, y, m, d, p) not in present:
+                    expected[(c, y, m, d, p)] = dt.date(y, m, d).weekday()
+    assert got == expected
+    assert ("A", 2025, 3, 3, "Laçador") not in got and ("A", 2025, 3, 4, "Laçador") in got
