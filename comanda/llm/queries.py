@@ -5,12 +5,25 @@ Each function takes (spark, data folder) and covers the whole of its tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import simhash, suffix_dedup
+from comanda.llm import mixing, packing, quality_rules, simhash, suffix_dedup
 from comanda.llm.tables import read
 
+#: Shares of the mixture's text: the largest source is held to a fifth, two others are raised to a tenth.
+SOURCE_WEIGHTS = {"src0": 0.2, "src1": 0.1, "src2": 0.1}
+OTHER_SOURCES = 0.6
+#: The id that ends each document.
+END_ID = 2
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that TOKENIZER_DIR names, the same on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exact deduplication of passages of 100 bytes and more leaves of each document."""
@@ -26,3 +39,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups: SimHash over three-word shingles, two bits apart at most."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=3, radius=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents mixed to the target weights of their sources."""
+    return mixing.mixed(read(spark, data_dir, "documents"), SOURCE_WEIGHTS, OTHER_SOURCES)
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the line-first quality rules for each document."""
+    return quality_rules.measured(read(spark, data_dir, "documents")).select(
+        "rest.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lines_cut")
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as pieces of training sequences of 4096 tokens."""
+    pieces = packing.packed(read(spark, data_dir, "documents"), tokenizer_file(), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
