@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import mixing, packing, quality_rules, simhash, suffix_dedup
-from comanda.llm.tables import read
+from comanda.llm import lm_scoring, mixing, nearest, packing, quality_rules, simhash, suffix_dedup, toxicity
+from comanda.llm.tables import read, stored
 
 #: Shares of the mixture's text: the largest source is held to a fifth, two others are raised to a tenth.
 SOURCE_WEIGHTS = {"src0": 0.2, "src1": 0.1, "src2": 0.1}
@@ -56,3 +56,27 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents as pieces of training sequences of 4096 tokens."""
     pieces = packing.packed(read(spark, data_dir, "documents"), tokenizer_file(), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a bigram model of the whole corpus."""
+    return lm_scoring.backoff_scores(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a quarter of the labels is held out from learning."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    lexicon = toxicity.learnt_lexicon(docs.join(labels, "doc_id"))
+    densities = stored(toxicity.lexicon_density(docs, lexicon), "densities")
+    offset, slope = toxicity.calibrated(densities, labels)
+    score = 1 / (1 + F.exp(-(offset + slope * F.col("density"))))
+    return densities.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"),
+                            (score >= 0.3).cast("int").alias("predicted"), "density")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", nearest.scaled("embedding").alias("vector"))
+    return nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
