@@ -27,7 +27,7 @@ def tokenizer_file() -> str:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exact deduplication of passages of 100 bytes and more leaves of each document."""
-    cut = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"), length=100)
+    cut = suffix_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), length=100)
     return cut.select(
         "rest.doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda a, run: a + run["size"]).alias("n_removed"),

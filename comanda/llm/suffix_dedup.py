@@ -5,13 +5,14 @@ document with a smaller id, or earlier in the same one.  Suffixes are compared t
 only, one digit a pass, most significant first, and a suffix leaves as soon as its group has
 no other member:
 
-* The first digit is an *anchor*, the 32-byte gram with the smallest hash in a window.  Equal
+* The first digit is an *anchor*, the 24-byte gram with the smallest hash in a window.  Equal
   windows have equal anchors at equal places, so only about one suffix in 30 is sorted, and
   it stands for the whole *segment* of neighbouring windows that share the anchor.
 * The second digit is the rest of the segment.  Where a segment has an earlier equal, all of
   it repeats.
-* Segments that are equal in the anchor but not in the rest are the rims of repeats.  Only
-  their windows are sorted one by one, to full depth.
+* Segments that are equal in the anchor but not in the rest may be the rims of repeats.  They
+  are sorted again in blocks of eight windows, by what these have in common and then by all
+  they cover, and only where blocks differ in the last digit, window by window to full depth.
 
 Rows carry hashes and positions, never texts.  Every pass first drops repeats inside a batch
 of documents, so even a passage in a third of all documents sends few rows to one task, and
@@ -32,7 +33,8 @@ from pyspark.sql import types as T
 from comanda.llm.rolling import Spans, scramble
 from comanda.llm.rows import packed
 
-ANCHOR = 32
+ANCHOR = 24
+BLOCK = 8
 CHUNK = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 _DIGITS = "first long, second long, doc long, at long, size int, again boolean"
@@ -43,15 +45,21 @@ _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.St
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """doc, tag and spans: for each document with repeats, the runs (start, size) to remove.
 
-    Spans of one document may overlap.  Documents shorter than ``length`` have none.
+    Spans of one document may overlap.  Documents shorter than ``length`` have none; ``length``
+    is 16 at least.
     """
-    texts = packed(docs.select("doc_id", "text"), "text").select("doc", "tag", F.col("text").cast("binary").alias("body"))
-    segments = texts.mapInArrow(lambda batches: _segments(batches, length), _DIGITS)
-    found = _sorted_pass(segments)
-    rims = _by_document(found.where(~F.col("again")))
-    windows = (texts.join(rims, ["doc", "tag"]).select("doc", "tag", "body", "spans")
-               .mapInArrow(lambda batches: _windows(batches, length), _DIGITS))
-    return _by_document(found.where("again").union(_sorted_pass(windows).where("again")))
+    return _spans(packed(docs.select("doc_id", "text"), "text"), length)
+
+
+def _spans(rows: DataFrame, length: int) -> DataFrame:
+    # All three passes and the caller read the texts from one shuffle, so they ask for the same columns.
+    found = _sorted_pass(rows.mapInArrow(lambda batches: _segments(batches, length), _DIGITS))
+    repeats = found.where("again")
+    for digits in (_blocks, _windows):
+        rims = rows.join(_by_document(found.where(~F.col("again"))), ["doc", "tag"])
+        found = _sorted_pass(rims.mapInArrow(lambda batches, digits=digits: digits(batches, length), _DIGITS))
+        repeats = repeats.union(found.where("again"))
+    return _by_document(repeats)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
@@ -63,8 +71,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     null and nothing is removed; an empty table gives an empty result.
     """
     rows = packed(docs, "text")
-    joined = (rows.join(repeated_spans(docs, length), ["doc", "tag"], "left")
-              .select("rest", F.col("text").cast("binary").alias("body"), "spans"))
+    joined = rows.join(_spans(rows, length), ["doc", "tag"], "left")
     schema = T.StructType([joined.schema["rest"], T.StructField("kept", T.BinaryType()),
                            T.StructField("n_bytes", T.LongType()), T.StructField("removed", _SPANS)])
     return joined.mapInArrow(lambda batches: _cut(batches, whole_characters), schema)
@@ -97,13 +104,17 @@ def _by_document(marks: DataFrame) -> DataFrame:
 
 
 def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary column in one array, and where each row starts in it."""
-    column = pc.fill_null(column, b"")
+    """The bytes of a text column in one array, and where each row starts in it."""
+    column = pc.fill_null(_bytes(column), b"")
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)])
     first = np.frombuffer(column.buffers()[1], np.int32 if pa.types.is_binary(column.type) else np.int64)[column.offset]
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[first:first + ends[-1]], ends
 
 
+def _bytes(column: pa.Array) -> pa.Array:
+    return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary())
+
+
 def _rows(first, second, doc, at, size, again) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(doc), pa.array(at),
@@ -151,7 +162,7 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     gram = min(ANCHOR, length)
     reach = length - gram + 1
     for batch in batches:
-        data, ends = _buffer(batch.column("body"))
+        data, ends = _buffer(batch.column("text"))
         if len(data) < length:
             continue
         doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
@@ -160,7 +171,7 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             piece = data[low:low + CHUNK + length - 1]
             n = len(piece) - length + 1
             spans = Spans(piece)
-            least = spans.grams(gram) & ~_PLACE | np.arange(len(piece) - gram + 1, dtype=np.uint64)
+            least = _ranked(spans, gram)
             step = 1
             while 2 * step <= reach:
                 least = np.minimum(least[:-step], least[step:])
@@ -183,29 +194,68 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             yield from _collapsed(first, second, doc[row], (tag[row] << 32) + start - ends[row], size)
 
 
+def _ranked(spans: Spans, gram: int) -> np.ndarray:
+    """A number for each gram: its hash, and below that its place, so that of equals the first is least."""
+    hashes = spans.grams(gram)
+    return hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
+
+
+def _listed(batch: pa.RecordBatch, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start in the buffer and size of every listed span."""
+    lists = batch.column("spans")
+    spans = lists.flatten()
+    row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    start, size = (spans.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+    return row, start + ends[row], size
+
+
+def _repeated(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of ``count`` members: the group of each member, and its number there."""
+    return np.repeat(np.arange(len(count)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The digits of blocks of windows in the given segments: what all share, and all they cover.
+
+    Blocks are counted from the anchor, so that equal windows come in blocks that share the same.
+    """
+    gram = min(ANCHOR, length)
+    for batch in batches:
+        data, ends = _buffer(batch.column("text"))
+        doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
+        row, start, size = _listed(batch, ends)
+        slot = start // CHUNK
+        for chunk in np.unique(slot):
+            mine, low = slot == chunk, chunk * CHUNK
+            spans = Spans(data[low:low + CHUNK + 2 * length])
+            begin, last = start[mine] - low, start[mine] - low + size[mine] - length
+            # The anchor is the least gram that lies in all windows of a segment.
+            ranked = np.append(_ranked(spans, gram), ~np.uint64(0))
+            least = np.minimum.reduceat(ranked, np.stack([last, begin + length - gram + 1], axis=1).ravel())[::2]
+            anchor = (least & _PLACE).astype(np.int64)
+            lowest = (anchor - last) // BLOCK
+            of, number = _repeated((anchor - begin) // BLOCK - lowest + 1)
+            shared = anchor[of] - (lowest[of] + number) * BLOCK
+            first, final = np.maximum(begin[of], shared - BLOCK + 1), np.minimum(last[of], shared)
+            own = row[mine][of]
+            yield from _collapsed(spans.of(shared, shared - BLOCK + 1 + length), spans.of(first, final + length),
+                                  doc[own], (tag[own] << 32) + first + low - ends[own], final - first + length)
+
+
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The digits of every window inside the given spans, to full depth: two hashes of it all."""
     for batch in batches:
-        data, ends = _buffer(batch.column("body"))
-        doc, tag, lists = batch.column("doc").to_numpy(), batch.column("tag").to_numpy(), batch.column("spans")
-        row = np.repeat(np.arange(len(doc)), pc.list_value_length(lists).to_numpy())
-        spans = lists.flatten()
-        start, size = (spans.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-        count = size - length + 1
-        each = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        start = np.repeat(start + ends[row], count) + each
-        row = np.repeat(row, count)
-        digits = []
-        for seed in (2, 3):
-            found = np.empty(len(start), np.uint64)
-            slot = start // CHUNK
-            for low in np.unique(slot):
-                mine = slot == low
-                piece = Spans(data[low * CHUNK:(low + 1) * CHUNK + length], seed)
-                found[mine] = piece.of(start[mine] - low * CHUNK, start[mine] - low * CHUNK + length)
-            digits.append(found)
-        if len(start):
-            yield from _collapsed(*digits, doc[row], (tag[row] << 32) + start - ends[row], np.full(len(start), length))
+        data, ends = _buffer(batch.column("text"))
+        doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
+        row, start, size = _listed(batch, ends)
+        slot = start // CHUNK
+        for chunk in np.unique(slot):
+            mine, low = slot == chunk, chunk * CHUNK
+            of, number = _repeated(size[mine] - length + 1)
+            begin, own = start[mine][of] - low + number, row[mine][of]
+            piece = data[low:low + CHUNK + 2 * length]
+            yield from _collapsed(*(Spans(piece, seed).of(begin, begin + length) for seed in (2, 3)),
+                                  doc[own], (tag[own] << 32) + begin + low - ends[own], np.full(len(own), length))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +298,8 @@ def _marks(doc, at, size, again) -> pa.RecordBatch:
 def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
-        for body, spans in zip(batch.column("body"), batch.column("spans"), strict=True):
+        bodies = _bytes(batch.column("text"))
+        for body, spans in zip(bodies, batch.column("spans"), strict=True):
             text = body.as_py() or b""
             runs = []
             if spans.is_valid and len(spans.values):
@@ -265,7 +316,7 @@ def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[
             removed.append([{"start": low, "size": high - low} for low, high in runs])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("rest"), pa.array(kept, pa.binary()), pc.cast(pc.binary_length(pc.fill_null(batch.column("body"), b"")), pa.int64()),
+            [batch.column("rest"), pa.array(kept, pa.binary()), pc.cast(pc.binary_length(pc.fill_null(bodies, b"")), pa.int64()),
              pa.array(removed, kind)], ["rest", "kept", "n_bytes", "removed"])
 
 
