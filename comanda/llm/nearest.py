@@ -44,7 +44,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     found = first
     if shards > 1:
         floors = first.groupBy("query_id").agg(F.max("floor").alias("floor"))
-        others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != home)).cast("long")
+        others = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda s: s != home))
         asked = (queries.join(floors, queries["vec_id"] == floors["query_id"], "left")
                  .select("vec_id", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"), others.alias("shard")))
         found = first.union(_searched(stored, asked, k))

@@ -156,7 +156,7 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
             n = count[rows]
             left = np.repeat(rows, n)
             right = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[rows], n)
-            close = np.bitwise_count(prints[left] ^ home[right]) <= radius
+            close = np.bitwise_count((prints[left] ^ home[right]).view(np.uint64)) <= radius
             if close.any():
                 pairs = _forest(prints[left[close]].tolist(), home[right[close]].tolist())
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], ["a", "b"])

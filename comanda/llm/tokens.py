@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept in memory by one worker, about 150 bytes each; beyond that it starts afresh.
-WORDS = 1_000_000
+WORDS = 2_000_000
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
@@ -32,14 +32,14 @@ class WordTokenizer:
     def encode(self, text: bytes | None) -> bytes:
         words = (text or b"").split()
         try:
-            return b"".join([self._words[w] for w in words])
+            return b"".join(map(self._words.__getitem__, words))
         except KeyError:
             if len(self._words) > WORDS:
                 self._words.clear()
             for word in words:
                 if word not in self._words:
                     self._words[word] = self._encode(word)
-            return b"".join([self._words[w] for w in words])
+            return b"".join(map(self._words.__getitem__, words))
 
     def _encode(self, word: bytes) -> bytes:
         text = word.decode()
