@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+import comanda
 from comanda.session import scratch_dir
 
 
+def importable(spark: SparkSession) -> None:
+    """Lets Python workers import this package from where the driver has it.
+
+    On machines without that folder, send the package with ``--py-files`` or install it.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(comanda.__file__)))
+    paths = [p for p in spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if folder not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*paths, folder])
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the data folder."""
+    importable(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm import mixing, packing, quality_rules, queries, simhash, suffix_dedup
-from comanda.llm.tables import read, stored
+from comanda.llm.tables import importable, read, stored
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,11 +21,13 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
+    importable(spark)
     return simhash.without_near_duplicates(docs, shingle=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of 100 bytes and more that an earlier document has, too."""
+    importable(spark)
     return suffix_dedup.without_repeats(docs, length=100)
 
 
@@ -36,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs the documents into training sequences."""
+    importable(spark)
     pieces = packing.packed(docs, queries.tokenizer_file(), queries.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
