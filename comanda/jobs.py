@@ -454,43 +454,45 @@ def category_page_report(spark: SparkSession, data_dir: str, sel: Selection = Se
 # Streams ---------------------------------------------------------------------
 # Each job runs its stream over what has landed (an ``availableNow`` trigger)
 # with a checkpoint under the session's checkpoint root, then returns the
-# resulting table.  The data folder itself is the landing zone: the stream
-# picks up the feed's files there.
+# resulting table.  The feed's table is the landing zone, as one file or as a
+# folder of part files.  Called again with the same ``state_dir``, a job reads
+# only what has landed since; without one it starts afresh.
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_streams.feed_stream(spark, data_dir, glob="sales_feed.parquet")
+    # A stream can't start from a single file, but from a pattern that matches it.
+    return feed_streams.feed_stream(spark, table_path(data_dir, "sales_feed")[:-1] + "[t]")
 
 
-def _land(spark: SparkSession, data_dir: str, name: str) -> str:
-    root = scratch_dir(spark, name)
+def _land(spark: SparkSession, data_dir: str, name: str, state_dir: str | None) -> str:
+    root = state_dir or scratch_dir(spark, name)
     q = feed_streams.start_feed_landing(_landing(spark, data_dir), f"{root}/landed", f"{root}/checkpoint")
     feed_streams.run_to_end(q)
     return f"{root}/landed"
 
 
-def sales_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_feed_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed into typed lines and quarantine; return the lines landed."""
-    return feed_streams.landed_lines(spark, _land(spark, data_dir, "sales_feed_stream"))
+    return feed_streams.landed_lines(spark, _land(spark, data_dir, "sales_feed_stream", state_dir))
 
 
-def check_lines_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_lines_upsert_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed, then read the check-line table with the landed versions merged in."""
-    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "check_lines_upsert_stream"))
+    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "check_lines_upsert_stream", state_dir))
     return feed_streams.current_check_lines(lines_of(spark, data_dir), landed)
 
 
-def feed_partner_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_partner_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream per-day partner deltas from check-day versions; return their running sums."""
-    root = scratch_dir(spark, "feed_partner_daily_stream")
+    root = state_dir or scratch_dir(spark, "feed_partner_daily_stream")
     q = feed_streams.start_partner_daily(_landing(spark, data_dir), f"{root}/deltas", f"{root}/checkpoint")
     feed_streams.run_to_end(q)
     return feed_streams.partner_daily_view(spark, f"{root}/deltas")
 
 
 def live_target_attainment_stream(spark: SparkSession, data_dir: str,
-                                  year: int = 2026, month: int = 1) -> DataFrame:
+                                  year: int = 2026, month: int = 1, state_dir: str | None = None) -> DataFrame:
     """Stream the feed, then report the month's attainment over the current check lines."""
-    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "live_target_attainment_stream"))
+    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "live_target_attainment_stream", state_dir))
     return feed_streams.live_target_attainment(lines_of(spark, data_dir), landed,
                                                targets_of(spark, data_dir), year, month)
 

@@ -78,7 +78,8 @@ def partner_check_lines(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     broadcast and their lines are matched in place.  All other lines are
     matched in a shuffled join on ``check_id``; hot lines travel through that
     shuffle under a salted key that matches nothing, so they spread over
-    ``salts`` partitions instead of piling onto one.
+    ``salts`` partitions instead of piling onto one.  Lines of hot checks
+    without a partner are dropped before it.
     """
     sets = partner_sets(lines, tax)
     # A bare row count: Parquet answers it without decoding any column.
@@ -86,17 +87,19 @@ def partner_check_lines(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
     sized = sets.crossJoin(F.broadcast(total))
     limit = F.col("total_lines") / F.lit(float(max_hot_checks))
     with_partners = F.size("partners") > 0
-    hot = sized.filter((F.col("n") > limit) & with_partners).select(
+    hot = sized.filter(F.col("n") > limit).select(
         F.col("check_id").alias("hot_id"), F.col("partners").alias("hot_partners"))
     cold = sized.filter((F.col("n") <= limit) & with_partners).select(
-        F.lit(0).alias("cold_salt"), F.col("check_id").alias("cold_id"), F.col("partners").alias("cold_partners"))
+        F.struct(F.lit(0).cast("long").alias("salt"), "check_id").alias("cold_key"), F.col("partners").alias("cold_partners"))
 
-    tagged = lines.join(F.broadcast(hot), lines["check_id"].eqNullSafe(hot["hot_id"]), "left")
+    tagged = lines.join(F.broadcast(hot), lines["check_id"].eqNullSafe(hot["hot_id"]), "left").filter(
+        F.col("hot_partners").isNull() | (F.size("hot_partners") > 0))
     salt = F.when(F.col("hot_partners").isNull(), F.lit(0)).otherwise(
         F.lit(1) + F.pmod(F.xxhash64(*lines.columns, F.monotonically_increasing_id()), F.lit(salts)))
-    keyed = tagged.withColumn("_salt", salt)
-    matched = keyed.join(
-        cold, (keyed["_salt"] == cold["cold_salt"]) & keyed["check_id"].eqNullSafe(cold["cold_id"]), "left")
+    # One struct as the key: a salt of its own would be a constant on one side, which
+    # the optimizer takes out of the shuffle.
+    keyed = tagged.withColumn("_key", F.struct(salt.alias("salt"), "check_id"))
+    matched = keyed.join(cold, F.col("_key") == F.col("cold_key"), "left")
     partners = F.coalesce(F.col("hot_partners"), F.col("cold_partners"))
     return matched.filter(partners.isNotNull()).select(F.explode(partners).alias("partner"), *lines.columns)
 

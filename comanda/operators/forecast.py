@@ -35,23 +35,24 @@ def daily_pax_forecast(lines: DataFrame, target_rows: DataFrame, tax: Taxonomy =
                        weeks: int = 8) -> DataFrame:
     """One row per company, partner and day of the company's next month."""
     daily = daily_pax(lines, tax)
-    last_day = F.max("sale_day").over(Window.partitionBy("company"))
-    framed = (daily.withColumn("month_start", F.add_months(F.trunc(last_day, "month"), 1))
-              .withColumn("window_start", F.date_sub("month_start", 7 * weeks)))
+    by_company = Window.partitionBy("company")
+    last_day = F.max("sale_day").over(by_company)
+    framed = (daily.withColumn("opened", F.min("sale_day").over(by_company)).withColumn("month_start", F.add_months(F.trunc(last_day, "month"), 1))
+              .withColumn("window_start", F.greatest("opened", F.date_sub("month_start", 7 * weeks))))
     in_window = framed.filter(
         (F.col("sale_day") >= F.col("window_start")) & (F.col("sale_day") < F.col("month_start")))
-    by_weekday = in_window.groupBy("company", "month_start", "partner",
+    by_weekday = in_window.groupBy("company", "month_start", "window_start", "partner",
                                    F.weekday("sale_day").alias("weekday_no")).agg(
         F.sum("pax").alias("window_pax"))
     # At most partners x 7 entries per company.
-    per_company = by_weekday.groupBy("company", "month_start").agg(
+    per_company = by_weekday.groupBy("company", "month_start", "window_start").agg(
         F.map_from_entries(F.collect_list(F.struct(
             F.concat_ws("|", "partner", F.col("weekday_no").cast("string")), "window_pax"))).alias("history"))
     partners = F.array(*[F.lit(p) for p in tax.partners])
     grid = per_company.select(
-        "company", "history",
+        "company", "history", "month_start", "window_start",
         F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("sale_day"),
-    ).select("company", "history", "sale_day", F.explode(partners).alias("partner"),
+    ).select("company", "history", "month_start", "window_start", "sale_day", F.explode(partners).alias("partner"),
              F.weekday("sale_day").alias("weekday_no"))
     seen = F.try_element_at("history", F.concat_ws("|", "partner", F.col("weekday_no").cast("string")))
     typed = target_rows.select(
@@ -61,7 +62,10 @@ def daily_pax_forecast(lines: DataFrame, target_rows: DataFrame, tax: Taxonomy =
     goals = typed.filter(F.col("sale_day").isNotNull()).groupBy("company", "partner", "sale_day").agg(
         F.sum("target").alias("target"))
     out = grid.withColumn("window_pax", seen).join(goals, ["company", "partner", "sale_day"], "left")
-    forecast = from_units(F.coalesce(F.col("window_pax"), F.lit(0))) / F.lit(float(weeks))
+    # How often the weekday came round in the window, which starts no earlier than the company.
+    wait = F.pmod(F.col("weekday_no") - F.weekday("window_start"), F.lit(7))
+    times = F.ceil((F.datediff("month_start", "window_start") - wait) / 7)
+    forecast = from_units(F.coalesce(F.col("window_pax"), F.lit(0))) / F.greatest(times, F.lit(1)).cast("double")
     return out.select(
         "company", "partner", "sale_day", F.col("weekday_no").cast("int").alias("weekday_no"),
         F.round(forecast, 2).alias("forecast_pax"),

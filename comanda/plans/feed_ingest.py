@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.model import SALES_FEED_SCHEMA
 from comanda.operators.versions import merge_into_snapshot
 from comanda.sources.feed import LINE_COLUMNS, parse_feed, tagged_feed
 from comanda.sources.tables import read_check_lines
@@ -23,14 +24,19 @@ def ingest_feed(feed: DataFrame, out_dir: str, mode: str = "errorifexists") -> N
     tagged_feed(feed).write.mode(mode).partitionBy("kind").parquet(out_dir)
 
 
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = tagged_feed(spark.createDataFrame([], SALES_FEED_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(out_dir)
+
+
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Typed lines of an ingested feed table."""
-    return spark.read.parquet(out_dir).filter(F.col("kind") == "line").select(*LINE_COLUMNS)
+    return _ingested(spark, out_dir).filter(F.col("kind") == "line").select(*LINE_COLUMNS)
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Unusable payloads (``kind`` payload) and records (``kind`` record) with their reasons."""
-    return (spark.read.parquet(out_dir).filter(F.col("kind") != "line")
+    return (_ingested(spark, out_dir).filter(F.col("kind") != "line")
             .select("kind", "feed_id", "fetched_at", "record_no", "reason"))
 
 

@@ -92,8 +92,13 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
     for an unusable payload and ``record`` for an unusable record, with
     ``reason`` saying why.  It suits a single exactly-once sink.
     """
-    first = F.substring(F.ltrim(F.col("body")), 1, 1)
-    parsed = feed.select("feed_id", "fetched_at", "status_code", F.try_parse_json("body").alias("v"),
+    # The parser stops behind the first value.  Wrapped like this, a body is valid
+    # only if nothing follows that value.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"b":'), F.col("body"), F.lit(',"end":true}')))
+    whole = feed.select("feed_id", "fetched_at", "status_code", "body", wrapped.alias("w"))
+    first = F.substring(F.ltrim(F.col("body"), F.lit(" \t\n\r")), 1, 1)
+    body = F.when(F.try_variant_get("w", "$.end", "boolean"), F.try_variant_get("w", "$.b", "variant"))
+    parsed = whole.select("feed_id", "fetched_at", "status_code", body.alias("v"),
                          F.when(first == "[", F.lit("ARRAY")).when(first == "{", F.lit("OBJECT"))
                          .otherwise(F.lit("OTHER")).alias("shape"))
     shape = F.col("shape")

@@ -1,10 +1,10 @@
 """Scan folders of landed JSON payload files of check lines.
 
 Each file holds one JSON array of records under the source field names.
-The schema is declared, so nothing is inferred, and ``FAILFAST`` makes a
-malformed file fail the job instead of turning into null rows.  Files are
-read in parallel, one task per file (a multi-line JSON document cannot be
-split).
+The schema is declared, so nothing is inferred.  A file that is not one whole
+JSON document, or whose values don't fit the schema, fails the job instead of
+losing rows.  Files are read in parallel, one task per file (a multi-line JSON
+document cannot be split).  Files without any bytes are never opened.
 """
 
 from __future__ import annotations
@@ -35,10 +35,16 @@ RENAMES = (("conta", "check_id"), ("Empresa", "company"), ("Ano", "year"), ("Mes
 
 def scan_sales_json(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
     """Typed check lines from every JSON payload file under ``path``."""
-    raw = (spark.read.schema(PAYLOAD_SCHEMA)
-           .option("multiLine", "true")
-           .option("mode", "FAILFAST")
-           .option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob)
-           .json(path))
+    files = (spark.read.format("binaryFile")
+             .option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob)
+             .load(path)
+             .select("path", F.col("content").cast("string").alias("value")))
+    # Parsers stop behind the first value; wrapped like this, what follows it counts.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"b":'), F.col("value"), F.lit(',"end":true}')))
+    whole = F.coalesce(F.try_variant_get(wrapped, "$.end", "boolean"), F.lit(False))
+    checked = F.when(whole, F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("not a valid JSON document: "), F.col("path"))))
+    records = F.from_json(checked, T.ArrayType(PAYLOAD_SCHEMA), {"mode": "FAILFAST"})
+    raw = files.select(F.inline(records))
     return raw.select(*[F.col(src).alias(dst) for src, dst in RENAMES])

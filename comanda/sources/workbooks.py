@@ -107,15 +107,17 @@ def _as_int(text: str | None):
 def _decode(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
     names = [dst for _, dst in TARGET_HEADERS]
     for batch in batches:
-        for content in batch["content"]:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
             rows = read_sheet(bytes(content), sheet)
             if not rows:
-                continue
+                raise ValueError(f"{path}: no sheet {sheet!r} with a header row")
             header = {h: i for i, h in enumerate(rows[0]) if h is not None}
-            picks = [header.get(src) for src, _ in TARGET_HEADERS]
+            if missing := [src for src, _ in TARGET_HEADERS if src not in header]:
+                raise ValueError(f"{path}: sheet {sheet!r} lacks the columns {missing}")
+            picks = [header[src] for src, _ in TARGET_HEADERS]
             out = []
             for r in rows[1:]:
-                cells = [r[i] if i is not None and i < len(r) else None for i in picks]
+                cells = [r[i] if i < len(r) else None for i in picks]
                 out.append(cells)
             if out:
                 pdf = pd.DataFrame(out, columns=names, dtype=object)
@@ -126,11 +128,14 @@ def _decode(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFram
 
 def scan_targets_workbooks(spark: SparkSession, path: str, sheet: str = "Sheet1",
                            glob: str = "*.xlsx") -> DataFrame:
-    """Target rows of the named sheet of every workbook under ``path``."""
+    """Target rows of the named sheet of every workbook under ``path``.
+
+    A workbook without that sheet, or without one of its columns, fails the job.
+    """
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true")
              .load(path)
-             .select("content"))
+             .select("path", "content"))
     return files.mapInPandas(lambda it: _decode(it, sheet), DAILY_TARGETS_SCHEMA).select(
         *[F.col(f.name) for f in DAILY_TARGETS_SCHEMA.fields])

@@ -161,7 +161,7 @@ def start_partner_daily(feed: DataFrame, out_dir: str, checkpoint_dir: str,
 def partner_daily_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Running guests and net per company, day and partner: the sum of all deltas so far."""
     keys = ["company", "year", "month", "day", "partner"]
-    d = spark.read.parquet(out_dir).dropna(subset=keys)
+    d = spark.read.schema(DELTA_SCHEMA).parquet(out_dir).dropna(subset=keys)
     s = d.groupBy(*keys).agg(F.sum("pax_e4").alias("pax_e4"), F.sum("net_e4").alias("net_e4"),
                              F.sum("lines").alias("lines"))
     return s.filter(F.col("lines") > 0).select(
