@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 STEMS = (4, 5, 6)
 #: Most entries of a lexicon; the strongest are taken.
 LEXICON = 2000
-#: A stem must be in this share of the toxic documents, and so many times as frequent there.
-SHARE, RATIO = 0.002, 20.0
+#: A stem must be in this share of the toxic documents, and have this weight.
+SHARE, LEAST_WEIGHT = 0.02, 1.0
+#: Standard errors taken off a weight, so that stems few documents have don't get in by chance.
+DOUBT = 2.0
 #: Harmless phrases around words that are insults elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "scum line", "clown fish", "loser bracket", "idiot light")
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
@@ -39,7 +41,10 @@ def fold(text: str) -> str:
 
 
 def learnt_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Stems and weights (log ratio of frequencies) from rows of text and toxic (0 or 1).
+    """Stems and weights from rows of text and toxic (0 or 1).
+
+    A weight is the log ratio of the frequencies in toxic and clean documents, less ``DOUBT``
+    standard errors.
 
     Counts cover all rows; only the lexicon itself, at most ``LEXICON`` entries, is collected.
     Rows with a null text or label tell nothing.  Without toxic rows the lexicon is empty.
@@ -50,9 +55,10 @@ def learnt_lexicon(labelled: DataFrame) -> dict[str, float]:
     totals = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
     if not totals[0]:
         return {}
-    weight = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("clean") + 0.5) / (totals[1] + 1))
+    ratio = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("clean") + 0.5) / (totals[1] + 1))
+    weight = ratio - DOUBT * F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
     found = (counts.where(F.col("toxic") >= max(2.0, SHARE * totals[0])).withColumn("weight", weight)
-             .where(F.col("weight") >= math.log(RATIO)).orderBy(F.desc("weight"), "stem").limit(LEXICON))
+             .where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "stem").limit(LEXICON))
     return {r.stem: r.weight for r in found.select("stem", "weight").collect()}
 
 
@@ -68,9 +74,9 @@ def lexicon_density(docs: DataFrame, lexicon: dict[str, float], exceptions: Sequ
 def calibrated(densities: DataFrame, labels: DataFrame) -> tuple[float, float]:
     """Offset and slope of the logistic curve from density to the share of toxic documents.
 
-    Fitted on a histogram of all labelled rows (doc_id, toxic), which has a few hundred bars.
+    Fitted on a histogram of all labelled rows (doc_id, toxic), which has 5001 bars at most.
     """
-    bar = F.round(F.least(F.col("density"), F.lit(50.0)), 1)
+    bar = F.round(F.least(F.col("density"), F.lit(50.0)), 2)
     bars = (densities.join(labels.where("toxic is not null"), "doc_id").groupBy(bar.alias("x"))
             .agg(F.count("*").alias("n"), F.sum(F.col("toxic").cast("double")).alias("toxic")).collect())
     if not bars:
