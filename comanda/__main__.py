@@ -2,6 +2,11 @@
 
     python -m comanda list
     python -m comanda run partner_scorecard /data/pos /out/partner_scorecard [--format parquet]
+    python -m comanda run partner_page_report /data/pos /out/january --year 2025 --month Janeiro
+
+A page report writes each of its tables, as Parquet, to its own folder below the
+output; it can be narrowed to companies, years, months (Portuguese names), days and
+categories.
 
 The data folder holds ``check_lines``, ``daily_targets`` and ``sales_feed``
 as Parquet.  Use ``spark-submit`` with your cluster's settings in production;
@@ -17,7 +22,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from comanda import jobs
+from comanda.model import Selection
 
+SELECTIONS = (("companies", "--company", str), ("years", "--year", int), ("months", "--month", str),
+              ("days", "--day", int), ("categories", "--category", str))
 HELPERS = {"lines_of", "targets_of", "feed_of"}
 
 
@@ -42,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("out")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    for name, option, kind in SELECTIONS:
+        run.add_argument(option, dest=name, action="append", type=kind, help="page reports only; may be repeated")
     args = parser.parse_args(argv)
     found = available()
     if args.command == "list":
@@ -52,7 +62,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in found:
         print(f"unknown job {args.job!r}; try 'python -m comanda list'", file=sys.stderr)
         return 2
+    chosen = {name: getattr(args, name) for name, _, _ in SELECTIONS}
+    page = "out_dir" in inspect.signature(found[args.job]).parameters
+    if not page and any(chosen.values()):
+        print(f"{args.job} takes no selection; page reports do", file=sys.stderr)
+        return 2
+    if page and args.format != "parquet":
+        print("page reports are written as parquet only", file=sys.stderr)
+        return 2
     spark = SparkSession.builder.appName(f"comanda-{args.job}").getOrCreate()
+    if page:
+        found[args.job](spark, args.data_dir, Selection(**chosen), args.out)
+        return 0
     found[args.job](spark, args.data_dir).write.mode("errorifexists").format(args.format).save(args.out)
     return 0
 

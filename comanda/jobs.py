@@ -150,6 +150,11 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_summary(lines_of(spark, data_dir))
 
 
+def category_summary_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category summary as printed: money and percentage texts."""
+    return categories.summary_formatted(categories.category_summary(lines_of(spark, data_dir)))
+
+
 def category_summary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category summary of every (company, year, month)."""
     keys = ("company", "year", "month")
@@ -438,16 +443,18 @@ def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Whole pages -----------------------------------------------------------------
 
-def partner_page_report(spark: SparkSession, data_dir: str, sel: Selection = Selection()) -> DataFrame:
+def partner_page_report(spark: SparkSession, data_dir: str, sel: Selection = Selection(),
+                        out_dir: str | None = None) -> DataFrame:
     """The partner page for one selection: all its tables written, the scorecard returned."""
-    out = scratch_dir(spark, "partner_page")
+    out = out_dir or scratch_dir(spark, "partner_page")
     return pages.run_partner_page(spark, table_path(data_dir, "check_lines"),
                                   table_path(data_dir, "daily_targets"), out, sel)
 
 
-def category_page_report(spark: SparkSession, data_dir: str, sel: Selection = Selection()) -> DataFrame:
+def category_page_report(spark: SparkSession, data_dir: str, sel: Selection = Selection(),
+                         out_dir: str | None = None) -> DataFrame:
     """The category page for one selection: all its tables written, the summary returned."""
-    out = scratch_dir(spark, "category_page")
+    out = out_dir or scratch_dir(spark, "category_page")
     return pages.run_category_page(spark, table_path(data_dir, "check_lines"), out, sel)
 
 
@@ -482,11 +489,11 @@ def check_lines_upsert_stream(spark: SparkSession, data_dir: str, state_dir: str
 
 
 def feed_partner_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream per-day partner deltas from check-day versions; return their running sums."""
+    """Stream partner sums per check-day version; return the daily figures of the newest versions."""
     root = state_dir or scratch_dir(spark, "feed_partner_daily_stream")
-    q = feed_streams.start_partner_daily(_landing(spark, data_dir), f"{root}/deltas", f"{root}/checkpoint")
+    q = feed_streams.start_partner_daily(_landing(spark, data_dir), f"{root}/versions", f"{root}/checkpoint")
     feed_streams.run_to_end(q)
-    return feed_streams.partner_daily_view(spark, f"{root}/deltas")
+    return feed_streams.partner_daily_view(spark, f"{root}/versions")
 
 
 def live_target_attainment_stream(spark: SparkSession, data_dir: str,

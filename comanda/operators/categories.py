@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.formats import fmt_money_us
+from comanda.functions.formats import fmt_money_us, fmt_pct
 from comanda.functions.numeric import SCALE, from_units, guarded_ratio, sum_units, units_to_money
 from comanda.model import DEFAULT_TAXONOMY, MONTHS, TOTAL_LABEL, WILDCARD
 
@@ -98,6 +98,13 @@ def category_summary(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                        from_units("net").alias("net"), share.alias("share_pct"))
 
 
+def summary_formatted(summary: DataFrame) -> DataFrame:
+    """The summary as the category page prints it: quantities as they are, money and shares as text."""
+    cents = F.bround(F.col("net").cast("decimal(38,10)"), 2)
+    return summary.select("category", "is_total", "qty", fmt_money_us(cents.cast("double")).alias("net_text"),
+                          fmt_pct("share_pct").alias("share_text"))
+
+
 def category_revenue_series(summary: DataFrame) -> DataFrame:
     """Bar series: cent-rounded net per summary row, total bar included, with a US label."""
     revenue = F.bround(F.col("net").cast("decimal(38,10)"), 2)
@@ -206,6 +213,14 @@ SELECT category, is_total, CAST(revenue AS DOUBLE) AS revenue,
 FROM r
 """
 
+# The summary printed as the category page shows it.
+CATEGORY_SUMMARY_FORMATTED_SQL = f"""
+SELECT category, is_total, qty,
+       'R$ ' || format('{{:,.2f}}', CAST(round_even(CAST(net AS DECIMAL(38,10)), 2) AS DOUBLE)) AS net_text,
+       format('{{:.2f}}', share_pct) || '%' AS share_text
+FROM ({CATEGORY_SUMMARY_SQL})
+"""
+
 ORDER_BY_DOMAIN_SQL = f"""
 WITH t AS ({CATEGORY_TOTALS_SQL}),
 domain(category, position) AS (

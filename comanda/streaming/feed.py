@@ -12,40 +12,29 @@ body) in a landing folder.  Two streaming jobs read them:
   records replaced by its latest version (``current_check_lines``), so a
   trigger costs only its own payloads, never a rewrite of the snapshot.
 
-* ``start_partner_daily`` keeps, in Spark's state store, the version
-  applied for every check-day group and emits signed deltas (retract the
-  old version, add the new) per company, day and partner.  Summing the
-  deltas gives the running figures, corrected when late or newer versions
-  arrive; an older payload arriving after a newer one changes nothing.
+* ``start_partner_daily`` sums each payload's lines per check-day group and
+  partner and appends the sums to a table.  Reading the newest version of
+  every group gives the running figures, corrected when late or newer
+  versions arrive; an older payload arriving after a newer one changes
+  nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from comanda.functions.numeric import from_units, sum_units
 from comanda.model import DEFAULT_TAXONOMY, GROUP_KEY, MONTHS as MONTH_NAMES, SALES_FEED_SCHEMA, Taxonomy
 from comanda.operators.targets import target_attainment_by_period
 from comanda.operators.versions import merge_into_snapshot
 from comanda.plans.feed_ingest import ingested_lines, ingested_quarantine
 from comanda.sources.feed import parse_feed, tagged_feed
 
-SCALE = 10000
-# The state function runs in Python workers; ship it by value so executors
-# need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-DELTA_SCHEMA = ("company string, year int, month int, day int, partner string, "
-                "pax_e4 long, net_e4 long, lines long")
-STATE_SCHEMA = ("fetched_us long, feed_id long, partners array<string>, pax_e4 array<long>, "
-                "net_e4 array<long>, lines array<long>")
+CHECK_DAY_COLUMNS = (*GROUP_KEY, "fetched_at", "feed_id", "partners")
+CHECK_DAY_SCHEMA = ("company string, check_id string, year int, month int, day int, fetched_at timestamp_ntz, feed_id long, "
+                    "partners array<struct<partner string, lines long, pax long, net long>>")
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
@@ -85,91 +74,38 @@ def current_check_lines(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_into_snapshot(snapshot, lines)
 
 
-def _local_micros(c: str):
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, whatever the session time zone."""
-    ts = F.col(c)
-    day_us = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
-    clock_us = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
-    second_us = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
-    return day_us + clock_us + second_us
-
-
-def _versioned_lines(feed: DataFrame, tax: Taxonomy) -> DataFrame:
-    lines = parse_feed(feed).lines
-    return lines.select(
-        *GROUP_KEY, "feed_id",
-        _local_micros("fetched_at").alias("fetched_us"),
-        F.when(F.col("category").isin(list(tax.partners)), F.col("category")).alias("partner"),
-        (F.col("qty") * SCALE).cast("long").alias("qty_e4"),
-        (F.col("net") * SCALE).cast("long").alias("net_e4"),
-    )
-
-
-_DELTA_COLUMNS = ["company", "year", "month", "day", "partner", "pax_e4", "net_e4", "lines"]
-
-
-def _apply_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the applied version of a check-day group and add a newer one, if any."""
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    fetched = pdf["fetched_us"].to_numpy()
-    feed_ids = pdf["feed_id"].to_numpy()
-    last = int(np.lexsort((feed_ids, fetched))[-1])
-    version = (int(fetched[last]), int(feed_ids[last]))
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) >= version:
-        return
-    sums: dict[str, list[int]] = {}
-    for fid, partner, qty, net in zip(feed_ids, pdf["partner"].tolist(), pdf["qty_e4"].tolist(),
-                                      pdf["net_e4"].tolist()):
-        if fid != version[1] or partner is None:
-            continue
-        acc = sums.setdefault(partner, [0, 0, 0])
-        acc[0] += 0 if qty != qty or qty is None else int(qty)
-        acc[1] += 0 if net != net or net is None else int(net)
-        acc[2] += 1
-    company, _check, year, month, day = key
-    out = {c: [] for c in _DELTA_COLUMNS}
-
-    def emit(partner, pax, net, lines):
-        for c, v in zip(_DELTA_COLUMNS, (company, year, month, day, partner, pax, net, lines)):
-            out[c].append(v)
-
-    if old is not None:
-        for p, q, n, c in zip(old[2], old[3], old[4], old[5]):
-            emit(p, -int(q), -int(n), -int(c))
-    names = sorted(sums)
-    for p in names:
-        emit(p, *sums[p])
-    state.update((version[0], version[1], names, [sums[p][0] for p in names],
-                  [sums[p][1] for p in names], [sums[p][2] for p in names]))
-    if out["partner"]:
-        yield pd.DataFrame(out)
+def _check_day_sums(feed: DataFrame, tax: Taxonomy) -> DataFrame:
+    """One row per check-day group and payload, with what each partner has in it."""
+    def of(partner: str, c: str) -> Column:
+        return sum_units(F.when(F.col("category") == partner, F.col(c)))
+
+    sums = [F.struct(F.lit(p).alias("partner"), F.count_if(F.col("category") == p).alias("lines"),
+                     of(p, "qty").alias("pax"), of(p, "net").alias("net")) for p in tax.partners]
+    return parse_feed(feed).lines.groupBy(*GROUP_KEY, "feed_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.array(*sums).alias("partners")).select(*CHECK_DAY_COLUMNS)
 
 
 def start_partner_daily(feed: DataFrame, out_dir: str, checkpoint_dir: str,
                         tax: Taxonomy = DEFAULT_TAXONOMY, trigger: dict | None = None) -> StreamingQuery:
-    """Signed per-day partner deltas from check-day versions, kept in the state store."""
-    deltas = (_versioned_lines(feed, tax).groupBy(*GROUP_KEY)
-              .applyInPandasWithState(_apply_versions, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    writer = (deltas.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _trigger(writer, trigger).start()
+    """Append each payload's partner sums per check-day group to the table in ``out_dir``.
 
+    A batch that is replayed after a crash appends the same versions again,
+    which ``partner_daily_view`` reads as one.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _check_day_sums(batch, tax).write.mode("append").parquet(out_dir)
 
-def partner_daily_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Running guests and net per company, day and partner: the sum of all deltas so far."""
-    keys = ["company", "year", "month", "day", "partner"]
-    d = spark.read.schema(DELTA_SCHEMA).parquet(out_dir).dropna(subset=keys)
-    s = d.groupBy(*keys).agg(F.sum("pax_e4").alias("pax_e4"), F.sum("net_e4").alias("net_e4"),
-                             F.sum("lines").alias("lines"))
-    return s.filter(F.col("lines") > 0).select(
-        *keys, _unscaled("pax_e4").alias("pax"), _unscaled("net_e4").alias("net"))
+    return _trigger(feed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir), trigger).start()
 
 
-def _unscaled(c: str):
-    return (F.col(c).cast("decimal(38,0)") / F.lit(SCALE)).cast("double")
+def partner_daily_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Guests and net per company, day and partner over the newest version of each check-day group."""
+    keys = ["company", "year", "month", "day"]
+    versions = spark.read.schema(CHECK_DAY_SCHEMA).parquet(out_dir).dropna(subset=keys)
+    newest = versions.groupBy(*GROUP_KEY).agg(F.max_by("partners", F.struct("fetched_at", "feed_id")).alias("partners"))
+    found = newest.select(*keys, F.inline("partners")).filter(F.col("lines") > 0)
+    total = found.groupBy(*keys, "partner").agg(F.sum("pax").alias("pax"), F.sum("net").alias("net"))
+    return total.select(*keys, "partner", from_units("pax").alias("pax"), from_units("net").alias("net"))
 
 
 def live_target_attainment(snapshot: DataFrame, lines: DataFrame, target_rows: DataFrame,

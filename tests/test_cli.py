@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from comanda.__main__ import available, main
+from comanda.operators import partners
 
 
 def test_every_job_takes_a_data_folder():
@@ -18,3 +19,14 @@ def test_run_writes_the_result(spark, small_dir, capsys):
     assert spark.read.parquet(out).count() == 4
     assert main(["run", "no_such_job", small_dir, out]) == 2
     assert main(["list"]) == 0 and "partner_scorecard" in capsys.readouterr().out
+
+
+def test_page_for_one_month(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="comanda-cli-"), "page")
+    assert main(["run", "partner_page_report", small_dir, out, "--year", "2025", "--month", "Janeiro"]) == 0
+    sales = spark.read.parquet(os.path.join(small_dir, "check_lines.parquet"))
+    month = sales.where("year = 2025 and month = 1")
+    expected = partners.gross_total(month).collect()
+    assert spark.read.parquet(f"{out}/gross_total").collect() == expected != partners.gross_total(sales).collect()
+    assert spark.read.parquet(f"{out}/scorecard").count() == 4
+    assert main(["run", "partner_scorecard", small_dir, out, "--year", "2025"]) == 2

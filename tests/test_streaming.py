@@ -70,7 +70,7 @@ def test_landing_survives_restart_without_loss_or_repeats(spark, folders):
     assert quarantine == [("payload", 3), ("payload", 6)]
 
 
-def test_partner_daily_deltas_ignore_older_versions_landing_late(spark, folders):
+def test_partner_daily_ignores_older_versions_landing_late(spark, folders):
     root, landing = folders
     out, ck = os.path.join(root, "deltas"), os.path.join(root, "ck")
     # The newest version of check 2 lands first, the older one afterwards.
@@ -83,6 +83,13 @@ def test_partner_daily_deltas_ignore_older_versions_landing_late(spark, folders)
     current = versions.current_versions(parse_feed(spark.createDataFrame(FETCHES, SALES_FEED_SCHEMA)).lines)
     assert got == rows(versions.feed_partner_daily(current, PARTNERS))
     assert ("U1", 2026, 1, 3, "Prime", 5.0, 500.0) in got
+    # A newer version without the partner takes the old figures back; a version appended twice counts once.
+    gone = (7, T0 + dt.timedelta(days=2), 200, json.dumps([rec(2, 3, "Bebidas", 1, 5.0)]))
+    for i in range(2):
+        land(spark, landing, [gone], f"gone{i}")
+    land(spark, landing, [FETCHES[4]], "again")
+    streams.run_to_end(streams.start_partner_daily(streams.feed_stream(spark, landing, max_files_per_trigger=1), out, ck))
+    assert rows(streams.partner_daily_view(spark, out)) == [r for r in got if r[4] != "Prime"]
 
 
 def test_current_check_lines_view_after_each_trigger(spark, folders, lines):
