@@ -4,14 +4,11 @@ A word that follows another has the score count(both) / count(first).  If the pa
 fewer than ``min_count`` times, that is ``BACKOFF`` * count(word) / count(all words) instead.
 A document's score is the sum of the logarithms.
 
-The n-gram counts are partitioned by hash and joined there with the n-grams of the documents.
-To keep that shuffle below the size of the texts, pairs travel in packed blocks: for each batch
-of documents and each hash bucket one row with the sorted pairs, and one with the documents they
-came from.  Counts come first and stay in memory, the rest is read as a stream, so it doesn't
-matter how many documents share a pair.
-
-Words are known by a class, a hash of ``CLASS_BITS`` bits.  That bounds the table of word counts,
-which is sent to every machine; words of one class share their counts.
+Words and pairs are told apart by 64-bit hashes.  Their counts are partitioned by hash, so the
+vocabulary can grow with the corpus and no machine holds all of it.  Documents are dealt into
+chunks of about ``CHUNK`` bytes.  A chunk asks each partition for the counts of what it contains,
+each word and pair once, and is joined with the answers.  That keeps the shuffle small, and no
+word or pair is so common that it overloads a task.
 """
 
 from __future__ import annotations
@@ -24,16 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.rolling import Spans, scramble
+from comanda.llm.rolling import BASE, Spans, scramble
 from comanda.llm.rows import NO_ID, packed
 
 BACKOFF = 0.4
-CLASS_BITS = 20
-#: Pairs of words in one hash bucket, about; a task keeps the counts of one bucket.
+ORDER = 2
+#: Bytes of text in one chunk, about; a task holds one chunk, or one longer document.
+CHUNK = 1 << 23
+#: Counts asked of one hash partition, about; a task holds those of one.
 BUCKET = 1 << 21
 #: Bytes of text hashed at a time; a longer document is hashed whole.
 BLOCK = 1 << 20
-_BLOCKS = "bucket long, scored boolean, pairs binary, numbers binary, docs binary, tags binary"
+#: Stand for the empty n-gram, whose count is that of all words, and for the start of a document.
+EMPTY, START = np.uint64(0), np.uint64(1)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 
@@ -45,29 +45,22 @@ def backoff_scores(docs: DataFrame, min_count: int = 2) -> DataFrame:
     an unseen mark.  A null text, or one without words, has score 0 and a null mean.  Rows that
     repeat id and text are counted each, and give one row.
     """
-    texts = packed(docs.select("doc_id", "text"), "text").select("doc", "tag", F.col("text").cast("binary").alias("body"))
-    words = np.zeros((1 << CLASS_BITS) + 1, np.int64)
-    counted = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    words[counted["word"].to_numpy()] = counted["n"].to_numpy()
-    total = int(words[:-1].sum())
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(words)
-    buckets = max(1, -(-total // BUCKET))
-    blocks = texts.mapInArrow(lambda batches: _pair_blocks(batches, buckets), _BLOCKS)
-    parts = (blocks.repartition("bucket").sortWithinPartitions("bucket", "scored")
-             .mapInArrow(lambda batches: _scores(batches, shared.value, total, min_count), "doc long, tag long, n long, score double"))
-    # Documents without words send no pairs.
-    every = texts.select("doc", "tag", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("score"), F.lit(1).alias("copies"))
-    summed = parts.withColumn("copies", F.lit(0)).unionByName(every).groupBy("doc", "tag").agg(
-        F.sum("n").alias("n"), F.sum("score").alias("score"), F.sum("copies").alias("copies"))
-    return summed.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"),
-                         (F.col("n") / F.col("copies")).cast("long").alias("n_words"),
-                         (F.col("score") / F.col("copies")).alias("score"),
-                         F.try_divide("score", "n").alias("mean_score"))
-
-
-def _classes(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For blocks of documents: the class of every word, and its document's number."""
+    body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = packed(docs.select("doc_id", "text"), "text").select("doc", "tag", body.alias("body"))
+    size = texts.agg(F.sum(F.octet_length("body") + 8)).first()[0] or 0
+    buckets = 1 + size * ORDER // (4 * BUCKET)
+    # By content, so that a chunk that is worked out again is the same.
+    chunk = F.pmod(F.xxhash64("doc", "tag"), F.lit(1 + size // CHUNK))
+    texts = texts.select(chunk.alias("chunk"), "doc", "body")
+    asked = texts.groupBy("chunk").applyInArrow(
+        lambda key, rows: _asked(key[0].as_py(), rows, buckets), "bucket long, chunk long, grams binary, counts binary")
+    told = asked.groupBy("bucket").applyInArrow(_told, "bucket long, chunk long, counts binary")
+    return texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
+        lambda rows, counts: _scores(rows, counts, min_count), "doc_id long, n_words long, score double, mean_score double")
+
+
+def _hashes(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For blocks of documents: the hash of every word, and its document's number."""
     start = 0
     while start < len(bodies):
         stop, size = start, 0
@@ -78,90 +71,74 @@ def _classes(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         edges = np.flatnonzero(np.diff(_SPACE[data])) + 1
         begin, end = edges[::2], edges[1::2]
         ends = np.cumsum([len(b) + 1 for b in bodies[start:stop]])
-        word = Spans(data).of(begin, end) >> np.uint64(64 - CLASS_BITS)
-        yield word.astype(np.int64), start + np.searchsorted(ends, begin, "left")
+        yield Spans(data).of(begin, end), start + np.searchsorted(ends, begin, "left")
         start = stop
 
 
-def _bodies(batch: pa.RecordBatch) -> list[bytes]:
-    return [body or b"" for body in batch.column("body").to_pylist()]
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((1 << CLASS_BITS) + 1, np.int64)
-    for batch in batches:
-        for word, doc in _classes(_bodies(batch)):
-            counts += np.bincount(word, minlength=len(counts))
-            counts[-1] += len(np.unique(doc))
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["word", "n"])
-
-
-def _small(rising: np.ndarray) -> bytes:
-    """Rising numbers as steps, first all lowest bytes, then the next: mostly zeros, which compress."""
-    return np.diff(rising, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _large(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel().cumsum()
-
-
-def _pair_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        docs, tags = batch.column("doc").to_numpy(), batch.column("tag").to_numpy()
-        found = []
-        for word, doc in _classes(_bodies(batch)):
-            before = np.concatenate([[1 << CLASS_BITS], word[:-1]])
-            before[np.flatnonzero(np.diff(doc, prepend=-1))] = 1 << CLASS_BITS
-            found.append((before << CLASS_BITS | word, doc))
-        pairs, doc = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 2
-        bucket = (scramble(pairs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((pairs, bucket))
-        pairs, doc, bucket = pairs[order], doc[order].astype(np.uint16 if len(docs) < 1 << 16 else np.uint32), bucket[order]
-        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-        for b in np.unique(bucket):
-            own, where = pairs[cuts[b]:cuts[b + 1]], doc[cuts[b]:cuts[b + 1]]
-            kinds, n = np.unique(own, return_counts=True)
-            used, place = np.unique(where, return_inverse=True)
-            yield _block(b, False, _small(kinds), n.astype(np.uint32).tobytes(), b"", b"")
-            yield _block(b, True, _small(own), place.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(),
-                         docs[used].tobytes(), tags[used].tobytes())
-
-
-def _block(bucket: int, scored: bool, *columns: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([int(bucket)]), pa.array([scored]), *(pa.array([c], pa.binary()) for c in columns)],
-        ["bucket", "scored", "pairs", "numbers", "docs", "tags"])
-
-
-def _scores(batches: Iterator[pa.RecordBatch], words: np.ndarray, total: int, min_count: int) -> Iterator[pa.RecordBatch]:
-    at, kinds, counts, waiting = None, np.empty(0, np.int64), np.empty(0, np.int64), []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["bucket"] != at:
-                at, kinds, counts, waiting = row["bucket"], np.empty(0, np.int64), np.empty(0, np.int64), []
-            pairs = _large(row["pairs"])
-            if not row["scored"]:
-                waiting.append((pairs, np.frombuffer(row["numbers"], np.uint32)))
-                if len(waiting) == 16:
-                    kinds, counts = _added(kinds, counts, waiting)
-                    waiting = []
-                continue
-            if waiting:
-                kinds, counts = _added(kinds, counts, waiting)
-                waiting = []
-            both = counts[np.searchsorted(kinds, pairs)]
-            first, second = words[pairs >> CLASS_BITS], words[pairs & ((1 << CLASS_BITS) - 1)]
-            score = np.where(both >= min_count, np.log(both / first), math.log(BACKOFF / total) + np.log(second))
-            place = np.ascontiguousarray(np.frombuffer(row["numbers"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            docs, tags = (np.frombuffer(row[c], np.int64) for c in ("docs", "tags"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs), pa.array(tags), pa.array(np.bincount(place, minlength=len(docs))),
-                 pa.array(np.bincount(place, score, minlength=len(docs)))], ["doc", "tag", "n", "score"])
-
-
-def _added(kinds: np.ndarray, counts: np.ndarray, more: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of pairs, with those of further batches added."""
-    every = np.concatenate([kinds, *(m[0] for m in more)])
-    kinds, place = np.unique(every, return_inverse=True)
-    return kinds, np.bincount(place, np.concatenate([counts, *(m[1] for m in more)])).astype(np.int64)
+def _grams(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that end at each word or start mark, a row for each n, and the documents' numbers.
+
+    Those that would begin before their document are ``EMPTY``.
+    """
+    words, docs = (np.concatenate(x) for x in zip(*_hashes(bodies), strict=True))
+    first = np.flatnonzero(np.diff(docs, prepend=-1))
+    words, docs = np.insert(words, first, START), np.insert(docs, first, docs[first])
+    grams = np.zeros((ORDER, len(words)), np.uint64)
+    grams[0] = words
+    for n in range(1, ORDER):
+        longer = scramble(grams[n - 1, n - 1:-1] * np.uint64(BASE) + words[n:])
+        grams[n, n:] = np.where(docs[n:] == docs[:-n], longer, EMPTY)
+    return grams, docs
+
+
+def _asked(chunk: int, rows: pa.Table, buckets: int) -> pa.Table:
+    """The n-grams of a chunk and their counts there, a row for each hash partition."""
+    grams, _ = _grams(rows.column("body").to_pylist())
+    kinds, counts = np.unique(np.append(grams, EMPTY), return_counts=True)
+    counts[0] = np.count_nonzero(grams[0] != START)
+    bucket = (kinds >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    used, cuts = np.unique(bucket, return_index=True)
+    parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(kinds)], strict=True)]
+    return pa.table({"bucket": used.astype(np.int64), "chunk": np.full(len(used), chunk),
+                     "grams": pa.array([_bytes(np.diff(kinds[p], prepend=EMPTY)) for p in parts], pa.binary()),
+                     "counts": pa.array([_bytes(counts[p]) for p in parts], pa.binary())})
+
+
+def _told(rows: pa.Table) -> pa.Table:
+    """For what each chunk asked of one hash partition, in the same order, the counts in all chunks."""
+    grams = [np.cumsum(_numbers(x), dtype=np.uint64) for x in rows.column("grams").to_pylist()]
+    counts = np.concatenate([_numbers(x) for x in rows.column("counts").to_pylist()])
+    _, place = np.unique(np.concatenate(grams), return_inverse=True)
+    whole = np.bincount(place, counts).astype(np.uint64)[place]
+    parts = np.split(whole, np.cumsum([len(g) for g in grams])[:-1])
+    return pa.table({"bucket": rows.column("bucket"), "chunk": rows.column("chunk"), "counts": pa.array([_bytes(p) for p in parts], pa.binary())})
+
+
+def _scores(rows: pa.Table, told: pa.Table, min_count: int) -> pa.Table:
+    """The scores of a chunk's documents, from the counts of its n-grams."""
+    ids, bodies = rows.column("doc").to_pylist(), rows.column("body").to_pylist()
+    grams, docs = _grams(bodies)
+    counts = np.concatenate([_numbers(x) for x in told.sort_by("bucket").column("counts").to_pylist()])
+    _, place = np.unique(np.append(grams, EMPTY), return_inverse=True)
+    found = counts[place[:-1]].reshape(grams.shape).astype(np.float64)
+    word = grams[0] != START
+    score = np.log(found[0] / max(1, counts[0]))
+    for n in range(1, ORDER):
+        seen = found[n] >= min_count
+        longer = np.where(seen, np.log(found[n] / np.roll(found[n - 1], 1)), math.log(BACKOFF) + score)
+        score = np.where(grams[n] != EMPTY, longer, score)
+    n_words = np.bincount(docs[word], minlength=len(ids))
+    sums = np.bincount(docs[word], score[word], minlength=len(ids))
+    once = np.array(list({row: i for i, row in enumerate(zip(ids, bodies, strict=True))}.values()))
+    doc, n_words, sums = np.array(ids)[once], n_words[once], sums[once]
+    return pa.table({"doc_id": pa.array(doc, mask=doc == NO_ID), "n_words": n_words, "score": sums,
+                     "mean_score": pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)})
+
+
+def _bytes(numbers: np.ndarray) -> bytes:
+    """First all lowest bytes, then the next: small numbers leave mostly zeros, which compress."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()

@@ -232,22 +232,35 @@ def test_url_verdicts(spark):
         (None, "allow"), (None, "block"), (None, "block"), (None, "allow"), ("com/", "allow"), (None, "allow")]
 
 
-def test_backoff_scores(docs, texts):
-    classes = {}
-    for _, text in texts:
-        for word in (text or "").encode().lower().split():
-            classes[word] = int(next(lm_scoring._classes([word]))[0][0])
-    lists = {i: [-1] + [classes[w] for w in (t or "").encode().lower().split()] for i, t in texts}
+def _check_backoff_scores(docs, texts):
+    lists = {i: [None] + (t or "").encode().lower().split() for i, t in texts}
     single, pairs = Counter(), Counter()
     for words in lists.values():
         if len(words) > 1:
             single.update(words)
             pairs.update(zip(words, words[1:]))
-    total = sum(n for w, n in single.items() if w != -1)
-    for r in lm_scoring.backoff_scores(docs).collect():
+    total = sum(n for w, n in single.items() if w is not None)
+    found = lm_scoring.backoff_scores(docs).collect()
+    assert sorted(_id(r.doc_id) for r in found) == sorted(map(_id, lists))
+    for r in found:
         words = lists[r.doc_id]
         score = sum(math.log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / total) for p in zip(words, words[1:]))
         assert r.n_words == len(words) - 1 and r.score == pytest.approx(score)
+        assert r.mean_score == (pytest.approx(score / r.n_words) if r.n_words else None)
+
+
+def test_backoff_scores(docs, texts, monkeypatch):
+    _check_backoff_scores(docs, texts)
+    monkeypatch.setattr(lm_scoring, "CHUNK", 5000)
+    monkeypatch.setattr(lm_scoring, "BUCKET", 1000)
+    _check_backoff_scores(docs, texts)
+
+
+def test_backoff_scores_tell_all_words_apart(spark):
+    # Made-up words, so many that short hashes of them would coincide.
+    pick = random.Random(8)
+    texts = [(i, " ".join(f"w{int(30_000 * pick.random() ** 2)}" for _ in range(400))) for i in range(200)]
+    _check_backoff_scores(spark.createDataFrame([_row(*t) for t in texts], SCHEMA), texts)
 
 
 def test_chat_format(spark):
