@@ -1,14 +1,14 @@
-"""Scores of a bigram language model with stupid backoff, trained on the corpus it scores.
+"""Scores of an n-gram language model with stupid backoff, trained on the corpus it scores.
 
-A word that follows another has the score count(both) / count(first).  If the pair was seen
-fewer than ``min_count`` times, that is ``BACKOFF`` * count(word) / count(all words) instead.
-A document's score is the sum of the logarithms.
+A word has the score count(n-gram that it ends) / count(the same without it).  If that n-gram was
+seen fewer than ``min_count`` times, its score is ``BACKOFF`` times that after one word less, down
+to count(word) / count(all words).  A document's score is the sum of the logarithms.
 
-Words and pairs are told apart by 64-bit hashes.  Their counts are partitioned by hash, so the
+N-grams are told apart by 64-bit hashes.  Their counts are partitioned by hash, so the
 vocabulary can grow with the corpus and no machine holds all of it.  Documents are dealt into
-chunks of about ``CHUNK`` bytes.  A chunk asks each partition for the counts of what it contains,
-each word and pair once, and is joined with the answers.  That keeps the shuffle small, and no
-word or pair is so common that it overloads a task.
+chunks, smaller for longer n-grams.  A chunk asks each partition for the counts of what it contains,
+each n-gram once, and is joined with the answers.  That keeps the shuffle small, and no n-gram is
+so common that it overloads a task.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ from comanda.llm.rolling import BASE, Spans, scramble
 from comanda.llm.rows import NO_ID, packed
 
 BACKOFF = 0.4
-ORDER = 2
-#: Bytes of text in one chunk, about; a task holds one chunk, or one longer document.
-CHUNK = 1 << 23
+#: Bytes of text in one chunk, times the order, about; a task holds one chunk, or one longer document.
+CHUNK = 1 << 24
 #: Counts asked of one hash partition, about; a task holds those of one.
 BUCKET = 1 << 21
 #: Bytes of text hashed at a time; a longer document is hashed whole.
@@ -38,25 +37,26 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 
 
-def backoff_scores(docs: DataFrame, min_count: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, min_count: int = 2, order: int = 2) -> DataFrame:
     """doc_id, n_words, score (sum of natural logarithms) and mean_score for every document.
 
     Words are runs of anything but ASCII white space, A-Z in lower case; each document starts with
-    an unseen mark.  A null text, or one without words, has score 0 and a null mean.  Rows that
+    an unseen mark.  ``order`` is the most words in an n-gram.  With a ``min_count`` of 2, no document
+    vouches for an n-gram that it has once and no other has.  A null text, or one without words, has score 0 and a null mean.  Rows that
     repeat id and text are counted each, and give one row.
     """
     body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = packed(docs.select("doc_id", "text"), "text").select("doc", "tag", body.alias("body"))
     size = texts.agg(F.sum(F.octet_length("body") + 8)).first()[0] or 0
-    buckets = 1 + size * ORDER // (4 * BUCKET)
+    buckets = 1 + size * order // (4 * BUCKET)
     # By content, so that a chunk that is worked out again is the same.
-    chunk = F.pmod(F.xxhash64("doc", "tag"), F.lit(1 + size // CHUNK))
+    chunk = F.pmod(F.xxhash64("doc", "tag"), F.lit(1 + size * order // CHUNK))
     texts = texts.select(chunk.alias("chunk"), "doc", "body")
     asked = texts.groupBy("chunk").applyInArrow(
-        lambda key, rows: _asked(key[0].as_py(), rows, buckets), "bucket long, chunk long, grams binary, counts binary")
+        lambda key, rows: _asked(key[0].as_py(), rows, buckets, order), "bucket long, chunk long, grams binary, counts binary")
     told = asked.groupBy("bucket").applyInArrow(_told, "bucket long, chunk long, counts binary")
     return texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
-        lambda rows, counts: _scores(rows, counts, min_count), "doc_id long, n_words long, score double, mean_score double")
+        lambda rows, counts: _scores(rows, counts, min_count, order), "doc_id long, n_words long, score double, mean_score double")
 
 
 def _hashes(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -75,7 +75,7 @@ def _hashes(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         start = stop
 
 
-def _grams(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _grams(bodies: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that end at each word or start mark, a row for each n, and the documents' numbers.
 
     Those that would begin before their document are ``EMPTY``.
@@ -83,17 +83,17 @@ def _grams(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words, docs = (np.concatenate(x) for x in zip(*_hashes(bodies), strict=True))
     first = np.flatnonzero(np.diff(docs, prepend=-1))
     words, docs = np.insert(words, first, START), np.insert(docs, first, docs[first])
-    grams = np.zeros((ORDER, len(words)), np.uint64)
+    grams = np.zeros((order, len(words)), np.uint64)
     grams[0] = words
-    for n in range(1, ORDER):
+    for n in range(1, order):
         longer = scramble(grams[n - 1, n - 1:-1] * np.uint64(BASE) + words[n:])
         grams[n, n:] = np.where(docs[n:] == docs[:-n], longer, EMPTY)
     return grams, docs
 
 
-def _asked(chunk: int, rows: pa.Table, buckets: int) -> pa.Table:
+def _asked(chunk: int, rows: pa.Table, buckets: int, order: int) -> pa.Table:
     """The n-grams of a chunk and their counts there, a row for each hash partition."""
-    grams, _ = _grams(rows.column("body").to_pylist())
+    grams, _ = _grams(rows.column("body").to_pylist(), order)
     kinds, counts = np.unique(np.append(grams, EMPTY), return_counts=True)
     counts[0] = np.count_nonzero(grams[0] != START)
     bucket = (kinds >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -114,16 +114,16 @@ def _told(rows: pa.Table) -> pa.Table:
     return pa.table({"bucket": rows.column("bucket"), "chunk": rows.column("chunk"), "counts": pa.array([_bytes(p) for p in parts], pa.binary())})
 
 
-def _scores(rows: pa.Table, told: pa.Table, min_count: int) -> pa.Table:
+def _scores(rows: pa.Table, told: pa.Table, min_count: int, order: int) -> pa.Table:
     """The scores of a chunk's documents, from the counts of its n-grams."""
     ids, bodies = rows.column("doc").to_pylist(), rows.column("body").to_pylist()
-    grams, docs = _grams(bodies)
+    grams, docs = _grams(bodies, order)
     counts = np.concatenate([_numbers(x) for x in told.sort_by("bucket").column("counts").to_pylist()])
     _, place = np.unique(np.append(grams, EMPTY), return_inverse=True)
     found = counts[place[:-1]].reshape(grams.shape).astype(np.float64)
     word = grams[0] != START
     score = np.log(found[0] / max(1, counts[0]))
-    for n in range(1, ORDER):
+    for n in range(1, order):
         seen = found[n] >= min_count
         longer = np.where(seen, np.log(found[n] / np.roll(found[n - 1], 1)), math.log(BACKOFF) + score)
         score = np.where(grams[n] != EMPTY, longer, score)

@@ -256,6 +256,22 @@ def test_backoff_scores(docs, texts, monkeypatch):
     _check_backoff_scores(docs, texts)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_backoff_scores_of_any_order(docs, texts, order):
+    lists = {i: [None] + (t or "").encode().lower().split() for i, t in texts}
+    seen = Counter(tuple(words[i:i + n]) for words in lists.values() if len(words) > 1 for n in range(1, order + 1) for i in range(len(words) - n + 1))
+    total = sum(len(words) - 1 for words in lists.values())
+
+    def score(gram):
+        if len(gram) == 1:
+            return seen[gram] / total
+        return seen[gram] / seen[gram[:-1]] if seen[gram] > 1 else 0.4 * score(gram[1:])
+
+    for r in lm_scoring.backoff_scores(docs, order=order).collect():
+        words = lists[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log(score(tuple(words[max(0, i - order + 1):i + 1]))) for i in range(1, len(words))))
+
+
 def test_backoff_scores_tell_all_words_apart(spark):
     # Made-up words, so many that short hashes of them would coincide.
     pick = random.Random(8)
