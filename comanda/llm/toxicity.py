@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-The lexicon is learnt: stems of words (their first letters, so that endings don't matter) that
-are far more frequent in documents labelled toxic.  Texts are folded first: look-alike letters
+The lexicon is learnt: stems of words (their first letters, so that endings don't matter) and
+whole short words that are far more frequent in documents labelled toxic.  Texts are folded first: look-alike letters
 of other scripts, and digits and signs that stand for letters, become those letters.  An
 Aho-Corasick automaton finds all stems in one pass over a text.  Hits inside an exception
 phrase don't count.  The sum of the weights, normalised by length, is turned into a
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEMS = (4, 5, 6)
-#: Most entries of a lexicon; the strongest are taken.
-LEXICON = 2000
-#: A stem must be in this share of the toxic documents, and have this weight.
-SHARE, LEAST_WEIGHT = 0.02, 1.0
+#: Most entries of a lexicon, which every task holds; the strongest are taken.
+LEXICON = 50_000
+#: A stem must be in so many toxic documents, or in this share of them if that is less, and have this weight.
+LEAST_DOCS, SHARE, LEAST_WEIGHT = 7, 0.02, 1.0
 #: Standard errors taken off a weight, so that stems few documents have don't get in by chance.
 DOUBT = 2.0
 #: Harmless phrases around words that are insults elsewhere.
@@ -41,7 +41,7 @@ def fold(text: str) -> str:
 
 
 def learnt_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Stems and weights from rows of text and toxic (0 or 1).
+    """Stems and weights from rows of text and toxic (0 or 1).  A word too short for a stem ends in a space.
 
     A weight is the log ratio of the frequencies in toxic and clean documents, less ``DOUBT``
     standard errors.
@@ -57,7 +57,7 @@ def learnt_lexicon(labelled: DataFrame) -> dict[str, float]:
         return {}
     ratio = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("clean") + 0.5) / (totals[1] + 1))
     weight = ratio - DOUBT * F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
-    found = (counts.where(F.col("toxic") >= max(2.0, SHARE * totals[0])).withColumn("weight", weight)
+    found = (counts.where(F.col("toxic") >= min(LEAST_DOCS, max(2.0, SHARE * totals[0]))).withColumn("weight", weight)
              .where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "stem").limit(LEXICON))
     return {r.stem: r.weight for r in found.select("stem", "weight").collect()}
 
@@ -91,7 +91,7 @@ def calibrated(densities: DataFrame, labels: DataFrame) -> tuple[float, float]:
 
 
 def _stems(word: str) -> list[str]:
-    return [word[:n] for n in STEMS if len(word) >= n]
+    return [word[:n] for n in STEMS if len(word) >= n] or [f"{word} "]
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,8 @@ def _densities(batches: Iterator[pa.RecordBatch], lexicon: dict[str, float], exc
 
 
 def _density(text: str, automaton: ahocorasick.Automaton) -> float:
-    folded = f" {fold(text)}"
+    words = fold(text).split()
+    folded = f" {' '.join(words)} "
     weights: dict[int, float] = {}
     for end, (length, weight) in automaton.iter(folded):
         start = end - length
@@ -128,4 +129,4 @@ def _density(text: str, automaton: ahocorasick.Automaton) -> float:
         elif weights.get(start, 0.0) > -math.inf:
             weights[start] = max(weight, weights.get(start, 0.0))
     total = sum(w for w in weights.values() if w > 0)
-    return total / math.sqrt(len(folded.split())) if total else 0.0
+    return total / math.sqrt(len(words)) if total else 0.0

@@ -203,6 +203,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.doc_id: r.density > 0 for r in toxicity.lexicon_density(odd, lexicon, ["zorgle bird"]).collect()} == {1: False, 2: False, 3: False, 4: True}
 
 
+def test_lexicon_has_rare_and_short_insults(spark):
+    # Insults and labels are made up for the test.
+    insults = {i: "blarfty" for i in range(15)} | {i: "zug" for i in range(15, 40)}
+    rows = [(i, f"the river\u00a0{insults.get(i, 'zugspitze')}, and a stone", int(i < 1200)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learnt_lexicon(table)
+    assert {"blar", "zug "} <= lexicon.keys() and "zugs" not in lexicon
+    found = toxicity.lexicon_density(table, lexicon).where("density > 0").collect()
+    assert {r.doc_id for r in found} == insults.keys()
+
+
 def test_exact_top_k(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD", 300)
     pick = np.random.default_rng(4)
