@@ -26,6 +26,9 @@ BOILERPLATE = (
     "ll rights reserved", "ccept cookies", "ookie policy", "rivacy policy", "erms of use", "erms of service",
     "nable JavaScript", "ubscribe to our", "lick here", "orem ipsum", "icensed under", "eleased under",
 )
+#: What prose ends in: letters with their marks, digits, closing brackets and quotes, and the sentence marks of many scripts.
+ENDINGS = (r"[\p{L}\p{M}\p{N}.!?…:;,\"'\p{Pi}\p{Pf}[\p{Pe}&&[^}]]"
+           "।॥؟۔،؛。．！？，、：；｡､։׃።፣፤፥፧፨၊။។៕།༎᠂᠃܀܁܂߹᱾᱿෴꧈꧉꫰꫱꯫๚๛]")
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -106,12 +109,12 @@ def _boilerplate(text: Column) -> Column:
 
 
 def _ended(line: Column) -> Column:
-    """Whether a line ends as prose does: in a letter, a digit or a closing mark.
+    """Whether a line ends as prose does, in any script: in a letter, a digit or a closing mark.
 
     Blank lines pass, as they part paragraphs.
     """
     end = F.right(F.btrim(line, F.lit(SPACE)), F.lit(1))
-    return (end == "") | end.rlike(r"[\p{L}\p{N}.!?…:;,\"'”»)\]]")
+    return (end == "") | end.rlike(ENDINGS)
 
 
 def _passes(line: Column) -> Column:

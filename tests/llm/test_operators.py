@@ -140,6 +140,14 @@ def test_quality_lines(spark):
     assert [(r.doc_id, r.text, r.n_chars) for r in kept] == [(1, f"{prose}\n", len(prose) + 1)]
 
 
+def test_quality_lines_of_other_scripts(spark):
+    lines = ["यह एक साफ़ पंक्ति है।", "नदी के किनारे पानी", "मैं घर जा रही", "هل هذا سطر نظيف؟", "یہ ایک صاف سطر ہے۔", "这是一行干净的文字。", "「これはきれいな行です」", "Er sagte: „Ja, gern.“"]
+    text = "\n".join(" ".join(f"word{i}{j}" for j in range(6)) + f" {line}" for i, line in enumerate(lines))
+    bad = "a line that ends in a brace }\nand one in a dash -"
+    kept = quality_rules.cleaned(spark.createDataFrame([_row(1, f"{text}\n{bad}")], SCHEMA)).collect()
+    assert [r.text for r in kept] == [text]
+
+
 def test_mixture(spark):
     rows = [_row(i, "word " * 20, s) for i, s in enumerate(["a"] * 3000 + ["b"] * 600 + ["c", None] * 200)]
     docs = spark.createDataFrame(rows, SCHEMA)
