@@ -1,6 +1,6 @@
 """Chat messages with tool calls, linked and in order, as canonical JSON.
 
-Calls and results arrive as separate messages that share a call id.  A hash join links them.
+Calls and results arrive as separate messages that share a call id.  A window over that id links them.
 The order is topological: every result stands directly behind its call, even where it was logged
 before it, and calls made in one turn keep their order.  Arguments are checked against the tool's
 schema.  Each message becomes one line of canonical JSON: keys sorted, no spaces, no escapes that
@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _OUT = ("conv_id long, turn long, step int, result_turn long, role string, call_id string, status string, message string")
@@ -30,21 +30,25 @@ def formatted(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
 
     Rows sort by conv_id, turn, step and result_turn.  A result takes its call's turn and step 1;
     its own turn is result_turn.  The status is ok, or says what is wrong: no_result, no_call,
-    unknown_tool, bad_json or bad_arguments.  If an id is called twice, its results belong to the
-    first call, by turn.  Nulls stay null in the JSON, and no row is dropped.
+    unknown_tool, bad_json or bad_arguments.  If an id is called more than once, each result
+    belongs to the nearest of those calls by turn, the earlier one of two.  Nulls stay null in the JSON, and no row is dropped.
     """
     rows = messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text", "call_id", "tool", "arguments")
     is_call = F.col("tool").isNotNull()
-    is_result = ~is_call & F.col("call_id").isNotNull()
-    calls = rows.where(is_call & F.col("call_id").isNotNull()).groupBy("conv_id", "call_id").agg(F.min("turn").alias("call_turn"))
-    answered = rows.where(is_result).select("conv_id", "call_id", F.lit(True).alias("answered")).distinct()
-    links = calls.join(answered, ["conv_id", "call_id"], "left").withColumn("linked", F.lit(True))
-    linked = rows.where("call_id is not null").join(links, ["conv_id", "call_id"], "left")
-    plain = rows.where("call_id is null").withColumns({
-        "call_turn": F.lit(None).cast("long"), "answered": F.lit(None).cast("boolean"), "linked": F.lit(None).cast("boolean")})
-    step = F.when(F.col("tool").isNull() & F.col("linked"), 1).otherwise(0)
-    placed = plain.unionByName(linked).withColumns({"step": step, "answered": F.coalesce("answered", F.lit(False)),
-                                                    "linked": F.coalesce("linked", F.lit(False))})
+    turn_of_call = F.when(is_call, F.col("turn"))
+    same_id = Window.partitionBy("conv_id", "call_id")
+    # Running frames from either end, as one that looks ahead would be read anew for each row.
+    before = F.max(turn_of_call).over(same_id.orderBy("turn"))
+    after = F.min(turn_of_call).over(same_id.orderBy(F.desc("turn")))
+    known = F.col("call_id").isNotNull() & F.col("conv_id").isNotNull()
+    linked = rows.where(known).withColumns({"before": before, "after": after, "linked": F.max(is_call).over(same_id)})
+    nearest = F.when(F.col("after") - F.col("turn") < F.col("turn") - F.col("before"), F.col("after")).otherwise(F.coalesce("before", "after"))
+    linked = linked.withColumn("call_turn", F.when(is_call, F.col("turn")).otherwise(nearest)).drop("before", "after")
+    linked = linked.withColumn("answered", F.max(~is_call).over(Window.partitionBy("conv_id", "call_id", "call_turn")))
+    plain = rows.where(~known).withColumns({
+        "linked": F.lit(False), "call_turn": F.lit(None).cast("long"), "answered": F.lit(False)})
+    step = F.when(~is_call & F.col("linked"), 1).otherwise(0)
+    placed = plain.unionByName(linked).withColumn("step", step)
     tools = {name: dict(schema) for name, schema in schemas.items()}
     return placed.mapInArrow(lambda batches: _messages(batches, tools), _OUT)
 

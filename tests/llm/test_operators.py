@@ -311,6 +311,17 @@ def test_chat_format(spark):
     assert found[2].message == '{"content":null,"role":"assistant","tool_calls":[{"arguments":{"n":2,"q":"x"},"id":"c1","name":"find"}]}'
 
 
+def test_results_of_a_repeated_call_id(spark):
+    # Made-up turns: one id is called four times; the second call has no result, the third has one logged before it.
+    call = lambda turn: (1, turn, "assistant", None, "c", "find", "{}")
+    result = lambda turn: (1, turn, "tool", "found", "c", None, None)
+    rows = [call(0), result(1), call(5), result(9), call(10), call(20), result(21), result(22)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
+    found = chat.formatted(table, {"find": {}}).orderBy("turn", "step", "result_turn").collect()
+    assert [(r.turn, r.result_turn, r.status) for r in found] == [
+        (0, None, "ok"), (0, 1, "ok"), (5, None, "no_result"), (10, None, "ok"), (10, 9, "ok"), (20, None, "ok"), (20, 21, "ok"), (20, 22, "ok")]
+
+
 def test_empty_tables(spark, empty):
     none = empty.select("doc_id", F.lit(0).alias("toxic"), "text")
     pages = spark.createDataFrame([], "page_id long, url string")
