@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import lm_scoring, mixing, nearest, packing, quality_rules, simhash, suffix_dedup, toxicity
+from comanda.llm import lm_scoring, middle_out, mixing, nearest, packing, quality_rules, secret_scan, simhash, suffix_dedup, toxicity
 from comanda.llm.tables import read, stored
 
 #: Shares of the mixture's text: the largest source is held to a fifth, two others are raised to a tenth.
@@ -80,3 +80,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", nearest.scaled("embedding").alias("vector"))
     return nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets: those of a known form counted by kind, and all as kind:start:end."""
+    found = secret_scan.secret_spans(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    formal = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.FORMS))
+    return found.select("doc_id", *map(of_kind, secret_scan.FORMS), F.sha2(listed(formal), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def middle_out_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill gaps, with digests of the result and of the text rebuilt from it."""
+    made = middle_out.rearranged(read(spark, data_dir, "documents"))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middle_out.restored(), 256).alias("restored_sha256"))
