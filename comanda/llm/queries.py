@@ -67,9 +67,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a quarter of the labels is held out from learning."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    lexicon = toxicity.learnt_lexicon(docs.join(labels, "doc_id"))
-    densities = stored(toxicity.lexicon_density(docs, lexicon), "densities")
+    labels = toxicity.chosen(read(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic"))
+    labelled = docs.join(labels, "doc_id")
+    lexicon = toxicity.learnt_lexicon(labelled)
+    exceptions = toxicity.learnt_exceptions(labelled, lexicon)
+    densities = stored(toxicity.lexicon_density(docs, lexicon, exceptions), "densities")
     offset, slope = toxicity.calibrated(densities, labels)
     score = 1 / (1 + F.exp(-(offset + slope * F.col("density"))))
     return densities.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"),

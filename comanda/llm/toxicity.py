@@ -1,34 +1,34 @@
 """Toxicity scores from a weighted lexicon.
 
-The lexicon is learnt: stems of words (their first letters, so that endings don't matter) and
-whole short words that are far more frequent in documents labelled toxic.  Texts are folded first: look-alike letters
-of other scripts, and digits and signs that stand for letters, become those letters.  An
-Aho-Corasick automaton finds all stems in one pass over a text.  Hits inside an exception
-phrase don't count.  The sum of the weights, normalised by length, is turned into a
-probability that is fitted on the labelled documents.
+The lexicon is learnt: words, and stems of words (their first letters, so that endings don't
+matter), that are far more frequent in documents labelled toxic.  A whole word that is known
+counts for itself, whatever its stem.  Phrases that hold such a word but stand in clean
+documents are learnt as exceptions.  Texts are folded first: look-alike letters of other scripts,
+and digits and signs that stand for letters, become those letters.  An Aho-Corasick automaton
+finds all entries in one pass over a text.  Hits inside an exception phrase don't count.  The sum
+of the weights, normalised by length, is turned into a probability that is fitted on the
+labelled documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEMS = (4, 5, 6)
-#: Most entries of a lexicon, which every task holds; the strongest are taken.
-LEXICON = 50_000
-#: A stem must be in so many toxic documents, or in this share of them if that is less, and have this weight.
+#: Labelled documents to learn from; of more, so many are chosen by a hash of their id.
+LABELS = 200_000
+#: An entry must be in so many toxic documents, or in this share of them if that is less, and have this weight.
 LEAST_DOCS, SHARE, LEAST_WEIGHT = 7, 0.02, 1.0
 #: Standard errors taken off a weight, so that stems few documents have don't get in by chance.
 DOUBT = 2.0
-#: Harmless phrases around words that are insults elsewhere.
-EXCEPTIONS = ("trash can", "trash bin", "scum line", "clown fish", "loser bracket", "idiot light")
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
 LOOKALIKES = dict(zip("асеорхуіјѕԁһոαοενικρτυ@$013457", "aceopxyijsdhnaoevikptuasoieast", strict=True))
 _MARKS = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~\t\n\r\x0b\x0c"
@@ -40,32 +40,80 @@ def fold(text: str) -> str:
     return text.lower().translate(_FOLD)
 
 
+def chosen(labels: DataFrame, most: int = LABELS) -> DataFrame:
+    """Labels of ``most`` documents, or a few more or less: small enough to be sent to every task."""
+    share = min(1.0, most / max(1, labels.count()))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
+
+
 def learnt_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Stems and weights from rows of text and toxic (0 or 1).  A word too short for a stem ends in a space.
+    """Stems, words and weights from rows of text and toxic (0 or 1).  A whole word ends in a space.
 
     A weight is the log ratio of the frequencies in toxic and clean documents, less ``DOUBT``
-    standard errors.
+    standard errors.  Words whose stem is in the lexicon, but which surely don't belong there
+    themselves, have weight 0.
 
-    Counts cover all rows; only the lexicon itself, at most ``LEXICON`` entries, is collected.
-    Rows with a null text or label tell nothing.  Without toxic rows the lexicon is empty.
+    Counts cover all rows; only the lexicon is collected.  Every entry needs ``LEAST_DOCS``
+    documents, so its size is bounded by that of the labelled texts.  Rows with a null text or label
+    tell nothing.  Without toxic rows the lexicon is empty.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = rows.mapInArrow(_stem_counts, "stem string, toxic long, clean long").groupBy("stem").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    totals = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
+    rows = _told(labelled)
+    counts = rows.mapInArrow(lambda batches: _counted(batches, _entries), "entry string, toxic long, clean long")
+    counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    totals = _totals(rows)
     if not totals[0]:
         return {}
+    weighed = counts.where(F.col("toxic") + F.col("clean") >= _least(totals)).withColumns(_weight(totals)).persist()
+    try:
+        strong = weighed.where((F.col("toxic") >= _least(totals)) & (F.col("weight") >= LEAST_WEIGHT)).select("entry", "weight")
+        lexicon = {r.entry: r.weight for r in strong.collect()}
+        words = weighed.where(F.endswith("entry", F.lit(" ")) & (F.col("most") < LEAST_WEIGHT))
+        stems = words.select("entry", F.explode(F.array(*[F.left("entry", F.lit(n)) for n in STEMS])).alias("stem"))
+        harmless = stems.join(strong.select(F.col("entry").alias("stem")), "stem", "left_semi").select("entry").distinct()
+        return lexicon | {r.entry: 0.0 for r in harmless.collect()}
+    finally:
+        weighed.unpersist()
+
+
+def learnt_exceptions(labelled: DataFrame, lexicon: Mapping[str, float]) -> list[str]:
+    """Pairs of neighbouring words, one of them an insult by itself, that surely are more frequent in clean documents."""
+    rows, totals = _told(labelled), None
+    if lexicon:
+        totals = _totals(rows)
+    if not totals or not totals[0]:
+        return []
+    automaton = _automaton(lexicon, ())
+    counts = rows.mapInArrow(lambda batches: _counted(batches, lambda text: _pairs(text, automaton)), "entry string, toxic long, clean long")
+    pairs = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return [r.entry for r in pairs.where(F.col("clean") >= LEAST_DOCS).withColumns(_weight(totals)).where("most < 0").collect()]
+
+
+def _told(labelled: DataFrame) -> DataFrame:
+    return labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+
+
+def _totals(rows: DataFrame) -> Sequence[int]:
+    """Toxic and clean documents."""
+    return rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
+
+
+def _least(totals: Sequence[int]) -> float:
+    return min(LEAST_DOCS, max(2.0, SHARE * totals[0]))
+
+
+def _weight(totals: Sequence[int]) -> dict[str, Column]:
+    """The least and the most that an entry's log ratio may well be."""
     ratio = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("clean") + 0.5) / (totals[1] + 1))
-    weight = ratio - DOUBT * F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
-    found = (counts.where(F.col("toxic") >= min(LEAST_DOCS, max(2.0, SHARE * totals[0]))).withColumn("weight", weight)
-             .where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "stem").limit(LEXICON))
-    return {r.stem: r.weight for r in found.select("stem", "weight").collect()}
+    doubt = DOUBT * F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
+    return {"weight": ratio - doubt, "most": ratio + doubt}
 
 
-def lexicon_density(docs: DataFrame, lexicon: dict[str, float], exceptions: Sequence[str] = EXCEPTIONS) -> DataFrame:
+def lexicon_density(docs: DataFrame, lexicon: dict[str, float], exceptions: Sequence[str] = ()) -> DataFrame:
     """doc_id and density for every row: weights of the stems found, over the root of the word count.
 
-    A word counts once, with its heaviest stem.  A null text, or one without words, has 0.
+    A word counts once: as itself if the lexicon has it whole, else with its heaviest stem.  Words
+    inside one of the ``exceptions``, phrases of whole words, don't count.  A null text, or one
+    without words, has 0.
     """
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: _densities(batches, lexicon, exceptions), "doc_id long, density double")
@@ -90,43 +138,72 @@ def calibrated(densities: DataFrame, labels: DataFrame) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def _stems(word: str) -> list[str]:
-    return [word[:n] for n in STEMS if len(word) >= n] or [f"{word} "]
+def _entries(text: str) -> set[str]:
+    """The words of a text, each with a space behind it, and their stems."""
+    words = set(fold(text).split())
+    return {f"{word} " for word in words} | {word[:n] for word in words for n in STEMS if len(word) >= n}
 
 
-def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], entries: Callable[[str], Iterable[str]]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean documents of each batch have an entry."""
     for batch in batches:
         counts: tuple[Counter, Counter] = Counter(), Counter()
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = {word[:STEMS[-1]] for word in fold(text).split()}
-            counts[toxic == 1].update({stem for word in words for stem in _stems(word)})
-        stems = list(counts[0] | counts[1])
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+            counts[toxic == 1].update(entries(text.as_py()))
+        found = list(counts[0] | counts[1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in counts[::-1])],
-            ["stem", "toxic", "clean"])
+            [pa.array(found, pa.string()), *(pa.array([c[e] for e in found], pa.int64()) for c in counts[::-1])],
+            ["entry", "toxic", "clean"])
 
 
-def _densities(batches: Iterator[pa.RecordBatch], lexicon: dict[str, float], exceptions: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _automaton(lexicon: Mapping[str, float], exceptions: Iterable[str]) -> ahocorasick.Automaton:
+    """Finds entries at the start of words.  What it gives for each: its length, kind and weight, or where a phrase's words start."""
     automaton = ahocorasick.Automaton()
-    for stem, weight in lexicon.items():
-        automaton.add_word(f" {stem}", (len(stem), weight))
+    for entry, weight in lexicon.items():
+        automaton.add_word(f" {entry}", (len(entry), "word" if entry.endswith(" ") else "stem", weight))
     for phrase in exceptions:
-        automaton.add_word(f" {fold(phrase)}", (len(phrase), 0.0))
+        words = " ".join(fold(phrase).split())
+        if " " in words:
+            automaton.add_word(f" {words} ", (len(words) + 1, "phrase", [i for i, c in enumerate(f" {words}") if c == " "]))
     automaton.make_automaton()
+    return automaton
+
+
+def _hits(folded: str, automaton: ahocorasick.Automaton) -> dict[int, float]:
+    """Where insults start in a text of words with one space before and behind each, and their weights."""
+    stems: dict[int, float] = {}
+    words: dict[int, float] = {}
+    excused: set[int] = set()
+    for end, (length, kind, value) in automaton.iter(folded) if len(automaton) else ():
+        start = end - length
+        if kind == "phrase":
+            excused.update(start + i for i in value)
+        elif kind == "word":
+            words[start] = value
+        else:
+            stems[start] = max(value, stems.get(start, 0.0))
+    return {start: weight for start, weight in (stems | words).items() if weight > 0 and start not in excused}
+
+
+def _pairs(text: str, automaton: ahocorasick.Automaton) -> set[str]:
+    """Each insult of a text with the word before it, and with the one behind it."""
+    words = fold(text).split()
+    hits, pairs, at = _hits(f" {' '.join(words)} ", automaton), set(), 0
+    for i, word in enumerate(words if hits else ()):
+        if at in hits:
+            pairs.update(" ".join(pair) for pair in (words[i - 1:i + 1] if i else [], words[i:i + 2]) if len(pair) == 2)
+        at += len(word) + 1
+    return pairs
+
+
+def _densities(batches: Iterator[pa.RecordBatch], lexicon: Mapping[str, float], exceptions: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    automaton = _automaton(lexicon, exceptions)
     for batch in batches:
-        found = [_density(text, automaton) if text and len(automaton) else 0.0 for text in batch.column("text").to_pylist()]
+        found = [_density(text.as_py() or "", automaton) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(found, pa.float64())], ["doc_id", "density"])
 
 
 def _density(text: str, automaton: ahocorasick.Automaton) -> float:
     words = fold(text).split()
-    folded = f" {' '.join(words)} "
-    weights: dict[int, float] = {}
-    for end, (length, weight) in automaton.iter(folded):
-        start = end - length
-        if not weight:
-            weights[start] = -math.inf
-        elif weights.get(start, 0.0) > -math.inf:
-            weights[start] = max(weight, weights.get(start, 0.0))
-    total = sum(w for w in weights.values() if w > 0)
+    total = sum(_hits(f" {' '.join(words)} ", automaton).values())
     return total / math.sqrt(len(words)) if total else 0.0
