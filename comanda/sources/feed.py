@@ -4,8 +4,8 @@ Each fetch body is parsed once into Spark's VARIANT type, so the JSON work
 stays inside the JVM and every body is checked exactly: a payload is usable
 when the fetch returned 200 and the body is an array of objects or one
 object of equal-length column arrays.  A record is usable when its amounts
-are null, JSON numbers or plain point-decimal strings, and its year, month
-and day are null or integers.  Unusable payloads and records are kept in
+are null, JSON numbers or plain point-decimal strings, its year, month
+and day are null or integers, and all of them fit their columns.  Unusable payloads and records are kept in
 quarantine frames with a reason, never dropped silently.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from comanda.model import MONEY
 from comanda.operators.targets import attainment_sql
+from comanda.sources.payloads import is_whole, sealed_json
 
 # Source field of each typed column of a record.
 FIELDS = (
@@ -92,12 +93,9 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
     for an unusable payload and ``record`` for an unusable record, with
     ``reason`` saying why.  It suits a single exactly-once sink.
     """
-    # The parser stops behind the first value.  Wrapped like this, a body is valid
-    # only if nothing follows that value.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"b":'), F.col("body"), F.lit(',"end":true}')))
-    whole = feed.select("feed_id", "fetched_at", "status_code", "body", wrapped.alias("w"))
+    whole = feed.select("feed_id", "fetched_at", "status_code", "body", sealed_json("body").alias("w"))
     first = F.substring(F.ltrim(F.col("body"), F.lit(" \t\n\r")), 1, 1)
-    body = F.when(F.try_variant_get("w", "$.end", "boolean"), F.try_variant_get("w", "$.b", "variant"))
+    body = F.when(is_whole("w", "body"), F.try_variant_get("w", "$[0]", "variant"))
     parsed = whole.select("feed_id", "fetched_at", "status_code", body.alias("v"),
                          F.when(first == "[", F.lit("ARRAY")).when(first == "{", F.lit("OBJECT"))
                          .otherwise(F.lit("OTHER")).alias("shape"))
@@ -150,6 +148,9 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
         "feed_id", "fetched_at", "payload_reason", "record_no",
         *[F.col(f"r.{src}").alias(src) for _, src in FIELDS],
         *[_vtype(F.col(f"r.{src}")).alias(f"t_{src}") for src in checked_fields])
+    typed_fields = typed_fields.select(
+        "*", *[_amount(F.col(src), F.col(f"t_{src}")).alias(f"n_{src}") for src in AMOUNT_FIELDS],
+        *[F.try_variant_get(F.col(src), "$", "int").alias(f"n_{src}") for src in CALENDAR_FIELDS])
     record_reason = None
     for src in AMOUNT_FIELDS:
         cond, msg = ~_amount_ok(F.col(src), F.col(f"t_{src}")), F.lit(f"{src} is not a number")
@@ -157,6 +158,9 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
     for src in CALENDAR_FIELDS:
         record_reason = record_reason.when(~_integer_ok(F.col(src), F.col(f"t_{src}")),
                                            F.lit(f"{src} is not an integer"))
+    for src in AMOUNT_FIELDS + CALENDAR_FIELDS:
+        record_reason = record_reason.when(~_is_json_null(F.col(src)) & F.col(f"n_{src}").isNull(),
+                                           F.lit(f"{src} is too large"))
     assessed = typed_fields.withColumn(
         "reason", F.when(F.col("payload_reason").isNull(), record_reason).otherwise(F.col("payload_reason")))
     kind = (F.when(F.col("payload_reason").isNotNull(), F.lit("payload"))
@@ -174,11 +178,11 @@ def tagged_feed(feed: DataFrame) -> DataFrame:
         F.when(F.col("payload_reason").isNull(), F.col("record_no").cast("int")).alias("record_no"),
         typed(_check_id(F.col("conta"), F.col("t_conta"))).alias("check_id"),
         typed(_text(F.col("Empresa"))).alias("company"),
-        *[typed(F.try_variant_get(F.col(src), "$", "int")).alias(dst)
+        *[typed(F.col(f"n_{src}")).alias(dst)
           for dst, src in (("year", "Ano"), ("month", "Mes"), ("day", "Dia"))],
         typed(_text(F.col("Data"))).alias("date_text"),
         typed(_text(F.col("Categoria"))).alias("category"),
-        *[typed(_amount(F.col(src), F.col(f"t_{src}"))).alias(dst)
+        *[typed(F.col(f"n_{src}")).alias(dst)
           for dst, src in (("qty", "QTD"), ("net", "TotalLiq"), ("service", "servico"))],
         F.col("reason"),
     )

@@ -4,12 +4,12 @@ Each file holds one JSON array of records under the source field names.
 The schema is declared, so nothing is inferred.  A file that is not one whole
 JSON document, or whose values don't fit the schema, fails the job instead of
 losing rows.  Files are read in parallel, one task per file (a multi-line JSON
-document cannot be split).  Files without any bytes are never opened.
+document cannot be split).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,18 +33,42 @@ RENAMES = (("conta", "check_id"), ("Empresa", "company"), ("Ano", "year"), ("Mes
            ("TotalLiq", "net"), ("servico", "service"))
 
 
+def sealed_json(text: str) -> Column:
+    """``text`` parsed as the first item of an array whose second is the text's own hash; null if that is no JSON.
+
+    Spark's parser stops behind the first value and ignores what follows.  With the seal behind
+    it, nothing can follow unnoticed: see ``is_whole``.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), F.xxhash64(text), F.lit("]")))
+
+
+def is_whole(sealed: str, text: str) -> Column:
+    """Whether ``text`` is one whole JSON document, given its ``sealed_json``."""
+    return F.coalesce(F.try_variant_get(F.col(sealed), "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+
+
+def _refuse_empty_files(spark: SparkSession, path: str, glob: str) -> None:
+    """Fail on files without any bytes, which Spark never opens.  Reads the folder's listing only."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder, wanted = hadoop.Path(path), hadoop.GlobFilter(glob)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getLen() and wanted.accept(file.getPath()):
+            raise ValueError(f"not a valid JSON document, as it is empty: {file.getPath()}")
+
+
 def scan_sales_json(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
     """Typed check lines from every JSON payload file under ``path``."""
+    _refuse_empty_files(spark, path, glob)
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob)
              .load(path)
              .select("path", F.col("content").cast("string").alias("value")))
-    # Parsers stop behind the first value; wrapped like this, what follows it counts.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"b":'), F.col("value"), F.lit(',"end":true}')))
-    whole = F.coalesce(F.try_variant_get(wrapped, "$.end", "boolean"), F.lit(False))
-    checked = F.when(whole, F.col("value")).otherwise(
+    sealed = files.select("path", "value", sealed_json("value").alias("sealed"))
+    checked = F.when(is_whole("sealed", "value"), F.col("value")).otherwise(
         F.raise_error(F.concat(F.lit("not a valid JSON document: "), F.col("path"))))
     records = F.from_json(checked, T.ArrayType(PAYLOAD_SCHEMA), {"mode": "FAILFAST"})
-    raw = files.select(F.inline(records))
+    raw = sealed.select(F.inline(records))
     return raw.select(*[F.col(src).alias(dst) for src, dst in RENAMES])

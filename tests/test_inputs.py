@@ -20,7 +20,8 @@ from comanda.sources.workbooks import scan_targets_workbooks
 
 RECORD = '{"conta": 7, "Empresa": "U1", "Ano": 2026, "Mes": 1, "Dia": 2, "Categoria": "Tche", "QTD": 2, "TotalLiq": 20.5, "servico": null}'
 WHOLE = [f"[{RECORD}]", f"\n\t [{RECORD}]\r\n", f" [{RECORD},{RECORD}] "]
-BROKEN = [f"[{RECORD}][{RECORD}]", f"[{RECORD}] oops", f"[{RECORD}", "", f'[{RECORD}],"end":true,"x":1']
+BROKEN = [f"[{RECORD}][{RECORD}]", f"[{RECORD}] oops", f"[{RECORD}", "", f'[{RECORD}],"end":true,"x":1', f'[{RECORD}],"c":3',
+          f'[{RECORD}],"end":true}}oops', f"[{RECORD}],[{RECORD}]", f"[{RECORD}],1]"]
 
 
 def _feed(spark, bodies):
@@ -30,15 +31,22 @@ def _feed(spark, bodies):
 def test_feed_bodies_are_read_whole_or_set_aside(spark):
     parsed = parse_feed(_feed(spark, WHOLE + BROKEN))
     assert sorted(r.feed_id for r in parsed.lines.collect()) == [0, 1, 2, 2]
-    assert sorted(r.feed_id for r in parsed.bad_payloads.collect()) == [3, 4, 5, 6, 7]
+    assert sorted(r.feed_id for r in parsed.bad_payloads.collect()) == list(range(3, 3 + len(BROKEN)))
+
+
+def test_numbers_that_fit_no_column_are_set_aside(spark):
+    large = [RECORD.replace('"TotalLiq": 20.5', f'"TotalLiq": {n}') for n in ("1e15", '"100000000000000.5"', "99999999999999.5")]
+    parsed = parse_feed(_feed(spark, [f"[{','.join(large)}]", f"[{RECORD.replace('2026', '20260000000')}]"]))
+    assert [(r.feed_id, r.record_no, float(r.net)) for r in parsed.lines.collect()] == [(0, 2, 99999999999999.5)]
+    assert sorted((r.feed_id, r.record_no, r.reason) for r in parsed.bad_records.collect()) == [
+        (0, 0, "TotalLiq is too large"), (0, 1, "TotalLiq is too large"), (1, 0, "Ano is too large")]
 
 
 def test_json_files_are_read_whole_or_fail(spark, tmp_path):
     for i, text in enumerate(WHOLE):
         (tmp_path / f"good{i}.json").write_text(text)
     assert [(r.check_id, float(r.net)) for r in scan_sales_json(spark, str(tmp_path)).collect()] == [("7", 20.5)] * 4
-    # Spark never opens a file without bytes.
-    for i, text in enumerate(filter(None, BROKEN)):
+    for i, text in enumerate(BROKEN):
         (tmp_path / str(i)).mkdir()
         (tmp_path / str(i) / "bad.json").write_text(text)
         with pytest.raises(Exception, match="bad.json"):
