@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.functions.numeric import from_units
-from comanda.model import Selection
+from comanda.model import CHECK_LINES_SCHEMA, Selection
 from comanda.operators import categories, checks, crosstab, filters, forecast, linewise, partners, quality, targets
 from comanda.model import PARTNERS
 from comanda.operators import versions
@@ -21,6 +21,7 @@ from comanda.plans import feed_ingest, pages
 from comanda.plans.targets_load import load_targets
 from comanda.session import scratch_dir
 from comanda.streaming import feed as feed_streams
+from comanda.sources.editions import Editions
 from comanda.sources.feed import parse_feed, tagged_feed
 from comanda.sources.tables import read_check_lines, read_daily_targets, read_sales_feed, scan_or_empty as _scan_or_empty, table_path
 
@@ -419,10 +420,21 @@ def feed_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.current_versions(parse_feed(feed_of(spark, data_dir)).lines)
 
 
-def check_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the snapshot, written as a new table, and return it."""
-    out = scratch_dir(spark, "check_lines_upsert")
-    return feed_ingest.upsert(spark, lines_of(spark, data_dir), feed_of(spark, data_dir), out)
+def _line_tables(spark: SparkSession, data_dir: str, root: str) -> Editions:
+    return Editions(spark, root, {"check_lines": table_path(data_dir, "check_lines")})
+
+
+def check_lines_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the check lines, rewriting only the months it changes, and return them."""
+    return feed_ingest.upsert(_line_tables(spark, data_dir, state_dir or scratch_dir(spark, "check_lines")), feed_of(spark, data_dir))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the feed, refresh the monthly scorecards it touches, and report how they changed.
+
+    With the ``state_dir`` of an earlier run, goes on from the lines and scorecards published there.
+    """
+    return feed_ingest.refresh(_line_tables(spark, data_dir, state_dir or scratch_dir(spark, "nightly_refresh")), feed_of(spark, data_dir))
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,9 +495,11 @@ def sales_feed_stream(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 def check_lines_upsert_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream the feed, then read the check-line table with the landed versions merged in."""
-    landed = feed_streams.landed_lines(spark, _land(spark, data_dir, "check_lines_upsert_stream", state_dir))
-    return feed_streams.current_check_lines(lines_of(spark, data_dir), landed)
+    """Stream the feed into the check lines, which are up to date after every trigger; return them."""
+    root = state_dir or scratch_dir(spark, "check_lines_upsert_stream")
+    tables = _line_tables(spark, data_dir, f"{root}/tables")
+    feed_streams.run_to_end(feed_streams.start_line_updates(_landing(spark, data_dir), tables, f"{root}/checkpoint"))
+    return tables.table("check_lines", CHECK_LINES_SCHEMA)
 
 
 def feed_partner_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,6 @@ WEEKDAYS = (
 )
 # Day-of-month blocks used by the target sheet: (label, first day, last day).
 DAY_BLOCKS = (("1 a 8", 1, 8), ("9 a 15", 9, 15), ("16 a 23", 16, 23), ("24 a 31", 24, 31))
-BLOCK_LABELS = tuple(label for label, _, _ in DAY_BLOCKS)
 # Bucket for days outside every block, null included.
 OTHER_BLOCK = "Outro"
 # Selection wildcard: anywhere in a list it turns that filter off.
@@ -50,19 +49,6 @@ CHECK_LINES_SCHEMA = T.StructType([
     T.StructField("service", T.DoubleType()),
 ])
 
-SALES_SCHEMA = T.StructType([
-    T.StructField("check_id", T.StringType()),
-    T.StructField("company", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("date_text", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("qty", MONEY),
-    T.StructField("net", MONEY),
-    T.StructField("service", MONEY),
-])
-
 DAILY_TARGETS_SCHEMA = T.StructType([
     T.StructField("company", T.StringType()),
     T.StructField("year", T.IntegerType()),

@@ -191,11 +191,6 @@ def addon_mix_from_profile(profile: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY)
                           guarded_ratio("net", "check_gross", 100.0).alias("mix_pct"))
 
 
-def partner_subset(scorecard: DataFrame, column: str) -> DataFrame:
-    """One scorecard measure per partner."""
-    return scorecard.select("partner", column)
-
-
 def approx_distinct_checks_by_partner(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
                                       rsd: float = 0.005) -> DataFrame:
     """Approximate distinct checks per partner and year (HyperLogLog++, null id counted once).

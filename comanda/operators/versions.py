@@ -29,13 +29,6 @@ def _key_match(left: DataFrame, right: DataFrame, prefix: str) -> Column:
                   [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in GROUP_KEY])
 
 
-def winning_payloads(records: DataFrame) -> DataFrame:
-    """One row per check-day group: the feed_id and fetched_at of its current version."""
-    w = records.groupBy(*GROUP_KEY).agg(F.max(F.struct("fetched_at", "feed_id")).alias("w"))
-    return w.select(*[F.col(c).alias(f"w_{c}") for c in GROUP_KEY],
-                    F.col("w.fetched_at").alias("w_fetched_at"), F.col("w.feed_id").alias("w_feed_id"))
-
-
 def current_versions(records: DataFrame) -> DataFrame:
     """Records of every group's current version; superseded versions drop out."""
     latest = F.max(F.struct("fetched_at", "feed_id")).over(Window.partitionBy(*GROUP_KEY))
@@ -43,19 +36,41 @@ def current_versions(records: DataFrame) -> DataFrame:
             .filter(F.col("feed_id") == F.col("_latest.feed_id")).drop("_latest"))
 
 
-def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
-    """Snapshot lines of groups the feed never mentions, plus every group's current version.
+def newer_versions(records: DataFrame, applied: DataFrame) -> DataFrame:
+    """Records of every group's current version, unless that or a later one is ``applied`` already.
 
-    Amounts come out as doubles, like the snapshot's.  Merging the same feed
-    into the result again changes nothing.
+    ``applied`` has the group key, fetched_at and feed_id of the version each group had so far.
+    It passes through the same shuffle as the records.
     """
-    current = current_versions(records)
+    group, version = Window.partitionBy(*GROUP_KEY), F.struct("fetched_at", "feed_id")
+    marks = applied.select(*GROUP_KEY, "fetched_at", "feed_id", F.lit(True).alias("_applied"))
+    both = records.withColumn("_applied", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    ranked = both.withColumns({"_latest": F.max(version).over(group), "_known": F.max(F.when(F.col("_applied"), version)).over(group)})
+    newer = F.coalesce(F.col("_latest") > F.col("_known"), F.lit(True))
+    return ranked.filter(~F.col("_applied") & (version == F.col("_latest")) & newer).drop("_applied", "_latest", "_known")
+
+
+def without_groups(table: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose check-day group has no row in ``current``."""
     keys = current.select(*[F.col(c).alias(f"w_{c}") for c in GROUP_KEY]).distinct()
-    kept = snapshot.join(keys, _key_match(snapshot, keys, "w_"), "left_anti").select(*SNAPSHOT_COLUMNS)
+    return table.join(keys, _key_match(table, keys, "w_"), "left_anti")
+
+
+def replace_groups(snapshot: DataFrame, current: DataFrame) -> DataFrame:
+    """The snapshot with the groups of ``current`` replaced by its records, amounts as doubles."""
     fresh = current.select(
         *[F.col(c).cast("double").alias(c) if c in ("qty", "net", "service") else F.col(c)
           for c in SNAPSHOT_COLUMNS])
-    return kept.unionByName(fresh)
+    return without_groups(snapshot, current).select(*SNAPSHOT_COLUMNS).unionByName(fresh)
+
+
+def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """Snapshot lines of groups the feed never mentions, plus every group's current version.
+
+    Amounts come out as doubles, like the snapshot's.  Merging the same feed
+    into the result again changes nothing.
+    """
+    return replace_groups(snapshot, current_versions(records))
 
 
 def lateness_profile(records: DataFrame) -> DataFrame:

@@ -2,21 +2,30 @@
 
 ``ingest_feed`` parses the feed once and writes typed lines and quarantine
 rows in one table partitioned by ``kind`` (the layout the feed stream
-writes too); ``upsert`` writes a merged check-line snapshot to a new
-location, so the previous snapshot stays intact if the merge fails and
-readers switch only to a complete table.
+writes too).  ``merge_feed`` brings the check lines up to date with such lines,
+and ``refresh`` the monthly partner scorecards as well; both rewrite only the
+months that change and publish them in one step (see ``sources.editions``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from comanda.model import CHECK_LINES_SCHEMA, GROUP_KEY, SALES_FEED_SCHEMA
+from comanda.operators.partners import partner_scorecard
+from comanda.operators.versions import newer_versions, replace_groups, without_groups
+from comanda.sources.editions import Edition, Editions, in_months, months_of
+from comanda.sources.feed import LINE_COLUMNS, tagged_feed
 
-from comanda.model import SALES_FEED_SCHEMA
-from comanda.operators.versions import merge_into_snapshot
-from comanda.sources.feed import LINE_COLUMNS, parse_feed, tagged_feed
-from comanda.sources.tables import read_check_lines
+PERIOD = ("company", "year", "month")
+VERSIONS_SCHEMA = T.StructType([
+    *[CHECK_LINES_SCHEMA[c] for c in GROUP_KEY],
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("feed_id", T.LongType())])
 
 
 def ingest_feed(feed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
@@ -40,18 +49,81 @@ def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
             .select("kind", "feed_id", "fetched_at", "record_no", "reason"))
 
 
-def upsert(spark: SparkSession, snapshot: DataFrame, feed: DataFrame, out_path: str) -> DataFrame:
-    """Merge the feed's current versions into the snapshot and write the result to ``out_path``.
+def merge_feed(tables: Editions, records: DataFrame) -> dict:
+    """Stage the months of ``check_lines`` that the feed's records change; publish the result to apply it.
 
-    The valid records are materialised once (they feed both the set of
-    replaced groups and the merge); ``out_path`` must be a new location.
-    The table is partitioned by year and month, so period selections on it
-    read only their folders.
+    Beside the lines, the table ``versions`` keeps which payload each check-day group came from, so
+    payloads that arrive late or once more change nothing, and then nothing is staged.
+    ``records`` are read twice: give lines that are stored, not still to be parsed.
     """
-    records = parse_feed(feed).lines.persist(StorageLevel.MEMORY_AND_DISK)
+    edition = tables.newest()
+    applied = tables.table("versions", VERSIONS_SCHEMA, months_of(records), edition)
+    fresh = newer_versions(records, applied).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merged = merge_into_snapshot(snapshot, records)
-        merged.write.mode("errorifexists").partitionBy("year", "month").parquet(out_path)
+        months = months_of(fresh)
+        if not months:
+            return {}
+        lines = replace_groups(tables.table("check_lines", CHECK_LINES_SCHEMA, months, edition), fresh)
+        kept = without_groups(applied.filter(in_months(months)), fresh)
+        versions = kept.unionByName(fresh.select(*VERSIONS_SCHEMA.fieldNames()).distinct())
+        return {"check_lines": tables.stage("check_lines", lines), "versions": tables.stage("versions", versions)}
     finally:
-        records.unpersist()
-    return read_check_lines(spark, out_path)
+        fresh.unpersist()
+
+
+def _stored_lines(tables: Editions, feed: DataFrame) -> DataFrame:
+    """The feed's typed lines, read back from where they and what was set aside are kept (see ``set_aside``)."""
+    run = f"{tables.root}/ingest/run=r{uuid.uuid4().hex[:12]}"
+    ingest_feed(feed, run)
+    return ingested_lines(tables.spark, run)
+
+
+def set_aside(tables: Editions) -> DataFrame:
+    """Unusable payloads and records of all runs so far; what a repeated run met again is listed once."""
+    return ingested_quarantine(tables.spark, f"{tables.root}/ingest").distinct()
+
+
+def upsert(tables: Editions, feed: DataFrame) -> DataFrame:
+    """Ingest a feed, merge it into the check lines, publish them and return the whole table."""
+    tables.publish(merge_feed(tables, _stored_lines(tables, feed)))
+    return tables.table("check_lines", CHECK_LINES_SCHEMA)
+
+
+def scorecards(lines: DataFrame) -> DataFrame:
+    """The partner scorecard of every company and month, checks formed inside each."""
+    return partner_scorecard(lines.dropna(subset=list(PERIOD)), keys=PERIOD)
+
+
+def refresh(tables: Editions, feed: DataFrame) -> DataFrame:
+    """The nightly job: ingest a feed, merge it, and bring the monthly scorecards up to date.
+
+    Returns, for every company and month that the feed mentions and every partner, check gross, own
+    net and guests before and after, and whether the month is new.  Lines and scorecards are
+    published together; if the job fails before, both stay as they were.  The first run makes the
+    scorecards of all months.
+    """
+    records = _stored_lines(tables, feed)
+    schema = scorecards(tables.spark.createDataFrame([], CHECK_LINES_SCHEMA)).schema
+    before = tables.newest()
+    if "scorecards" not in before:
+        tables.publish({"scorecards": tables.stage("scorecards", scorecards(tables.table("check_lines", CHECK_LINES_SCHEMA)))})
+        before = tables.newest()
+    staged = merge_feed(tables, records)
+    if staged:
+        months = list(staged["check_lines"])
+        lines = tables.table("check_lines", CHECK_LINES_SCHEMA, months, staged)
+        staged["scorecards"] = tables.stage("scorecards", scorecards(lines))
+        tables.publish(staged)
+    return _changes(tables, records, schema, before)
+
+
+def _changes(tables: Editions, records: DataFrame, schema: T.StructType, before: Edition) -> DataFrame:
+    """Scorecard figures of an older edition beside today's, for the periods that the records mention."""
+    touched = records.select(*PERIOD).dropna().distinct()
+    months = months_of(touched)
+    old, new = (tables.table("scorecards", schema, months, edition).select(
+        *PERIOD, "partner", *[F.col(c).alias(f"{c}_{when}") for c in ("check_gross", "own_net", "own_qty")], F.lit(True).alias(when))
+        for edition, when in ((before, "before"), (None, "after")))
+    return touched.join(new, list(PERIOD)).join(old, [*PERIOD, "partner"], "left").select(
+        *PERIOD, "partner", F.col("before").isNull().alias("is_new"),
+        *[f"{c}_{when}" for c in ("check_gross", "own_net", "own_qty") for when in ("before", "after")])

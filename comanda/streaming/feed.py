@@ -1,7 +1,7 @@
 """Structured Streaming over the landed sales feed.
 
 Payloads land as files (Parquet rows of feed_id, fetched_at, status_code,
-body) in a landing folder.  Two streaming jobs read them:
+body) in a landing folder.  Three streaming jobs read them:
 
 * ``start_feed_landing`` parses each micro-batch into typed lines and
   quarantine rows and appends them to a file sink.  The sink's commit log
@@ -12,6 +12,11 @@ body) in a landing folder.  Two streaming jobs read them:
   records replaced by its latest version (``current_check_lines``), so a
   trigger costs only its own payloads, never a rewrite of the snapshot.
 
+* ``start_line_updates`` merges each micro-batch into the check lines, so
+  that the table itself is current after every trigger.  It rewrites the
+  months that changed.  Payloads older than what a group has already, and
+  batches that are replayed, change nothing.
+
 * ``start_partner_daily`` sums each payload's lines per check-day group and
   partner and appends the sums to a table.  Reading the newest version of
   every group gives the running figures, corrected when late or newer
@@ -29,7 +34,8 @@ from comanda.functions.numeric import from_units, sum_units
 from comanda.model import DEFAULT_TAXONOMY, GROUP_KEY, MONTHS as MONTH_NAMES, SALES_FEED_SCHEMA, Taxonomy
 from comanda.operators.targets import target_attainment_by_period
 from comanda.operators.versions import merge_into_snapshot
-from comanda.plans.feed_ingest import ingested_lines, ingested_quarantine
+from comanda.plans.feed_ingest import ingested_lines, ingested_quarantine, upsert
+from comanda.sources.editions import Editions
 from comanda.sources.feed import parse_feed, tagged_feed
 
 CHECK_DAY_COLUMNS = (*GROUP_KEY, "fetched_at", "feed_id", "partners")
@@ -74,6 +80,14 @@ def current_check_lines(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_into_snapshot(snapshot, lines)
 
 
+def start_line_updates(feed: DataFrame, tables: Editions, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge each micro-batch into the ``check_lines`` of ``tables``, and publish them."""
+    def update(batch: DataFrame, batch_id: int) -> None:
+        upsert(Editions(batch.sparkSession, tables.root, tables.bases), batch)
+
+    return _trigger(feed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir), trigger).start()
+
+
 def _check_day_sums(feed: DataFrame, tax: Taxonomy) -> DataFrame:
     """One row per check-day group and payload, with what each partner has in it."""
     def of(partner: str, c: str) -> Column:

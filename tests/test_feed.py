@@ -96,22 +96,3 @@ def test_feed_partner_daily_uses_current_versions(feed):
     cur = versions.current_versions(parse_feed(feed).lines)
     got = {(r["partner"]): (r["pax"], r["net"]) for r in versions.feed_partner_daily(cur, PARTNERS).collect()}
     assert close(got["Tche"][0], 3 + 1 + 2.5 + 1) and close(got["Tche"][1], 30 + 10 + 12.9 + 10)
-
-
-def test_upsert_writes_a_period_partitioned_table(spark, feed, lines):
-    import os
-    import tempfile
-
-    from comanda.plans.feed_ingest import upsert
-    from comanda.model import Selection
-    from comanda.operators import filters
-    from tests.test_scale import plan_text
-
-    out = os.path.join(tempfile.mkdtemp(prefix="comanda-upsert-"), "snapshot")
-    table = upsert(spark, lines, feed, out)
-    assert table.columns == list(CHECK_LINES_SCHEMA.fieldNames())
-    assert table.count() == versions.merge_into_snapshot(lines, parse_feed(feed).lines).count()
-    selected = filters.filter_partner_sales(table, Selection(years=[2026], months=["Janeiro"]))
-    plan = plan_text(selected)
-    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
-    assert selected.count() == 4
