@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from typing import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +47,42 @@ def parse_date(text) -> Column:
     return F.when(t.rlike(_ISO_DATE_TIME), F.substring(t, 1, 10).try_cast("date"))
 
 
+#: What each field of a date format looks like.  Months and weekdays are English short names.
+_FIELDS = {
+    "yyyy": "([0-9]{4})", "MM": "([0-9]{2})", "dd": "([0-9]{2})", "HH": "(?:[01][0-9]|2[0-3])", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]",
+    "MMM": "(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)", "EEE": "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)",
+}
+
+
+def parse_date_as(text, formats: Sequence[str]) -> Column:
+    """Read a text in the first of ``formats`` that fits all of it: a struct of ``format`` and ``date``, or null.
+
+    Formats are made of yyyy, MM or MMM, dd, HH, mm, ss and EEE; anything else stands for itself.
+    Digits are as many as letters, nothing is trimmed, and a date or time that can't be fits no
+    format.  A weekday need not be that of the date.  No text makes it fail.
+    """
+    def read(fmt: str) -> Column:
+        parts = re.split("(yyyy|MMM|MM|dd|HH|mm|ss|EEE)", fmt)
+        pattern = "^" + "".join(_FIELDS.get(p) or re.escape(p) for p in parts) + r"\z"
+        order = [p for p in parts if p in ("yyyy", "MMM", "MM", "dd")]
+        if sorted(order) not in (["MM", "dd", "yyyy"], ["MMM", "dd", "yyyy"]):
+            raise ValueError(f"not a format of a year, a month and a day: {fmt!r}")
+        field = {p: F.regexp_extract(_col(text), pattern, i) for i, p in enumerate(order, 1)}
+        months = _FIELDS["MMM"].strip("()").split("|")
+        month = field["MM"] if "MM" in field else F.lpad(
+            F.array_position(F.array(*map(F.lit, months)), field["MMM"]).cast("string"), 2, "0")
+        date = F.concat_ws("-", field["yyyy"], month, field["dd"]).try_cast("date")
+        return F.when(date.isNotNull(), F.struct(F.lit(fmt).alias("format"), date.alias("date")))
+
+    return F.coalesce(*map(read, formats))
+
+
+def calendar_date(year="year", month="month", day="day") -> Column:
+    """The date that three numbers form; null if one is missing or there is no such day."""
+    text = F.format_string("%04d-%02d-%02d", year, month, day)
+    return F.when(_col(year).between(1, 9999), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def weekday_no(date) -> Column:
     """0 for Monday ... 6 for Sunday."""
     return F.weekday(_col(date))

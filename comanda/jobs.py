@@ -9,12 +9,13 @@ compose live in ``comanda.operators`` and take DataFrames.
 from __future__ import annotations
 
 import datetime as _dt
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.functions.numeric import from_units
 from comanda.model import CHECK_LINES_SCHEMA, Selection
-from comanda.operators import categories, checks, crosstab, filters, forecast, linewise, partners, quality, targets
+from comanda.operators import audits, categories, checks, crosstab, filters, forecast, linewise, partners, quality, targets, trends
 from comanda.model import PARTNERS
 from comanda.operators import versions
 from comanda.plans import feed_ingest, pages
@@ -406,6 +407,38 @@ def targets_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.targets_quality_report(targets_of(spark, data_dir))
 
 
+def sale_date_reconciliation(spark: SparkSession, data_dir: str, formats: Sequence[str] = audits.DATE_FORMATS) -> DataFrame:
+    """How far the terminals' date texts depart from the sales calendar, per company and date format."""
+    return audits.date_reconciliation(lines_of(spark, data_dir), formats)
+
+
+def name_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category, month and company texts that miss a valid name only by case, accents or spaces."""
+    return audits.name_variants(lines_of(spark, data_dir), targets_of(spark, data_dir))
+
+
+def partner_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner revenue that comes only from check ids shared by several companies and days."""
+    return audits.attribution_audit(lines_of(spark, data_dir))
+
+
+def check_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of lines, guests and gross per check, by partner."""
+    return audits.size_profile(lines_of(spark, data_dir))
+
+
+# Trends ---------------------------------------------------------------------
+
+def daily_revenue_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's daily revenue beside its usual level for that weekday."""
+    return trends.revenue_watch(lines_of(spark, data_dir))
+
+
+def partner_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's monthly revenue and guests beside the month and the year before."""
+    return trends.partner_growth(lines_of(spark, data_dir))
+
+
 # Sales feed -----------------------------------------------------------------
 
 def sales_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
