@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.functions.numeric import from_units
 from comanda.model import CHECK_LINES_SCHEMA, Selection
-from comanda.operators import audits, categories, checks, crosstab, filters, forecast, linewise, partners, quality, targets, trends
+from comanda.operators import audits, categories, checks, crosstab, filters, forecast, linewise, partners, printed, quality, targets, trends
 from comanda.model import PARTNERS
 from comanda.operators import versions
 from comanda.plans import feed_ingest, pages
@@ -503,6 +503,19 @@ def category_page_report(spark: SparkSession, data_dir: str, sel: Selection = Se
     return pages.run_category_page(spark, table_path(data_dir, "check_lines"), out, sel)
 
 
+def printed_pages(spark: SparkSession, data_dir: str, sel: Selection = Selection(years=(2025,), months=("Dezembro",)),
+                  out_dir: str | None = None) -> DataFrame:
+    """All tables of both pages as printed, for one selection (default: December 2025), in one table."""
+    return pages.print_pages(spark, table_path(data_dir, "check_lines"), table_path(data_dir, "daily_targets"),
+                             out_dir or scratch_dir(spark, "printed_pages"), sel)
+
+
+def daily_crosstabs_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four daily cross-tabs as printed: one line of formatted cells per category."""
+    sums = crosstab.condensed(lines_of(spark, data_dir))
+    return printed.printed_crosstabs(sums, sums)
+
+
 # Streams ---------------------------------------------------------------------
 # Each job runs its stream over what has landed (an ``availableNow`` trigger)
 # with a checkpoint under the session's checkpoint root, then returns the

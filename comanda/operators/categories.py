@@ -99,9 +99,13 @@ def category_summary(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def summary_formatted(summary: DataFrame) -> DataFrame:
-    """The summary as the category page prints it: quantities as they are, money and shares as text."""
+    """The summary as the category page prints it: quantities as they are, money and shares as text.
+
+    ``position`` counts the categories in ascending order, and the total row comes last.
+    """
     cents = F.bround(F.col("net").cast("decimal(38,10)"), 2)
-    return summary.select("category", "is_total", "qty", fmt_money_us(cents.cast("double")).alias("net_text"),
+    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("is_total", "category"))
+    return summary.select(position.alias("position"), "category", "is_total", "qty", fmt_money_us(cents.cast("double")).alias("net_text"),
                           fmt_pct("share_pct").alias("share_text"))
 
 
@@ -215,7 +219,7 @@ FROM r
 
 # The summary printed as the category page shows it.
 CATEGORY_SUMMARY_FORMATTED_SQL = f"""
-SELECT category, is_total, qty,
+SELECT row_number() OVER (ORDER BY is_total, category) AS position, category, is_total, qty,
        'R$ ' || format('{{:,.2f}}', CAST(round_even(CAST(net AS DECIMAL(38,10)), 2) AS DOUBLE)) AS net_text,
        format('{{:.2f}}', share_pct) || '%' AS share_text
 FROM ({CATEGORY_SUMMARY_SQL})

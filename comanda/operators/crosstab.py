@@ -37,6 +37,17 @@ def _dense(cells: DataFrame, x: str, series: str, value: str) -> DataFrame:
         F.coalesce(F.try_element_at("_cells", F.col(x)), F.lit(0).cast("long")).alias(value))
 
 
+def condensed(lines: DataFrame) -> DataFrame:
+    """The lines added up per category, day and date: all that the page tables read, but the checks.
+
+    The result has the columns of lines and can stand in for them.  It has as many rows as the
+    calendar and the categories give, however many lines there are.
+    """
+    sums = lines.groupBy("category", "day", parse_date("date_text").cast("string").alias("date_text")).agg(
+        *[sum_units(c).alias(c) for c in ("qty", "net", "service")])
+    return sums.select("category", "day", "date_text", *[from_units(c).alias(c) for c in ("qty", "net", "service")])
+
+
 def crosstab(lines: DataFrame, measure: str) -> DataFrame:
     """Category x day-of-month sums of ``measure`` with margins, in long form.
 

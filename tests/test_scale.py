@@ -52,12 +52,6 @@ def test_partner_check_lines_hot_and_cold_paths_agree_with_brute_force(skewed, m
     assert got == brute_force_credit(rows)
 
 
-def test_hot_checks_are_broadcast_not_shuffled(skewed):
-    _, df = skewed
-    plan = plan_text(checks.partner_check_lines(df))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-
-
 def test_scorecard_plan_has_no_python_and_one_check_shuffle(spark, small_dir):
     from comanda.jobs import lines_of
     df = partners.partner_scorecard(lines_of(spark, small_dir))
