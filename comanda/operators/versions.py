@@ -50,18 +50,14 @@ def newer_versions(records: DataFrame, applied: DataFrame) -> DataFrame:
     return ranked.filter(~F.col("_applied") & (version == F.col("_latest")) & newer).drop("_applied", "_latest", "_known")
 
 
-def without_groups(table: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose check-day group has no row in ``current``."""
-    keys = current.select(*[F.col(c).alias(f"w_{c}") for c in GROUP_KEY]).distinct()
-    return table.join(keys, _key_match(table, keys, "w_"), "left_anti")
-
-
 def replace_groups(snapshot: DataFrame, current: DataFrame) -> DataFrame:
-    """The snapshot with the groups of ``current`` replaced by its records, amounts as doubles."""
+    """The snapshot, its columns unchanged, with the groups of ``current`` replaced by those records, amounts as doubles."""
+    keys = current.select(*[F.col(c).alias(f"w_{c}") for c in GROUP_KEY]).distinct()
+    kept = snapshot.join(keys, _key_match(snapshot, keys, "w_"), "left_anti")
     fresh = current.select(
         *[F.col(c).cast("double").alias(c) if c in ("qty", "net", "service") else F.col(c)
-          for c in SNAPSHOT_COLUMNS])
-    return without_groups(snapshot, current).select(*SNAPSHOT_COLUMNS).unionByName(fresh)
+          for c in snapshot.columns])
+    return kept.unionByName(fresh)
 
 
 def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
@@ -70,7 +66,7 @@ def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     Amounts come out as doubles, like the snapshot's.  Merging the same feed
     into the result again changes nothing.
     """
-    return replace_groups(snapshot, current_versions(records))
+    return replace_groups(snapshot.select(*SNAPSHOT_COLUMNS), current_versions(records))
 
 
 def lateness_profile(records: DataFrame) -> DataFrame:

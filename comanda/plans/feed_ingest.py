@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.model import CHECK_LINES_SCHEMA, GROUP_KEY, SALES_FEED_SCHEMA
+from comanda.model import CHECK_LINES_SCHEMA, SALES_FEED_SCHEMA
 from comanda.operators.partners import partner_scorecard
-from comanda.operators.versions import newer_versions, replace_groups, without_groups
+from comanda.operators.versions import newer_versions, replace_groups
 from comanda.sources.editions import Edition, Editions, in_months, months_of
 from comanda.sources.feed import LINE_COLUMNS, tagged_feed
 
 PERIOD = ("company", "year", "month")
-VERSIONS_SCHEMA = T.StructType([
-    *[CHECK_LINES_SCHEMA[c] for c in GROUP_KEY],
-    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("feed_id", T.LongType())])
+#: Check lines with the payload they came from, which is null for lines that no feed has replaced.
+VERSIONED_SCHEMA = T.StructType([*CHECK_LINES_SCHEMA, SALES_FEED_SCHEMA["fetched_at"], SALES_FEED_SCHEMA["feed_id"]])
 
 
 def ingest_feed(feed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
@@ -52,21 +51,19 @@ def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def merge_feed(tables: Editions, records: DataFrame) -> dict:
     """Stage the months of ``check_lines`` that the feed's records change; publish the result to apply it.
 
-    Beside the lines, the table ``versions`` keeps which payload each check-day group came from, so
-    payloads that arrive late or once more change nothing, and then nothing is staged.
-    ``records`` are read twice: give lines that are stored, not still to be parsed.
+    Lines keep the payload they came from, so payloads that arrive late or once more change nothing,
+    and then nothing is staged.  ``records`` are read twice: give lines that are stored, not still to
+    be parsed.
     """
     edition = tables.newest()
-    applied = tables.table("versions", VERSIONS_SCHEMA, months_of(records), edition)
-    fresh = newer_versions(records, applied).persist(StorageLevel.MEMORY_AND_DISK)
+    known = tables.table("check_lines", VERSIONED_SCHEMA, months_of(records), edition)
+    fresh = newer_versions(records, known.filter("feed_id is not null")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = months_of(fresh)
         if not months:
             return {}
-        lines = replace_groups(tables.table("check_lines", CHECK_LINES_SCHEMA, months, edition), fresh)
-        kept = without_groups(applied.filter(in_months(months)), fresh)
-        versions = kept.unionByName(fresh.select(*VERSIONS_SCHEMA.fieldNames()).distinct())
-        return {"check_lines": tables.stage("check_lines", lines), "versions": tables.stage("versions", versions)}
+        lines = replace_groups(known.filter(in_months(months)), fresh)
+        return {"check_lines": tables.stage("check_lines", lines)}
     finally:
         fresh.unpersist()
 

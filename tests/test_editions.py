@@ -105,5 +105,5 @@ def test_refresh_reports_changes_and_keeps_scorecards_of_all_months(spark, table
 def test_untouched_months_are_not_read(spark, tables):
     feed_ingest.upsert(tables, spark.createDataFrame(FETCHES, SALES_FEED_SCHEMA))
     assert tables.table("check_lines", CHECK_LINES_SCHEMA, [(2026, 2)]).count() == 1
-    files = tables.table("versions", feed_ingest.VERSIONS_SCHEMA, [(2026, 2)]).inputFiles()
-    assert files and all("year=2026/month=2" in f for f in files)
+    files = tables.table("check_lines", CHECK_LINES_SCHEMA, [(2026, 2)]).inputFiles()
+    assert sum("year=" in f for f in files) == sum("year=2026/month=2" in f for f in files) > 0
