@@ -4,6 +4,9 @@ A source with more text than its share is thinned and one with less is repeated.
 document appears is a Poisson number whose mean is its source's repetition rate.  The number is
 found by inverting the distribution at a point in [0, 1) that hashing the document gives, so the
 same corpus and seed always make the same mixture, whatever the partitioning.
+
+A high mean is split into draws of mean ``PART`` and one for the rest, each with a point of its own;
+their sum is distributed as one draw would be.  So no table of chances grows with the rate.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from comanda.llm.rows import doc_key, text_tag
 
+#: The largest mean of one draw.
+PART = 64
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float], others: float) -> DataFrame:
     """source, weight, size (characters) and rate for each named source, and for all others as null.
@@ -39,36 +44,37 @@ def mixed(docs: DataFrame, weights: Mapping[str, float], others: float, seed: in
     """The rows of ``docs``, each as often as its source's rate and its own hash say, in random order.
 
     ``weights`` gives the target share of the text by source; all sources not named, null
-    included, share ``others``.  Columns stay as they are.  Rows that repeat id and text are
+    included, share ``others``.  A null text counts as empty.  Columns stay as they are.  Rows that repeat id and text are
     drawn alike.  An empty table gives an empty one.
     """
-    point = F.pmod(F.xxhash64(doc_key(), text_tag(), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    rates = (repetition_rates(docs, weights, others)
-             .select(F.coalesce("source", F.lit("")).alias("kind"), F.col("source").isNull().alias("other"),
-                     _poisson("rate").alias("chances")))
+    parts = F.floor(F.col("rate") / PART).cast("int")
+    rates = repetition_rates(docs, weights, others).withColumn("parts", parts).select(
+        F.coalesce("source", F.lit("")).alias("kind"), F.col("source").isNull().alias("other"), "parts",
+        _poisson(F.lit(float(PART))).alias("of_part"), _poisson(F.col("rate") - F.col("parts") * PART).alias("of_rest"))
     named = F.col("source").isin(*weights)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), point.alias("point"),
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), doc_key().alias("doc"), text_tag().alias("tag"),
                        F.when(named, F.col("source")).otherwise("").alias("kind"), (~F.coalesce(named, F.lit(False))).alias("other"))
     # One row for each weight, so the broadcast is as small as the list of weights.
     drawn = rows.join(F.broadcast(rates), ["kind", "other"])
-    count = F.size(F.filter("chances", lambda below: below <= F.col("point")))
+    drawn = drawn.select("*", F.explode(F.sequence(F.lit(0), "parts")).alias("part"))
+    point = F.pmod(F.xxhash64("doc", "tag", F.lit(seed), "part"), F.lit(1 << 52)) / float(1 << 52)
+    drawn = drawn.withColumn("point", point)
+    chances = F.when(F.col("part") < F.col("parts"), F.col("of_part")).otherwise(F.col("of_rest"))
+    count = F.size(F.filter(chances, lambda below: below <= F.col("point")))
     copies = drawn.select("row", "point", F.explode(F.sequence(F.lit(0), count)).alias("copy")).where("copy > 0")
     place = F.xxhash64("point", "copy", F.lit(seed))
     return (copies.select("row", place.alias("place")).repartition("place")
             .sortWithinPartitions(F.xxhash64("place")).select("row.*"))
 
 
-def _poisson(rate: str) -> Column:
-    """P(X <= k) for k = 0, 1, ... up to where it is 1 for any practical purpose.
-
-    Terms are summed as logarithms, so that high rates don't underflow.
-    """
-    last = F.ceil(F.col(rate) + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-F.col(rate)).alias("log"), F.array(F.exp(-F.col(rate))).alias("sums"))
+def _poisson(rate: Column) -> Column:
+    """P(X <= k) for k = 0, 1, ... up to where it is 1 for any practical purpose; rates are up to ``PART``."""
+    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
+    start = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("sums"))
 
     def step(so_far: Column, k: Column) -> Column:
-        log = so_far["log"] + F.log(F.col(rate)) - F.log(k.cast("double"))
+        log = so_far["log"] + F.log(rate) - F.log(k.cast("double"))
         return F.struct(log.alias("log"), F.concat(so_far["sums"], F.array(F.element_at(so_far["sums"], -1) + F.exp(log))).alias("sums"))
 
     sums = F.aggregate(F.sequence(F.lit(1), last), start, step, lambda done: done["sums"])
-    return F.when(F.col(rate) > 0, sums).otherwise(F.array().cast("array<double>"))
+    return F.when(rate > 0, sums).otherwise(F.array().cast("array<double>"))

@@ -162,6 +162,22 @@ def test_mixture(spark):
     assert sorted(map(tuple, mixing.mixed(docs.repartition(7), {"a": 0.25, "b": 0.5}, 0.25).collect()), key=repr) == sorted(map(tuple, mixed.collect()), key=repr)
 
 
+def test_a_tiny_source_may_be_repeated_a_million_times(spark):
+    docs = spark.createDataFrame([_row(1, "ab", "tiny"), _row(2, "word " * 400_000, "b"), _row(3, None, "b")], SCHEMA)
+    counts = {r.doc_id: r["count"] for r in mixing.mixed(docs, {"tiny": 0.5}, others=0.5).groupBy("doc_id").count().collect()}
+    assert counts[1] == pytest.approx(500_000, abs=4 * 500_000**0.5)
+
+
+def test_repetitions_follow_the_exact_distribution(spark):
+    # Rates of 100 are drawn in two parts.
+    docs = spark.createDataFrame([_row(i, "a", "a") for i in range(2000)] + [_row(-1, "b" * 1_998_000, "b")], SCHEMA)
+    mixed = mixing.mixed(docs, {"a": 0.1}, others=0.9).where("source = 'a'")
+    counts = [r["count"] for r in mixed.groupBy("doc_id").count().collect()]
+    chance = [math.exp(k * math.log(100) - 100 - math.lgamma(k + 1)) for k in range(200)]
+    for at in (80, 90, 100, 110, 120):
+        assert sum(c <= at for c in counts) / 2000 == pytest.approx(sum(chance[:at + 1]), abs=0.045)
+
+
 def _tokenizer():
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
@@ -238,6 +254,13 @@ def test_exact_top_k(spark, monkeypatch):
     assert found == expected
 
 
+def test_hosts_of_many_labels(spark):
+    pages = spark.createDataFrame([(1, f"http://{'a.' * 40_000}example.com/x"), (2, f"http://{'a.' * 40_000}")], "page_id long, url string")
+    rules = spark.createDataFrame([("example.com", "/", "block"), ("com", "/", "allow")], "host string, path string, verdict string")
+    found = url_filter.judged(pages, rules, pages.select("url").limit(0)).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in found} == {1: ("example.com/", "block"), 2: (None, "allow")}
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.Example.com/en/x", "https://www.example.com/en/", "http://b.org/es/", "http://x.net/es/1?q", "http://x.net", None, "nothing",
             "http://bad.org/Page.html#top", "https://www.bad.org/Page", "http://bad.org/page", "http://notexample.com/en/", "http:///en/"]
