@@ -38,7 +38,7 @@ def judged(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFrame:
     """page_id, host, path, rule and verdict for every row of ``pages`` (page_id, url).
 
     ``rules`` has host, path and verdict (allow or block).  A rule fits its host and all
-    subdomains, if the path starts with the rule's; the longest wins, by host and then path.
+    subdomains, if the path starts with the rule's; the longest wins, host and path taken together.
     Where none fits, pages whose canonical URL is in ``listed`` (url) are blocked, all others
     allowed.  A URL that is null or has no :// fits no rule and is allowed.
     """
@@ -46,9 +46,12 @@ def judged(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFrame:
         listed.where(host() != "").select(F.concat(F.lit("="), canonical()), F.lit("listed"))).distinct()
     # Rules' paths differ in length by a few thousand characters at most.
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
+    # So do the numbers of labels in their hosts; other parts of a host can't be in the list.
+    depths = sorted(r[0] for r in rules.select(F.size(F.split("host", r"\."))).distinct().collect())
     rows = pages.select("page_id", "url", host().alias("host"), path().alias("path"), canonical().alias("name"))
     labels = F.size(F.split("host", r"\."))
-    hosts = F.transform(F.sequence(F.lit(1), labels), lambda n: F.array_join(F.slice(F.split("host", r"\."), -n, n), "."))
+    suffixes = F.array(*[F.when(labels >= n, F.substring_index("host", ".", -n)) for n in depths]).cast("array<string>")
+    hosts = F.filter(suffixes, lambda h: h.isNotNull())
     starts = F.array_distinct(F.array(*[F.when(F.length("path") >= n, F.left("path", F.lit(n))) for n in lengths]))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(F.filter(starts, lambda s: s.isNotNull()), lambda s: F.concat(h, s))))
     keys = F.when(F.col("host") != "", F.concat(keys, F.array(F.concat(F.lit("="), "name")))).otherwise(F.array().cast("array<string>"))
