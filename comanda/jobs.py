@@ -439,6 +439,21 @@ def partner_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.partner_growth(lines_of(spark, data_dir))
 
 
+def partner_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each company's partner revenue moved since a year earlier: by guests, partner mix or price."""
+    return trends.revenue_bridge(lines_of(spark, data_dir))
+
+
+def partner_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's revenue divided among the partners that brought it, so that nothing counts twice."""
+    return partners.revenue_split(lines_of(spark, data_dir))
+
+
+def target_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's guests against target day by day, the feed's latest lines included."""
+    return trends.target_pace(check_lines_upsert(spark, data_dir), targets_of(spark, data_dir))
+
+
 # Sales feed -----------------------------------------------------------------
 
 def sales_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,6 +490,12 @@ def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.lateness_profile(parse_feed(feed_of(spark, data_dir)).lines)
 
 
+def feed_refetch_list(spark: SparkSession, data_dir: str, first: _dt.date = _dt.date(2026, 1, 1),
+                      last: _dt.date = _dt.date(2026, 1, 31)) -> DataFrame:
+    """Company days whose closing fetch never arrived, to be fetched again (default: January 2026)."""
+    return versions.refetch_list(lines_of(spark, data_dir), parse_feed(feed_of(spark, data_dir)).lines, first, last)
+
+
 def feed_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests and net per company, day and partner over the feed's current versions."""
     current = versions.current_versions(parse_feed(feed_of(spark, data_dir)).lines)

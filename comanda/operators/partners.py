@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.formats import fmt_brl, fmt_int_br, fmt_pct
-from comanda.functions.numeric import from_units, guarded_ratio, sum0, sum_units, units
+from comanda.functions.numeric import SCALE, from_units, guarded_ratio, sum0, sum_units, units
 from comanda.model import DEFAULT_TAXONOMY, Taxonomy
 from comanda.operators.checks import check_profile
 
@@ -191,6 +191,35 @@ def addon_mix_from_profile(profile: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY)
                           guarded_ratio("net", "check_gross", 100.0).alias("mix_pct"))
 
 
+def revenue_split(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY, counter_check: str = "0") -> DataFrame:
+    """Partner revenue per company and month that adds up: each visit's other lines are divided among its partners.
+
+    A visit shares company, check id and day.  Its partners divide what isn't theirs by their
+    guests, or equally if there are none; without partners it belongs to partner null.  Lines
+    without an id, and those of the counter check, are visits of their own and need no grouping.
+    """
+    period, amount = ["company", "year", "month"], F.coalesce(units("net"), F.lit(0)) + F.coalesce(units("service"), F.lit(0))
+    single = F.col("check_id").isNull() | (F.col("check_id") == counter_check)
+    own = [F.when(F.col("category") == p, x) for p in tax.partners for x in (amount, units("qty"), F.lit(1))]
+    theirs = F.coalesce(F.col("category").isin(*tax.partners), F.lit(False))
+    alone = lines.where(single).groupBy(*period, F.when(theirs, F.col("category")).alias("partner")).agg(F.sum(amount).alias("all"))
+    alone = alone.select(*period, "partner", F.when(F.col("partner").isNotNull(), F.col("all")).otherwise(0).alias("own"),
+                         F.when(F.col("partner").isNull(), F.col("all")).otherwise(0).cast("double").alias("shared"))
+    visits = lines.where(~single).groupBy(*period, "day", "check_id").agg(
+        F.coalesce(F.sum(F.when(~theirs, amount)), F.lit(0)).alias("other"), *[F.sum(x).alias(f"x{i}") for i, x in enumerate(own)])
+    found = F.filter(F.array(*[F.struct(
+        F.lit(p).alias("partner"), F.col(f"x{3 * i}").alias("own"), F.greatest(F.coalesce(f"x{3 * i + 1}", F.lit(0)), F.lit(0)).alias("guests"),
+        F.col(f"x{3 * i + 2}").alias("lines")) for i, p in enumerate(tax.partners)]), lambda p: p["lines"] > 0)
+    visits = visits.select(*period, "other", F.size(found).alias("n"), F.aggregate(found, F.lit(0).cast("long"), lambda a, p: a + p["guests"]).alias("all"),
+                           F.explode_outer(found).alias("p"))
+    part = F.when(F.col("n") == 0, 1.0).when(F.col("all") > 0, F.col("p.guests") / F.col("all")).otherwise(1.0 / F.greatest("n", F.lit(1)))
+    split = visits.select(*period, "p.partner", F.coalesce("p.own", F.lit(0)).alias("own"), (F.col("other") * part).alias("shared"))
+    sums = alone.union(split).groupBy(*period, "partner").agg(F.sum("own").alias("own"), (F.sum("shared") / SCALE).alias("shared_gross"))
+    gross = from_units("own") + F.col("shared_gross")
+    whole = F.sum(gross).over(Window.partitionBy(*period))
+    return sums.select(*period, "partner", from_units("own").alias("own_gross"), "shared_gross", gross.alias("gross"), guarded_ratio(gross, whole, 100.0).alias("share_pct"))
+
+
 def approx_distinct_checks_by_partner(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY,
                                       rsd: float = 0.005) -> DataFrame:
     """Approximate distinct checks per partner and year (HyperLogLog++, null id counted once).
@@ -366,3 +395,23 @@ SELECT partner,
        format('{{:.2f}}', service_pct) || '%' AS service_text
 FROM ({PARTNER_SCORECARD_SQL})
 """
+
+# Every visit's other lines divided among its partners.
+PARTNER_REVENUE_SPLIT_SQL = """
+WITH l AS (
+    SELECT company, year, month, day, coalesce(CAST(net AS DECIMAL(18,4)), 0) + coalesce(CAST(service AS DECIMAL(18,4)), 0) AS amount, qty,
+           CASE WHEN category IN ('Venda própria', 'Laçador', 'Tche', 'Prime') THEN category END AS partner,
+           CASE WHEN check_id IS NULL OR check_id = '0' THEN 'line ' || row_number() OVER () ELSE '=' || check_id END AS visit
+    FROM check_lines),
+p AS (SELECT company, year, month, day, visit, partner, sum(amount) AS own,
+             CASE WHEN partner IS NULL THEN 0 ELSE greatest(coalesce(sum(CAST(qty AS DECIMAL(18,4))), 0), 0) END AS guests
+      FROM l GROUP BY company, year, month, day, visit, partner),
+v AS (SELECT *, sum(guests) OVER w AS all_guests, count(partner) OVER w AS n, coalesce(sum(own) FILTER (partner IS NULL) OVER w, 0) AS other
+      FROM p WINDOW w AS (PARTITION BY company, year, month, day, visit)),
+s AS (SELECT company, year, month, partner, CASE WHEN partner IS NULL THEN 0 ELSE CAST(own AS DOUBLE) END AS own,
+             CAST(other AS DOUBLE) * CASE WHEN n = 0 THEN 1 WHEN all_guests > 0 THEN CAST(guests AS DOUBLE) / CAST(all_guests AS DOUBLE) ELSE 1.0 / n END AS shared
+      FROM v WHERE partner IS NOT NULL OR n = 0),
+t AS (SELECT company, year, month, partner, sum(own) AS own, sum(shared) AS shared FROM s GROUP BY ALL)
+SELECT *, own + shared AS gross, CASE WHEN sum(own + shared) OVER w > 0 THEN (own + shared) / sum(own + shared) OVER w * 100 ELSE 0 END AS share_pct
+FROM t WINDOW w AS (PARTITION BY company, year, month)
+"""

@@ -12,11 +12,13 @@ completes.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comanda.functions.calendar import calendar_date
 from comanda.functions.numeric import from_units, sum_units
 from comanda.model import GROUP_KEY
 
@@ -98,3 +100,19 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     per_fetch = quarantine.groupBy("kind", "reason", "feed_id").agg(F.count(F.lit(1)).alias("n"))
     return per_fetch.groupBy("kind", "reason").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("payloads"))
+
+
+def refetch_list(lines: DataFrame, records: DataFrame, first: dt.date, last: dt.date, closing_hour: int = 18) -> DataFrame:
+    """Company days of a span whose closing fetch never arrived, days without any record included.
+
+    A day is closed once a record of it was fetched on the same day at ``closing_hour`` or later; what
+    comes on later days are single late checks.  Companies are those of lines and records.
+    """
+    dated = records.withColumn("sale_date", calendar_date()).dropna(subset=["company", "sale_date"])
+    closing = (F.to_date("fetched_at") == F.col("sale_date")) & (F.hour("fetched_at") >= closing_hour)
+    days = dated.groupBy("company", "sale_date").agg(
+        F.count("*").alias("records"), F.max("fetched_at").alias("last_fetched_at"), F.max(closing).alias("closed"))
+    companies = lines.select("company").union(records.select("company")).dropna().distinct()
+    span = companies.select("company", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("sale_date"))
+    return span.join(days, ["company", "sale_date"], "left").where(~F.coalesce("closed", F.lit(False))).select(
+        "company", "sale_date", F.coalesce("records", F.lit(0).cast("long")).alias("records"), "last_fetched_at")

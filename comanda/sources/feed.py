@@ -313,6 +313,19 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
+# Days of January 2026 without a fetch from 18:00 on.
+FEED_REFETCH_LIST_SQL = f"""
+WITH r AS (SELECT company, fetched_at, CAST(try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') AS DATE) AS sale_date
+           FROM ({SALES_FEED_INGEST_SQL})),
+c AS (SELECT company FROM check_lines WHERE company IS NOT NULL UNION SELECT company FROM r WHERE company IS NOT NULL),
+g AS (SELECT company, CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-01-31', INTERVAL 1 DAY)) AS DATE) AS sale_date FROM c),
+d AS (SELECT company, sale_date, count(*) AS records, max(fetched_at) AS last_fetched_at,
+             bool_or(CAST(fetched_at AS DATE) = sale_date AND hour(fetched_at) >= 18) AS closed FROM r GROUP BY ALL)
+SELECT g.company, g.sale_date, coalesce(d.records, 0) AS records, d.last_fetched_at
+FROM g LEFT JOIN d ON g.company = d.company AND g.sale_date = d.sale_date WHERE NOT coalesce(d.closed, false)
+"""
+
+
 def live_target_attainment_sql() -> str:
     """January 2026 attainment per company over the upserted check lines."""
     body = attainment_sql(("company", "year", "month"))
