@@ -109,6 +109,8 @@ def start_partner_daily(feed: DataFrame, out_dir: str, checkpoint_dir: str,
     def append(batch: DataFrame, batch_id: int) -> None:
         _check_day_sums(batch, tax).write.mode("append").parquet(out_dir)
 
+    # Readers find a table even if nothing has landed yet.
+    feed.sparkSession.createDataFrame([], CHECK_DAY_SCHEMA).write.mode("append").parquet(out_dir)
     return _trigger(feed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir), trigger).start()
 
 

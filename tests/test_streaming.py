@@ -92,6 +92,12 @@ def test_partner_daily_ignores_older_versions_landing_late(spark, folders):
     assert rows(streams.partner_daily_view(spark, out)) == [r for r in got if r[4] != "Prime"]
 
 
+def test_partner_daily_is_an_empty_table_before_anything_lands(spark, folders):
+    root, landing = folders
+    streams.run_to_end(streams.start_partner_daily(streams.feed_stream(spark, landing), f"{root}/deltas", f"{root}/ck"))
+    assert streams.partner_daily_view(spark, f"{root}/deltas").collect() == []
+
+
 def test_current_check_lines_view_after_each_trigger(spark, folders, lines):
     root, landing = folders
     out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
