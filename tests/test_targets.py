@@ -1,6 +1,5 @@
 """Targets against actuals on the hand-made sample."""
 
-
 from comanda.model import Selection
 from comanda.operators import filters, targets
 from tests.util import close
