@@ -1,9 +1,9 @@
 """Line-first cleaning of documents.
 
 Lines are judged one by one: prose ends in a punctuation mark, navigation is a row of
-separators, and boilerplate and symbol noise give themselves away.  Lines that fail are
-taken out.  A document that loses too much of its text that way is rejected whole, and so
-is one too short or too repetitive to begin with.
+separators or a run of short entries, and boilerplate and symbol noise give themselves away.
+Lines that fail are taken out.  A document that loses too much of its text that way is
+rejected whole, and so is one too short or too repetitive to begin with.
 
 Everything is a column expression over one row at a time: nothing is shuffled.
 """
@@ -21,10 +21,18 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MAX_LOST = 0.5
 SYMBOLS = "#*$%&|<>"
+#: Three or more lines in a row that are this short and end in a letter or digit are a menu, not prose.
+MENU_CHARS = 40
+#: A boilerplate phrase condemns a line of fewer characters than this; longer ones say more than the phrase.
+BOILERPLATE_CHARS = 200
 #: Phrases that a page repeats whatever it is about, without the letter that may be a capital.
+#: English, Spanish, French and German.
 BOILERPLATE = (
     "ll rights reserved", "ccept cookies", "ookie policy", "rivacy policy", "erms of use", "erms of service",
     "nable JavaScript", "ubscribe to our", "lick here", "orem ipsum", "icensed under", "eleased under",
+    "erechos reservados", "olítica de cookies", "ceptar cookies", "olítica de privacidad", "érminos de uso", "viso legal",
+    "roits réservés", "ccepter les cookies", "olitique de confidentialité", "onditions d'utilisation", "entions légales",
+    "echte vorbehalten", "ookies akzeptieren", "atenschutzerklärung", "utzungsbedingungen",
 )
 #: What prose ends in: letters with their marks, digits, closing brackets and quotes, and the sentence marks of many scripts.
 ENDINGS = (r"[\p{L}\p{M}\p{N}.!?…:;,\"'\p{Pi}\p{Pf}[\p{Pe}&&[^}]]"
@@ -49,8 +57,11 @@ def measured(docs: DataFrame) -> DataFrame:
     rows = rows.withColumns({
         "hashes": F.transform("words", lambda w: F.xxhash64(w)),
         "worded": F.filter("lines", lambda line: F.btrim(line, F.lit(SPACE)) != ""),
-        "passed": F.when(_suspect(text), F.filter("lines", _passes)).otherwise(F.filter("lines", _ended)),
+        "entries": F.transform("lines", _entry),
     })
+    unlisted = lambda _, i: ~_in_menu(F.col("entries"), i)
+    rows = rows.withColumn("prose", F.when(F.size(F.filter("entries", lambda e: e)) < 3, F.col("lines")).otherwise(F.filter("lines", unlisted)))
+    rows = rows.withColumn("passed", F.when(_suspect(text), F.filter("prose", _passes)).otherwise(F.filter("prose", _ended)))
     windows = F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)))
     rows = rows.withColumn("windows", F.slice(windows, 1, F.greatest(F.size("hashes") - 2, F.lit(0))))
     # Most texts repeat no window, which is told without sorting.
@@ -117,10 +128,21 @@ def _ended(line: Column) -> Column:
     return (end == "") | end.rlike(ENDINGS)
 
 
+def _entry(line: Column) -> Column:
+    """Whether a line could be an entry of a menu."""
+    return F.length(line).between(1, MENU_CHARS) & F.btrim(line, F.lit(SPACE)).rlike(r"[\p{L}\p{M}\p{N}]\z")
+
+
+def _in_menu(entries: Column, i: Column) -> Column:
+    """Whether line ``i`` is one of three entries in a row."""
+    near = {k: F.coalesce(F.get(entries, i + k), F.lit(False)) for k in (-2, -1, 0, 1, 2)}
+    return near[0] & (near[-2] & near[-1] | near[-1] & near[1] | near[1] & near[2])
+
+
 def _passes(line: Column) -> Column:
-    """Whether a line is neither navigation, nor symbol noise, nor boilerplate, and ends well."""
+    """Whether a line is neither a row of separators, nor symbol noise, nor boilerplate, and ends well."""
     gaps = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     separators = F.regexp_count(line, F.lit("[|>]"))
     noise = F.regexp_count(line, F.lit(r"[#*$%&!]{2,}(?=\s|$)"))
-    boilerplate = _boilerplate(line) & (F.length(line) < 200)
+    boilerplate = _boilerplate(line) & (F.length(line) < BOILERPLATE_CHARS)
     return ~((separators >= 2) & (separators * 4 >= gaps) | (noise * 2 > gaps + 1) | boilerplate) & _ended(line)
