@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.functions.numeric import from_units
 from comanda.model import CHECK_LINES_SCHEMA, Selection
-from comanda.operators import audits, categories, checks, crosstab, filters, forecast, linewise, partners, printed, quality, targets, trends
+from comanda.operators import audits, categories, checks, crosstab, filters, forecast, history, linewise, partners, printed, quality, targets, trends
 from comanda.model import PARTNERS
 from comanda.operators import versions
-from comanda.plans import feed_ingest, pages
+from comanda.plans import conform, feed_ingest, pages
 from comanda.plans.targets_load import load_targets
 from comanda.session import scratch_dir
 from comanda.streaming import feed as feed_streams
@@ -296,6 +296,14 @@ def target_attainment_by_period(spark: SparkSession, data_dir: str) -> DataFrame
     return targets.target_attainment_by_period(lines_of(spark, data_dir), targets_of(spark, data_dir))
 
 
+def conformed_names_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct misspelt category, month and company names, and show how monthly target attainment changes.
+
+    The corrected tables are written under ``out_dir``, laid out like a data folder.
+    """
+    return conform.conform_names(lines_of(spark, data_dir), targets_of(spark, data_dir), out_dir or scratch_dir(spark, "conformed_names"))
+
+
 # Filters --------------------------------------------------------------------
 
 def filter_partner_sales(spark: SparkSession, data_dir: str,
@@ -485,6 +493,16 @@ def nightly_refresh(spark: SparkSession, data_dir: str, state_dir: str | None =
     return feed_ingest.refresh(_line_tables(spark, data_dir, state_dir or scratch_dir(spark, "nightly_refresh")), feed_of(spark, data_dir))
 
 
+def check_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every fetched version of each check-day group, with its time of validity and what it changed.
+
+    The lines of each version are kept as table ``history`` under ``state_dir``; a later run with the same
+    folder adds the versions of new fetches only.
+    """
+    tables = _line_tables(spark, data_dir, state_dir or scratch_dir(spark, "check_history"))
+    return history.version_summary(feed_ingest.keep_history(tables, feed_of(spark, data_dir)))
+
+
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid feed records by days between sale date and fetch."""
     return versions.lateness_profile(parse_feed(feed_of(spark, data_dir)).lines)

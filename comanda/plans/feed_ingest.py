@@ -3,8 +3,9 @@
 ``ingest_feed`` parses the feed once and writes typed lines and quarantine
 rows in one table partitioned by ``kind`` (the layout the feed stream
 writes too).  ``merge_feed`` brings the check lines up to date with such lines,
-and ``refresh`` the monthly partner scorecards as well; both rewrite only the
-months that change and publish them in one step (see ``sources.editions``).
+and ``refresh`` the monthly partner scorecards as well; ``keep_history`` keeps
+every version of each check instead.  All rewrite only the months that change
+and publish them in one step (see ``sources.editions``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.model import CHECK_LINES_SCHEMA, SALES_FEED_SCHEMA
+from comanda.operators.history import line_history
 from comanda.operators.partners import partner_scorecard
 from comanda.operators.versions import newer_versions, replace_groups
 from comanda.sources.editions import Edition, Editions, in_months, months_of
@@ -124,3 +126,33 @@ def _changes(tables: Editions, records: DataFrame, schema: T.StructType, before:
     return touched.join(new, list(PERIOD)).join(old, [*PERIOD, "partner"], "left").select(
         *PERIOD, "partner", F.col("before").isNull().alias("is_new"),
         *[f"{c}_{when}" for c in ("check_gross", "own_net", "own_qty") for when in ("before", "after")])
+
+
+def keep_history(tables: Editions, feed: DataFrame) -> DataFrame:
+    """Ingest a feed, bring the ``history`` of all checks up to date and return it (see ``operators.history``).
+
+    The lines of each payload are kept in ``payload_lines`` and published with the history, so a
+    payload that arrives late finds its place between others, and one that arrives again changes
+    nothing.  The first run covers all months, later ones those of new payloads.
+    """
+    records, edition = _stored_lines(tables, feed), tables.newest()
+    known = tables.table("payload_lines", records.schema, months_of(records), edition)
+    fresh = records.join(known.select("feed_id").distinct(), "feed_id", "left_anti").select(*records.columns)
+    months = months_of(fresh)
+    staged = {}
+    if months:
+        before = tables.table("payload_lines", records.schema, months, edition)
+        staged["payload_lines"] = tables.stage("payload_lines", before.unionByName(fresh))
+    touched = months if "history" in edition else None
+    snapshot = tables.table("check_lines", CHECK_LINES_SCHEMA, touched, {})
+    payloads = tables.table("payload_lines", records.schema, touched, {**edition, **_joined(edition, staged)})
+    history = line_history(snapshot, payloads)
+    if touched is None or months:
+        staged["history"] = tables.stage("history", history)
+        tables.publish(staged)
+    return tables.table("history", history.schema)
+
+
+def _joined(edition: Edition, staged: Edition) -> dict:
+    """The months of staged tables, with those that an edition has besides."""
+    return {table: {**edition.get(table, {}), **months} for table, months in staged.items()}
