@@ -3,8 +3,8 @@
 Each file holds one JSON array of records under the source field names.
 The schema is declared, so nothing is inferred.  A file that is not one whole
 JSON document, or whose values don't fit the schema, fails the job instead of
-losing rows.  Files are read in parallel, one task per file (a multi-line JSON
-document cannot be split).
+losing rows.  Files are read in parallel, each by one task (a multi-line JSON
+document cannot be split), and may be compressed, as their names then tell (``.gz``).
 """
 
 from __future__ import annotations
@@ -61,11 +61,10 @@ def _refuse_empty_files(spark: SparkSession, path: str, glob: str) -> None:
 def scan_sales_json(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
     """Typed check lines from every JSON payload file under ``path``."""
     _refuse_empty_files(spark, path, glob)
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
+    files = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob)
-             .load(path)
-             .select("path", F.col("content").cast("string").alias("value")))
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), "value"))
     sealed = files.select("path", "value", sealed_json("value").alias("sealed"))
     checked = F.when(is_whole("sealed", "value"), F.col("value")).otherwise(
         F.raise_error(F.concat(F.lit("not a valid JSON document: "), F.col("path"))))

@@ -4,6 +4,7 @@ The payloads and the workbook below are made up for the test.
 """
 
 import io
+import gzip
 import json
 import logging
 import os
@@ -39,6 +40,17 @@ def test_json_payloads_keep_text_and_exact_amounts(spark):
     assert all(v is None for v in got[0].asDict().values())
 
 
+def test_compressed_payload_files_are_read_and_checked(spark, tmp_path):
+    with gzip.open(tmp_path / "a.json.gz", "wt", encoding="utf-8") as f:
+        json.dump([{"conta": "7", "Categoria": "Laçador", "QTD": 2}], f, ensure_ascii=False)
+    row = scan_sales_json(spark, str(tmp_path), "*.json.gz").collect()
+    assert [(r["check_id"], r["category"], float(r["qty"])) for r in row] == [("7", "Laçador", 2.0)]
+    with gzip.open(tmp_path / "b.json.gz", "wt") as f:
+        f.write('[{"conta": "1", "QTD": 2')
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        scan_sales_json(spark, str(tmp_path), "*.json.gz").collect()
+
+
 def test_malformed_json_file_fails_the_job(spark):
     folder = tempfile.mkdtemp(prefix="comanda-json-")
     with open(os.path.join(folder, "cut.json"), "w") as f:
