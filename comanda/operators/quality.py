@@ -1,8 +1,9 @@
 """Data-quality counts for the check lines and the target sheet.
 
-Each report makes one pass: the table is grouped by the whole row (copies of
-a row collapse map-side, so even a huge group of copies is cheap), and every
-rule is then a count weighted by the copies, over that grouped table.
+Each report makes one pass: the table is grouped by the whole row, and every
+rule is then a count weighted by the copies, over that grouped table.  Check
+lines are shuffled before they are grouped: few of them are copies, so grouping
+each input split first would only hold the whole split in memory.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.calendar import parse_date
 from comanda.model import DEFAULT_TAXONOMY, MONTHS, Taxonomy
+from comanda.sources.tables import tasks_for
 
 _PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
@@ -42,7 +44,7 @@ def sales_quality_report(lines: DataFrame, tax: Taxonomy = DEFAULT_TAXONOMY) ->
         "null_service": F.col("service").isNull(),
         "negative_qty": F.col("qty") < 0,
     }
-    distinct_rows = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = lines.repartition(tasks_for(lines), *lines.columns).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
     counts = distinct_rows.agg(
         *[_weighted(c).alias(r) for r, c in rules.items()],
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))

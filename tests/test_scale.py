@@ -11,6 +11,7 @@ import pytest
 
 from comanda.model import CHECK_LINES_SCHEMA, PARTNERS, Selection
 from comanda.operators import checks, filters, partners
+from comanda.sources.tables import tasks_for
 
 CATS = list(PARTNERS) + ["Bebidas", "Outros", None]
 
@@ -94,3 +95,24 @@ def test_reports_scan_each_table_once(spark, small_dir, name):
     from comanda import jobs
     scans = _final_scans(getattr(jobs, name)(spark, small_dir))
     assert scans and all(n == 1 for n in scans.values()), scans
+
+
+def _initial_plan(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+@pytest.mark.parametrize("name", ["sales_quality_report"])
+def test_lines_are_shuffled_before_they_are_grouped(spark, small_dir, name):
+    from comanda import jobs
+    above = []
+    for step in reversed(_initial_plan(getattr(jobs, name)(spark, small_dir))):
+        if "FileScan" in step:
+            above.append(None)
+        elif above and above[-1] is None and ("Exchange" in step or "Aggregate" in step):
+            above[-1] = step
+    assert above and all("Exchange" in step for step in above), above
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    few = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark.range(n), 1000) for n in (0, 10, 100_001)] == [few, few, 101]
