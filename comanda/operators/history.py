@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 
 from comanda.functions.numeric import from_units, sum0, units
 from comanda.model import GROUP_KEY
+from comanda.sources.tables import tasks_for
 
 #: What makes two lines equal; their date text does not count.
 CONTENT = ("category", "qty", "net", "service")
 AMOUNTS = CONTENT[1:]
+#: Comparing versions takes several sorts at once, so a task gets fewer lines than elsewhere.
+LINES_PER_TASK = 500_000
 
 
 def line_history(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct lines of every version of every group.
 
     A group starts from its lines in ``snapshot``, if any, and each payload of ``records`` that holds
-    it follows, by fetched_at and feed_id.  A version equal to the one before is left out.  Repeated
-    lines are counted before the groups are brought together, so a group's task holds each line
-    of a version once.
+    it follows, by fetched_at and feed_id.  A version equal to the one before is left out.
+
+    Lines are shuffled once, into ranges of days, and all steps work within these: the result can be
+    written month by month as it is.
     """
     version = ("fetched_at", "feed_id")
     amounts = {c: F.col(c).cast("double") for c in AMOUNTS}
     first = snapshot.select(*GROUP_KEY, *CONTENT, F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("long").alias("feed_id"))
     fetched = records.select(*GROUP_KEY, *CONTENT, *version)
-    counted = (first.withColumns(amounts).unionByName(fetched.withColumns(amounts))
+    lines = first.withColumns(amounts).unionByName(fetched.withColumns(amounts))
+    counted = (lines.repartitionByRange(tasks_for(lines, LINES_PER_TASK), "year", "month", "day", "company", "check_id")
                .groupBy(*GROUP_KEY, *version, *CONTENT).agg(F.count("*").alias("times")))
 
     group = Window.partitionBy(*GROUP_KEY)

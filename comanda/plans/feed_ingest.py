@@ -148,7 +148,7 @@ def keep_history(tables: Editions, feed: DataFrame) -> DataFrame:
     payloads = tables.table("payload_lines", records.schema, touched, {**edition, **_joined(edition, staged)})
     history = line_history(snapshot, payloads)
     if touched is None or months:
-        staged["history"] = tables.stage("history", history)
+        staged["history"] = tables.stage_gathered("history", history)
         tables.publish(staged)
     return tables.table("history", history.schema)
 

@@ -84,10 +84,13 @@ class Editions:
 
     def stage(self, name: str, months: DataFrame) -> dict[Month, str]:
         """Write whole months of a table where no reader looks yet; what it returns can be published."""
-        run = f"r{uuid.uuid4().hex[:12]}"
         # Gathers each month for writing, but cuts large ones and joins small ones, so files come out of a good size.
-        gathered = months.hint("rebalance", "year", "month")
-        gathered.withColumn("run", F.lit(run)).write.mode("append").partitionBy("year", "month", "run").parquet(f"{self.root}/{name}")
+        return self.stage_gathered(name, months.hint("rebalance", "year", "month"))
+
+    def stage_gathered(self, name: str, months: DataFrame) -> dict[Month, str]:
+        """``stage`` for rows that are gathered by month already: they are written without a shuffle."""
+        run = f"r{uuid.uuid4().hex[:12]}"
+        months.withColumn("run", F.lit(run)).write.mode("append").partitionBy("year", "month", "run").parquet(f"{self.root}/{name}")
         found = self._files.globStatus(self._path(f"{name}/year=*/month=*/run={run}"))
         values = [[part.split("=", 1)[1] for part in str(status.getPath()).split("/")[-3:]] for status in found]
         return {tuple(None if v == _NONE else int(v) for v in (year, month)): run for year, month, _ in values}

@@ -4,6 +4,8 @@ import collections
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from comanda.model import CHECK_LINES_SCHEMA, SALES_FEED_SCHEMA
 from comanda.operators import history
 from comanda.plans import feed_ingest
@@ -68,3 +70,10 @@ def test_versions_match_a_replay_in_any_order_of_arrival(spark, tmp_path):
     known = replayed(snapshot, fetches[:7])
     now = collections.Counter(tuple(r) for r in history.lines_at(kept, T0 + dt.timedelta(hours=7, minutes=30)).collect())
     assert now == collections.Counter({(*group, *content): n for group, versions in known.items() for content, n in versions[-1][1].items()})
+
+
+def test_lines_are_shuffled_once(spark):
+    snapshot = spark.createDataFrame([("1", "U1", 2026, 1, 5, "x", "Tche", 1.0, 1.0, None)], CHECK_LINES_SCHEMA)
+    records = snapshot.withColumns({"fetched_at": F.lit(T0).cast("timestamp_ntz"), "feed_id": F.lit(1).cast("long")})
+    plan = history.line_history(snapshot, records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
