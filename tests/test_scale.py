@@ -101,7 +101,7 @@ def _initial_plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
-@pytest.mark.parametrize("name", ["sales_quality_report"])
+@pytest.mark.parametrize("name", ["sales_quality_report", "check_size_profile"])
 def test_lines_are_shuffled_before_they_are_grouped(spark, small_dir, name):
     from comanda import jobs
     above = []
