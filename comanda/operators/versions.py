@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from comanda.functions.calendar import calendar_date
 from comanda.functions.numeric import from_units, sum_units
 from comanda.model import GROUP_KEY
+from comanda.sources.tables import tasks_for
 
 SNAPSHOT_COLUMNS = ("check_id", "company", "year", "month", "day", "date_text", "category",
                     "qty", "net", "service")
@@ -56,10 +58,23 @@ def replace_groups(snapshot: DataFrame, current: DataFrame) -> DataFrame:
     """The snapshot, its columns unchanged, with the groups of ``current`` replaced by those records, amounts as doubles."""
     keys = current.select(*[F.col(c).alias(f"w_{c}") for c in GROUP_KEY]).distinct()
     kept = snapshot.join(keys, _key_match(snapshot, keys, "w_"), "left_anti")
-    fresh = current.select(
-        *[F.col(c).cast("double").alias(c) if c in ("qty", "net", "service") else F.col(c)
-          for c in snapshot.columns])
-    return kept.unionByName(fresh)
+    return kept.unionByName(_as_lines(current, snapshot.columns))
+
+
+def replace_groups_by_day(snapshot: DataFrame, current: DataFrame) -> DataFrame:
+    """What ``replace_groups`` gives, in ranges of days that can be written month by month as they are.
+
+    Everything is shuffled once, and a task gets about the same number of lines however large the
+    tables are.  Both are read several times to find the ranges: give stored or persisted ones.
+    """
+    both = snapshot.withColumn("_fresh", F.lit(False)).unionByName(_as_lines(current, snapshot.columns).withColumn("_fresh", F.lit(True)))
+    placed = both.repartitionByRange(tasks_for(both), "year", "month", "day", "company", "check_id")
+    newest = placed.withColumn("_replaced", F.max("_fresh").over(Window.partitionBy(*GROUP_KEY)))
+    return newest.filter(F.col("_fresh") | ~F.col("_replaced")).select(*snapshot.columns)
+
+
+def _as_lines(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return records.select(*[F.col(c).cast("double").alias(c) if c in ("qty", "net", "service") else F.col(c) for c in columns])
 
 
 def merge_into_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from comanda.model import CHECK_LINES_SCHEMA, SALES_FEED_SCHEMA
 from comanda.operators.history import line_history
 from comanda.operators.partners import partner_scorecard
-from comanda.operators.versions import newer_versions, replace_groups
+from comanda.operators.versions import newer_versions, replace_groups_by_day
 from comanda.sources.editions import Edition, Editions, in_months, months_of
 from comanda.sources.feed import LINE_COLUMNS, tagged_feed
 
@@ -54,7 +54,7 @@ def merge_feed(tables: Editions, records: DataFrame) -> dict:
     """Stage the months of ``check_lines`` that the feed's records change; publish the result to apply it.
 
     Lines keep the payload they came from, so payloads that arrive late or once more change nothing,
-    and then nothing is staged.  ``records`` are read twice: give lines that are stored, not still to
+    and then nothing is staged.  ``records`` are read more than once: give lines that are stored, not still to
     be parsed.
     """
     edition = tables.newest()
@@ -64,8 +64,8 @@ def merge_feed(tables: Editions, records: DataFrame) -> dict:
         months = months_of(fresh)
         if not months:
             return {}
-        lines = replace_groups(known.filter(in_months(months)), fresh)
-        return {"check_lines": tables.stage("check_lines", lines)}
+        lines = replace_groups_by_day(known.filter(in_months(months)), fresh)
+        return {"check_lines": tables.stage_gathered("check_lines", lines)}
     finally:
         fresh.unpersist()
 

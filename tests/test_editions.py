@@ -107,3 +107,11 @@ def test_untouched_months_are_not_read(spark, tables):
     assert tables.table("check_lines", CHECK_LINES_SCHEMA, [(2026, 2)]).count() == 1
     files = tables.table("check_lines", CHECK_LINES_SCHEMA, [(2026, 2)]).inputFiles()
     assert sum("year=" in f for f in files) == sum("year=2026/month=2" in f for f in files) > 0
+
+
+def test_groups_are_replaced_in_one_shuffle(spark, tables):
+    snapshot = tables.table("check_lines", CHECK_LINES_SCHEMA)
+    current = versions.current_versions(parse_feed(spark.createDataFrame(FETCHES, SALES_FEED_SCHEMA)).lines).localCheckpoint()
+    replaced = versions.replace_groups_by_day(snapshot, current)
+    assert replaced._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(repr, replaced.collect())) == sorted(map(repr, versions.replace_groups(snapshot, current).collect()))
