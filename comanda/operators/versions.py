@@ -26,6 +26,8 @@ from comanda.sources.tables import tasks_for
 
 SNAPSHOT_COLUMNS = ("check_id", "company", "year", "month", "day", "date_text", "category",
                     "qty", "net", "service")
+#: Merged lines are sorted by group and again by month, so a task gets fewer than elsewhere.
+LINES_PER_TASK = 500_000
 
 
 def _key_match(left: DataFrame, right: DataFrame, prefix: str) -> Column:
@@ -68,7 +70,7 @@ def replace_groups_by_day(snapshot: DataFrame, current: DataFrame) -> DataFrame:
     tables are.  Both are read several times to find the ranges: give stored or persisted ones.
     """
     both = snapshot.withColumn("_fresh", F.lit(False)).unionByName(_as_lines(current, snapshot.columns).withColumn("_fresh", F.lit(True)))
-    placed = both.repartitionByRange(tasks_for(both), "year", "month", "day", "company", "check_id")
+    placed = both.repartitionByRange(tasks_for(both, LINES_PER_TASK), "year", "month", "day", "company", "check_id")
     newest = placed.withColumn("_replaced", F.max("_fresh").over(Window.partitionBy(*GROUP_KEY)))
     return newest.filter(F.col("_fresh") | ~F.col("_replaced")).select(*snapshot.columns)
 

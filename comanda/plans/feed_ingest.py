@@ -23,6 +23,7 @@ from comanda.operators.partners import partner_scorecard
 from comanda.operators.versions import newer_versions, replace_groups_by_day
 from comanda.sources.editions import Edition, Editions, in_months, months_of
 from comanda.sources.feed import LINE_COLUMNS, tagged_feed
+from comanda.sources.tables import by_fetch
 
 PERIOD = ("company", "year", "month")
 #: Check lines with the payload they came from, which is null for lines that no feed has replaced.
@@ -31,7 +32,7 @@ VERSIONED_SCHEMA = T.StructType([*CHECK_LINES_SCHEMA, SALES_FEED_SCHEMA["fetched
 
 def ingest_feed(feed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Parse the feed once; write lines and quarantine rows partitioned by ``kind``."""
-    tagged_feed(feed).write.mode(mode).partitionBy("kind").parquet(out_dir)
+    tagged_feed(by_fetch(feed)).write.mode(mode).partitionBy("kind").parquet(out_dir)
 
 
 def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ from comanda.operators.versions import merge_into_snapshot
 from comanda.plans.feed_ingest import ingested_lines, ingested_quarantine, upsert
 from comanda.sources.editions import Editions
 from comanda.sources.feed import parse_feed, tagged_feed
+from comanda.sources.tables import by_fetch
 
 CHECK_DAY_COLUMNS = (*GROUP_KEY, "fetched_at", "feed_id", "partners")
 CHECK_DAY_SCHEMA = ("company string, check_id string, year int, month int, day int, fetched_at timestamp_ntz, feed_id long, "
@@ -59,7 +60,9 @@ def _trigger(writer, trigger: dict | None):
 def start_feed_landing(feed: DataFrame, out_dir: str, checkpoint_dir: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Append typed lines and quarantine rows (partitioned by ``kind``) to a file sink."""
-    writer = (tagged_feed(feed).writeStream.format("parquet")
+    # A stream can't be counted; Spark finds how many tasks suit what each trigger brings.
+    dealt = feed.repartition("feed_id")
+    writer = (tagged_feed(dealt).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
               .partitionBy("kind").outputMode("append"))
     return _trigger(writer, trigger).start()
@@ -107,7 +110,7 @@ def start_partner_daily(feed: DataFrame, out_dir: str, checkpoint_dir: str,
     which ``partner_daily_view`` reads as one.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
-        _check_day_sums(batch, tax).write.mode("append").parquet(out_dir)
+        _check_day_sums(by_fetch(batch), tax).write.mode("append").parquet(out_dir)
 
     # Readers find a table even if nothing has landed yet.
     feed.sparkSession.createDataFrame([], CHECK_DAY_SCHEMA).write.mode("append").parquet(out_dir)

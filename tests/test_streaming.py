@@ -10,9 +10,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from comanda.model import PARTNERS, SALES_FEED_SCHEMA
 from comanda.operators import versions
+from comanda.plans.feed_ingest import ingested_lines
+from comanda.sources import tables
+from comanda.sources.editions import Editions
 from comanda.sources.feed import parse_feed
 from comanda.streaming import feed as streams
 from tests.util import rows
@@ -109,3 +113,16 @@ def test_current_check_lines_view_after_each_trigger(spark, folders, lines):
     streams.run_to_end(streams.start_feed_landing(streams.feed_stream(spark, landing), out, ck))
     second = streams.current_check_lines(lines, streams.landed_lines(spark, out))
     assert second.count() == lines.count() + 1
+
+
+def test_fetches_of_one_file_are_parsed_by_as_many_tasks_as_they_need(spark, folders, monkeypatch):
+    root, landing = folders
+    monkeypatch.setattr(tables, "FETCHES_PER_TASK", 4)
+    fetches = [(n, T0 + dt.timedelta(minutes=n), 200, json.dumps([rec(n, 10, "Tche", 1, 1.0)])) for n in range(100)]
+    land(spark, landing, fetches, "a")
+    updated = Editions(spark, f"{root}/tables")
+    streams.run_to_end(streams.start_line_updates(streams.feed_stream(spark, landing), updated, f"{root}/ck"))
+    stored = ingested_lines(spark, f"{root}/tables/ingest")
+    assert stored.count() == 100 and len(stored.inputFiles()) > 15
+    most = max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect())
+    assert most <= 12
