daily_revenue_watch: form dates from numbers, not from a text

Symptom: daily_revenue_watch took 1232 CPU seconds a GB, nearly all of it in the tasks that scan the check lines.
Evidence: these tasks only read, group and form a date; each date was written as a text and parsed again, on every line and in all three scans.
Fix: calendar_date builds the date from year, month and day with built-in date functions; days that don't exist still give null.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1972 -> 217 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 56 -> 5 s, peak JVM execution memory of a task 109 -> 71 MB; at 6 GB of input CPU 10428 -> 526 s, shuffle 0.19 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.31 GB, longest task 56 -> 5 s, peak JVM execution memory of a task 134 -> 75 MB; with hot keys, at 1 GB of input CPU 1856 -> 221 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 109 -> 71 MB.

@@ -79,8 +79,9 @@ def parse_date_as(text, formats: Sequence[str]) -> Column:
 
 def calendar_date(year="year", month="month", day="day") -> Column:
     """The date that three numbers form; null if one is missing or there is no such day."""
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(_col(year).between(1, 9999), F.try_to_date(text, "yyyy-MM-dd"))
+    # Numbers all the way: a text that is written and parsed again costs far more on every row.
+    first = F.when(_col(year).between(1, 9999) & _col(month).between(1, 12), F.make_date(_col(year), _col(month), F.lit(1)))
+    return F.when(_col(day).between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, _col(day) - 1))
 
 
 def weekday_no(date) -> Column:

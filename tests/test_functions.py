@@ -1,6 +1,7 @@
 """Scalar functions: formats, parsers, calendar helpers."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from comanda.functions import (
     attainment_band, day_block, fmt_brl, fmt_count_dash, fmt_int_br, fmt_money_us, fmt_pct,
     fmt_pct_whole, month_name, parse_date, parse_money, parse_pct, weekday_name,
 )
+from comanda.functions.calendar import calendar_date
 
 NBSP = "\u00a0"
 VECTORS = [
@@ -68,6 +70,20 @@ def test_calendar(spark):
     assert [r[2] for r in got] == ["Segunda-feira", "Terça-feira", None, None, None, None]
 
 
+def test_three_numbers_form_a_date_or_null(spark):
+    def expected(*numbers):
+        try:
+            return dt.date(*numbers)
+        except (TypeError, ValueError, OverflowError):
+            return None
+
+    ends = (None, -2 ** 31, -1, 0, 2 ** 31 - 1)
+    cases = list(itertools.product((*ends, 1, 1582, 1900, 2000, 2023, 2024, 9999, 10000), (*ends, 1, 2, 4, 10, 12, 13), (*ends, 1, 10, 28, 29, 30, 31, 32)))
+    found = spark.createDataFrame(cases, "year int, month int, day int").select("*", calendar_date().alias("date"))
+    assert [tuple(r) for r in found.collect()] == [(*case, expected(*case)) for case in cases]
+    assert "format_string" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_day_blocks(spark):
     df = spark.createDataFrame([(d,) for d in (1, 8, 9, 15, 16, 23, 24, 31, 0, 32, None)], "d int")
     assert [r[0] for r in df.select(day_block("d")).collect()] == [
