@@ -18,7 +18,7 @@ from comanda.sources.tables import tasks_for
 CONTENT = ("category", "qty", "net", "service")
 AMOUNTS = CONTENT[1:]
 #: Comparing versions takes several sorts at once, so a task gets fewer lines than elsewhere.
-LINES_PER_TASK = 500_000
+LINES_PER_TASK = 250_000
 
 
 def line_history(snapshot: DataFrame, records: DataFrame) -> DataFrame:
@@ -38,24 +38,28 @@ def line_history(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     counted = (lines.repartitionByRange(tasks_for(lines, LINES_PER_TASK), "year", "month", "day", "company", "check_id")
                .groupBy(*GROUP_KEY, *version, *CONTENT).agg(F.count("*").alias("times")))
 
-    group = Window.partitionBy(*GROUP_KEY)
-    same_line = Window.partitionBy(*GROUP_KEY, *CONTENT).orderBy("at")
-    placed = counted.withColumn("at", F.dense_rank().over(group.orderBy(*version))).withColumns({
-        "newest": F.max("at").over(group),
-        "times_before": F.when(F.lag("at").over(same_line) == F.col("at") - 1, F.lag("times").over(same_line)).otherwise(0),
-        "next_at": F.lead("at").over(same_line)})
-    dropped = (F.col("at") < F.col("newest")) & ~F.col("next_at").eqNullSafe(F.col("at") + 1)
-    here = F.struct("at", "times", "times_before", *version)
-    after = F.struct((F.col("at") + 1).alias("at"), F.lit(0).cast("long").alias("times"), F.col("times").alias("times_before"),
+    # Versions are numbered backwards at first (``age``, 1 for the newest), so that one order of the lines
+    # serves all steps that compare versions. It begins with the month, in which the result is written.
+    key = ("year", "month", "day", "company", "check_id")
+    group = Window.partitionBy(*key)
+    same_line = Window.partitionBy(*key, *CONTENT).orderBy("age")
+    newest_first = group.orderBy(*[F.desc(c) for c in version])
+    placed = counted.withColumn("age", F.dense_rank().over(newest_first)).withColumns({
+        "times_before": F.when(F.lead("age").over(same_line) == F.col("age") + 1, F.lead("times").over(same_line)).otherwise(0),
+        "next_age": F.lag("age").over(same_line)})
+    dropped = (F.col("age") > 1) & ~F.col("next_age").eqNullSafe(F.col("age") - 1)
+    here = F.struct("age", "times", "times_before", *version)
+    after = F.struct((F.col("age") - 1).alias("age"), F.lit(0).cast("long").alias("times"), F.col("times").alias("times_before"),
                      F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("long").alias("feed_id"))
     changes = placed.select(*GROUP_KEY, *CONTENT, F.inline(F.when(dropped, F.array(here, after)).otherwise(F.array(here))))
 
-    one = Window.partitionBy(*GROUP_KEY, "at")
+    one = Window.partitionBy(*key, "age")
     changed = F.max(F.col("times") != F.col("times_before")).over(one)
     kept = changes.withColumns({"changed": changed, **{c: F.max(c).over(one) for c in version}}).where("changed")
-    numbered = kept.withColumn("version", F.dense_rank().over(group.orderBy("at")))
-    following = group.orderBy("version").rangeBetween(1, 1)
-    return numbered.select(*GROUP_KEY, "version", F.col("fetched_at").alias("valid_from"), F.max("fetched_at").over(following).alias("valid_to"),
+    by_age = group.orderBy("age")
+    newer = by_age.rangeBetween(Window.unboundedPreceding, -1)
+    numbered = kept.withColumns({"rank": F.dense_rank().over(by_age), "valid_to": F.last("fetched_at").over(newer)})
+    return numbered.select(*GROUP_KEY, (F.max("rank").over(group) - F.col("rank") + 1).alias("version"), F.col("fetched_at").alias("valid_from"), "valid_to",
                            "feed_id", *CONTENT, "times", "times_before")
 
 

@@ -77,3 +77,10 @@ def test_lines_are_shuffled_once(spark):
     records = snapshot.withColumns({"fetched_at": F.lit(T0).cast("timestamp_ntz"), "feed_id": F.lit(1).cast("long")})
     plan = history.line_history(snapshot, records)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_few_sorts_hold_the_lines_and_writing_by_month_adds_none(spark):
+    snapshot = spark.createDataFrame([("1", "U1", 2026, 1, 5, "x", "Tche", 1.0, 1.0, None)], CHECK_LINES_SCHEMA)
+    records = snapshot.withColumns({"fetched_at": F.lit(T0).cast("timestamp_ntz"), "feed_id": F.lit(1).cast("long")})
+    by_month = history.line_history(snapshot, records).sortWithinPartitions("year", "month")
+    assert by_month._jdf.queryExecution().executedPlan().toString().count("Sort [") == 3
