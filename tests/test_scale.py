@@ -101,6 +101,17 @@ def _initial_plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_shuffled_lines_hold_their_check_id_once(spark, skewed):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _initial_plan(checks.partner_check_lines(skewed[1]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sent = [below for step, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(_key" in step]
+    assert [columns.count("check_id#") for columns in sent] == [1]
+
+
 @pytest.mark.parametrize("name", ["sales_quality_report", "check_size_profile"])
 def test_lines_are_shuffled_before_they_are_grouped(spark, small_dir, name):
     from comanda import jobs
