@@ -97,6 +97,11 @@ def test_reports_scan_each_table_once(spark, small_dir, name):
     assert scans and all(n == 1 for n in scans.values()), scans
 
 
+def test_revenue_watch_scans_for_the_days_and_for_the_last_of_them(spark, small_dir):
+    from comanda import jobs
+    assert _final_scans(jobs.daily_revenue_watch(spark, small_dir)) == {"check_lines": 2}
+
+
 def _initial_plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
